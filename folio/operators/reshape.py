@@ -45,26 +45,30 @@ def per_tool(df: DataFrame, keys, fields, tools=TOOLS) -> DataFrame:
     return exploded
 
 
+COMPARISON_FIELDS = {
+    "overall_score": (overall_column, DoubleType(), lambda c: round_to(c, 3)),
+    "word_count": (word_count_column, LongType(), truncate),
+    "perplexity": (perplexity_column, DoubleType(), lambda c: round_to(c, 2)),
+}
+
+
+def criteria_fields(criteria=CRITERIA) -> dict:
+    return {c: ((lambda t, c=c: criterion_column(c, t)), DoubleType(), lambda v: round_to(v, 3)) for c in criteria}
+
+
 def tool_comparison(df: DataFrame, tools=TOOLS, keys=("filename", "discipline")) -> DataFrame:
     """Per row and tool: overall score (3 decimals), word count (truncated), perplexity (2 decimals)."""
-    return per_tool(
-        df,
-        keys,
-        {
-            "overall_score": (overall_column, DoubleType(), lambda c: round_to(c, 3)),
-            "word_count": (word_count_column, LongType(), truncate),
-            "perplexity": (perplexity_column, DoubleType(), lambda c: round_to(c, 2)),
-        },
-        tools,
-    )
+    return per_tool(df, keys, COMPARISON_FIELDS, tools)
 
 
 def criteria_breakdown(df: DataFrame, tools=TOOLS, keys=("filename", "discipline"), criteria=CRITERIA) -> DataFrame:
     """Per row and tool: the criterion scores to 3 decimals."""
-    fields = {
-        c: ((lambda t, c=c: criterion_column(c, t)), DoubleType(), lambda v: round_to(v, 3)) for c in criteria
-    }
-    return per_tool(df, keys, fields, tools)
+    return per_tool(df, keys, criteria_fields(criteria), tools)
+
+
+def tool_scores(df: DataFrame, tools=TOOLS, keys=("filename", "discipline")) -> DataFrame:
+    """Per row and tool: the comparison fields followed by the rounded criteria."""
+    return per_tool(df, keys, {**COMPARISON_FIELDS, **criteria_fields()}, tools)
 
 
 def page_score_series(pages: DataFrame, keys=("filename", "discipline")) -> DataFrame:
