@@ -1,0 +1,65 @@
+"""Idempotent micro-batch output for ``foreachBatch`` upserts.
+
+Each micro-batch writes a complete new version of a table under
+``<root>/data/v=<batch_id>`` and then records the version in a small commit
+log under ``<root>/commits``. Readers see the highest committed version, so
+a version that was being written when a job stopped is never read. A
+restarted stream replays its last micro-batch with the same batch id: if that
+version is already committed the batch is skipped, otherwise the half-written
+version is overwritten. Together with Spark's own checkpoint this gives each
+micro-batch exactly one effect.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """A table rewritten once per micro-batch, read at its last committed version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _data(self, version: int) -> str:
+        return f"{self.root}/data/v={version}"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version LONG").json(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.agg(F.max("version").alias("v")).collect()[0]
+        return row["v"]
+
+    def is_committed(self, version: int) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("version") == version).isEmpty()
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._data(version))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` and record it; a no-op if already committed."""
+        if self.is_committed(version):
+            return
+        df.write.mode("overwrite").parquet(self._data(version))
+        marker = self.spark.createDataFrame([(version,)], "version LONG").coalesce(1)
+        marker.write.mode("append").json(f"{self.root}/commits")
+
+
+def stream_root(base: str, *parts: str) -> str:
+    return os.path.join(base, *parts)

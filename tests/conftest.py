@@ -19,9 +19,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared", "rdd"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 
