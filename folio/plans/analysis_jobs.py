@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.columns import CRITERIA, TOOLS, criterion_column, overall_column
-from folio.operators import quality, tools
+from folio.operators import models, quality, statistics, tools
 from folio.operators.keys import page_key
 from folio.plans import results
 from folio.plans.reference_sql import (
@@ -308,3 +308,31 @@ def approx_score_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate number of distinct scored files per discipline."""
     return tools.approx_distinct_documents(page_key(Tables(spark, tables).page_scores()))
+
+
+# -- statistics and models ------------------------------------------------------
+
+
+def review_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """Up to twenty random weak pymupdf pages per discipline for human review."""
+    return statistics.review_sample(_pages(spark, tables))
+
+
+def bootstrap_tool_mean_ci(spark: SparkSession, tables: str) -> DataFrame:
+    """95% bootstrap intervals of each tool's mean overall page score, resampling documents."""
+    return statistics.bootstrap_tool_mean_ci(_pages(spark, tables))
+
+
+def tool_strength_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Bradley-Terry strengths of the tools fitted to page-level wins."""
+    return statistics.tool_strength_ranking(_pages(spark, tables))
+
+
+def document_score_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """K-means families of result documents by their tools' mean overall scores."""
+    return models.document_score_clusters(_docs(spark, tables))
+
+
+def predict_page_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out accuracy of a per-tool linear model of the overall page score."""
+    return models.predict_page_score(page_key(Tables(spark, tables).page_scores()))

@@ -62,17 +62,11 @@ def _pages(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- result tables -----------------------------------------------------------
 
-DOCUMENT_RESULTS_QUERY_SQL = DOCUMENT_RESULTS_SQL
-
-
 def document_results(spark: SparkSession, tables: str) -> DataFrame:
     """Documents with a pymupdf overall score: keyed, enriched, rolled up."""
     return _docs(spark, tables)
 
 
-PAGE_RESULTS_QUERY_SQL = PAGE_RESULTS_SQL
-
-
 def page_results(spark: SparkSession, tables: str) -> DataFrame:
     """Enriched pages with a page number and some overall score >= 0."""
     return _pages(spark, tables)
