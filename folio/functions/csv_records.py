@@ -86,4 +86,5 @@ def split_files(batches: Iterator[pd.DataFrame], lookups: dict[str, list[str]])
                 out["has_filename"].append(has_filename)
                 for key, pos in positions.items():
                     out[key].append(fields[pos] if pos is not None and pos < len(fields) else None)
-        yield pd.DataFrame(out, columns=[*fixed, *lookups])
+        if out["path"]:
+            yield pd.DataFrame(out, columns=[*fixed, *lookups])

@@ -46,10 +46,12 @@ def table_candidates(pages: DataFrame) -> DataFrame:
         & F.col("scored_at").isNotNull()
         & _scores_valid(pages)
     )
+    types = dict(metric_types())
+    metrics = [F.col(m) if m in pages.columns else F.lit(None).cast(types[m]).alias(m) for m in METRICS]
     return pages.where(valid).select(
         *CURATED_KEY,
         "pdf_id",
-        *METRICS,
+        *metrics,
         "scored_at",
         F.lit(TABLE_SOURCE).alias("source"),
         F.lit(False).alias("__from_batch"),
