@@ -10,6 +10,24 @@ from pyspark.sql import functions as F
 # U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 WORD = r"[^\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 
+# The same white-space characters, listed one by one.
+WHITESPACE = "".join(
+    chr(c)
+    for c in [
+        *range(0x09, 0x0E),
+        *range(0x1C, 0x21),
+        0x85,
+        0xA0,
+        0x1680,
+        *range(0x2000, 0x200B),
+        0x2028,
+        0x2029,
+        0x202F,
+        0x205F,
+        0x3000,
+    ]
+)
+
 
 def decode_utf8(content: Column) -> Column:
     """Binary (or string) content as text; null when it is not valid UTF-8.
@@ -17,7 +35,7 @@ def decode_utf8(content: Column) -> Column:
     CRLF and lone CR become LF, as a text-mode read would give.
     """
     text = F.try_validate_utf8(content.cast("string"))
-    return F.regexp_replace(text, r"\r\n?", "\n")
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def usable_text(text: Column) -> Column:
@@ -32,8 +50,15 @@ def line_count(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Runs of non-white-space characters; null for null or empty text."""
-    return F.regexp_count(usable_text(text), F.lit(WORD)).cast("long")
+    """Runs of non-white-space characters; null for null or empty text.
+
+    Every white-space character is mapped to a space with ``translate`` and
+    the text split on single spaces; the non-empty pieces are the words.
+    This gives the same count as matching :data:`WORD` without running a
+    regular expression over the text.
+    """
+    spaced = F.translate(usable_text(text), WHITESPACE, " " * len(WHITESPACE))
+    return F.size(F.filter(F.split(spaced, " "), lambda piece: piece != F.lit(""))).cast("long")
 
 
 def char_count(text: Column) -> Column:

@@ -95,6 +95,7 @@ GROUP BY pdf_id, discipline, page_num HAVING sum(n) >= 2
 
 
 def duplicate_page_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages scored more than once, separating exact repeats from re-scores."""
     return quality.duplicate_page_rows(Tables(spark, tables).page_scores())
 
 
@@ -130,6 +131,7 @@ OVERALL_SCORE_CONSISTENCY_SQL = " UNION ALL ".join(
 
 
 def overall_score_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Reported overall scores that disagree with the mean of their five criteria."""
     return quality.overall_score_consistency(Tables(spark, tables).page_scores())
 
 
@@ -145,6 +147,7 @@ SELECT 'metadata_without_pages', filename, discipline FROM m
 
 
 def orphan_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Document keys present on only one side of the page-metadata join."""
     t = Tables(spark, tables)
     return quality.orphan_records(t.page_scores(), t.metadata())
 
@@ -156,6 +159,7 @@ FROM ({KEYED_METADATA_SQL}) m GROUP BY filename HAVING count(DISTINCT id_gotripl
 
 
 def metadata_key_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """File keys that two or more distinct metadata ids collapse into."""
     return quality.metadata_key_collisions(Tables(spark, tables).metadata())
 
 
@@ -168,6 +172,7 @@ GROUP BY filename HAVING count(DISTINCT discipline) >= 2
 
 
 def cross_listed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Files scored under two or more disciplines, with their disciplines and rows."""
     return quality.cross_listed_documents(page_key(Tables(spark, tables).page_scores()))
 
 
@@ -197,6 +202,7 @@ FROM ({_LONG_PAGES}) l WHERE discipline IS NOT NULL GROUP BY discipline, tool
 
 
 def tool_discipline_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean overall page score and scored pages of each tool in each discipline."""
     return tools.tool_discipline_matrix(_pages(spark, tables))
 
 
@@ -207,6 +213,7 @@ FROM ({TOOL_DISCIPLINE_MATRIX_SQL}) m WHERE pages > 0
 
 
 def discipline_tool_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """The tools ranked within each discipline by mean overall page score."""
     return tools.discipline_tool_ranking(_pages(spark, tables))
 
 
@@ -225,6 +232,7 @@ PAIRWISE_TOOL_WINS_SQL = " UNION ALL ".join(
 
 
 def pairwise_tool_wins(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each tool beats, ties and loses to each other tool on the same page."""
     return tools.pairwise_tool_wins(_pages(spark, tables))
 
 
@@ -239,6 +247,7 @@ TOOL_AGREEMENT_CORRELATION_SQL = " UNION ALL ".join(
 
 
 def tool_agreement_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of two tools' overall page scores, per pair of tools."""
     return tools.tool_agreement_correlation(_pages(spark, tables))
 
 
@@ -256,6 +265,7 @@ WHERE a.rn = 1
 
 
 def best_tool_per_document(spark: SparkSession, tables: str) -> DataFrame:
+    """Per result document, the best tool and its margin over the next."""
     return tools.best_tool_per_document(_docs(spark, tables))
 
 
@@ -270,6 +280,7 @@ ORDER BY round(spread, 9) DESC, filename, discipline LIMIT 100
 
 
 def tool_disagreement_top_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The hundred result documents with the largest spread between tools."""
     return tools.tool_disagreement_top_documents(_docs(spark, tables))
 
 
@@ -283,6 +294,7 @@ WHERE rank <= 20
 
 
 def worst_pages_per_tool(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty lowest-scoring result pages of each tool, for manual review."""
     return tools.worst_pages_per_tool(_pages(spark, tables))
 
 
@@ -297,6 +309,7 @@ FROM ({tool_long_sql('SELECT * FROM q', ['decile'])}) l GROUP BY tool, decile HA
 
 
 def page_position_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean overall score of each tool by decile of relative page position."""
     return tools.page_position_profile(_pages(spark, tables))
 
 

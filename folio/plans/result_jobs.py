@@ -7,6 +7,9 @@ Each job takes a session and a folder holding ``page_scores.parquet`` and
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.columns import (
@@ -25,7 +28,7 @@ from folio.operators.joins import enrich_pages as _enrich_pages
 from folio.operators.joins import pages_of_documents as _pages_of_documents
 from folio.operators.keys import metadata_key as _metadata_key
 from folio.operators.keys import page_key as _page_key
-from folio.plans import results
+from folio.plans import export, results
 from folio.plans.reference_sql import (
     DOCUMENT_RESULTS_SQL,
     DOCUMENT_TABLE_SQL,
@@ -39,6 +42,7 @@ from folio.plans.reference_sql import (
     round_sql,
 )
 from folio.plans.tables import Tables
+from folio.session import shared_dir
 
 OVERALL = [overall_column(t) for t in TOOLS]
 SCORE_COLUMNS = [c for t in TOOLS for c in [criterion_column(k, t) for k in CRITERIA] + [overall_column(t)]]
@@ -93,6 +97,7 @@ METADATA_KEY_SQL = KEYED_METADATA_SQL
 
 
 def metadata_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Every metadata row with its extracted-file key."""
     return _metadata_key(Tables(spark, tables).metadata())
 
 
@@ -100,6 +105,7 @@ PAGE_KEY_SQL = keyed_pages_sql(nan_as_null=False)
 
 
 def page_key(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page-score row with its extracted-file key."""
     return _page_key(Tables(spark, tables).page_scores())
 
 
@@ -107,6 +113,7 @@ SCAN_METADATA_SQL = "SELECT * FROM doc_metadata"
 
 
 def scan_metadata(spark: SparkSession, tables: str) -> DataFrame:
+    """The metadata table with every column and its declared type, as catalogued."""
     return Tables(spark, tables).metadata()
 
 
@@ -116,6 +123,7 @@ FILTER_DISCIPLINE_SQL = "SELECT * FROM page_scores WHERE discipline = 'History'"
 
 
 def filter_discipline(spark: SparkSession, tables: str, discipline: str = "History") -> DataFrame:
+    """Page-score rows of one discipline, compared exactly (History by default)."""
     return flt.filter_discipline(Tables(spark, tables).page_scores(), discipline)
 
 
@@ -123,6 +131,7 @@ FILTER_PAGE_RANGE_SQL = "SELECT * FROM page_scores WHERE page_num BETWEEN 2 AND
 
 
 def filter_page_range(spark: SparkSession, tables: str, lo: int = 2, hi: int = 10) -> DataFrame:
+    """Page-score rows whose page number lies in a closed range (2 to 10 by default)."""
     return flt.filter_page_range(Tables(spark, tables).page_scores(), lo, hi)
 
 
@@ -132,6 +141,7 @@ FILTER_ANY_OVERALL_SQL = "SELECT * FROM page_scores WHERE " + " OR ".join(
 
 
 def filter_any_overall(spark: SparkSession, tables: str, threshold: float = 0.8) -> DataFrame:
+    """Page-score rows where some tool's overall score reaches a threshold (0.8 by default)."""
     return flt.filter_any_overall(Tables(spark, tables).page_scores(), threshold)
 
 
@@ -139,6 +149,7 @@ FILTER_SCORE_RANGE_SQL = f"SELECT * FROM ({DOCUMENT_TABLE_SQL}) d WHERE overall_
 
 
 def filter_score_range(spark: SparkSession, tables: str, score: str = "overall_score_marker", lo: float = 0.7, hi: float = 1.0) -> DataFrame:
+    """Documents whose mean score lies in a closed range (marker overall in [0.7, 1] by default)."""
     return flt.filter_score_range(_document_table(spark, tables), score, lo, hi)
 
 
@@ -148,6 +159,7 @@ FILTER_ANY_WORDS_SQL = f"SELECT * FROM ({DOCUMENT_TABLE_SQL}) d WHERE " + " OR "
 
 
 def filter_any_words(spark: SparkSession, tables: str, min_words: float = 300) -> DataFrame:
+    """Documents where some tool's mean words per page reaches a minimum (300 by default)."""
     return flt.filter_any_words(_document_table(spark, tables), min_words)
 
 
@@ -155,6 +167,7 @@ SEARCH_FILENAME_SQL = f"SELECT * FROM ({DOCUMENT_RESULTS_SQL}) d WHERE regexp_ma
 
 
 def search_filename(spark: SparkSession, tables: str, pattern: str = "ARCADIA_EXAMPLE_ORG_19") -> DataFrame:
+    """Result documents whose file key matches a case-insensitive regular expression."""
     return flt.search_filename(_docs(spark, tables), pattern)
 
 
@@ -177,6 +190,7 @@ SELECT_ROW_SQL = f"SELECT * FROM ({DOCUMENT_RESULTS_SQL}) d ORDER BY filename, d
 
 
 def select_row(spark: SparkSession, tables: str, page: int = 3, rows_per_page: int = 25, index: int = 4) -> DataFrame:
+    """One result document picked by page of results and position on that page."""
     return paging.select_row(_docs(spark, tables), page, rows_per_page, index)
 
 
@@ -199,6 +213,7 @@ LIST_DISCIPLINES_SQL = "SELECT DISTINCT discipline FROM page_scores WHERE discip
 
 
 def list_disciplines(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct disciplines of the page scores in binary order: the discipline filter's choices."""
     return agg.list_disciplines(Tables(spark, tables).page_scores())
 
 
@@ -206,6 +221,7 @@ SCORE_BOUNDS_SQL = f"SELECT min(overall_score_pymupdf) AS lo, max(overall_score_
 
 
 def score_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Smallest and largest document pymupdf overall score: the initial score-range filter."""
     return agg.score_bounds(_document_table(spark, tables), "overall_score_pymupdf")
 
 
@@ -213,6 +229,7 @@ PAGE_BOUNDS_SQL = "SELECT coalesce(min(page_num), 1)::INTEGER AS lo, coalesce(ma
 
 
 def page_bounds(spark: SparkSession, tables: str) -> DataFrame:
+    """Smallest and largest page number: the initial page-range filter."""
     return agg.page_bounds(Tables(spark, tables).page_scores())
 
 
@@ -223,6 +240,7 @@ DOCUMENT_SUMMARY_SQL = (
 
 
 def document_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline numbers of the document results: count, mean pymupdf score, disciplines."""
     return agg.document_summary(_docs(spark, tables), "overall_score_pymupdf")
 
 
@@ -233,6 +251,7 @@ PAGE_SUMMARY_SQL = (
 
 
 def page_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline numbers of the page results: count, page-weighted mean pymupdf score, files."""
     return agg.page_summary(_pages(spark, tables), "overall_score_pymupdf")
 
 
@@ -245,6 +264,7 @@ SCORE_HISTOGRAM_SQL = " UNION ALL ".join(
 
 
 def score_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Page counts per 0.05-wide bin of each tool's overall score."""
     return agg.score_histogram(_pages(spark, tables), OVERALL, 20)
 
 
@@ -267,6 +287,7 @@ SCORE_BY_PAGE_NUMBER_SQL = (
 
 
 def score_by_page_number(spark: SparkSession, tables: str, min_count: int = 5) -> DataFrame:
+    """Mean pymupdf overall score per page number with at least five scored pages."""
     return agg.score_by_page_number(_pages(spark, tables), "overall_score_pymupdf", min_count)
 
 
@@ -276,6 +297,7 @@ SELECT_METRICS_SQL = f"SELECT filename, discipline, page_num, {', '.join(SCORE_C
 
 
 def select_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Page keys plus every score column, the columns a score filter may use."""
     return flt.select_metrics(_page_key(Tables(spark, tables).page_scores()), "score")
 
 
@@ -283,6 +305,7 @@ DOCUMENT_COLUMNS_SQL = f"SELECT {', '.join(DOC_COLUMNS_SQL)} FROM ({DOCUMENT_RES
 
 
 def document_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The document results in their default column choice."""
     return projections.document_columns(_docs(spark, tables))
 
 
@@ -290,6 +313,7 @@ PAGE_COLUMNS_SQL = f"SELECT filename, page_num, discipline, title, abstract, {',
 
 
 def page_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """The page results in their default column choice."""
     return projections.page_columns(_pages(spark, tables))
 
 
@@ -304,6 +328,7 @@ OVERALL_SCORE_SQL = "SELECT " + ", ".join(
 
 
 def overall_score(spark: SparkSession, tables: str) -> DataFrame:
+    """Page scores with each missing overall score filled as the mean of its five criteria."""
     return projections.overall_score(Tables(spark, tables).page_scores())
 
 
@@ -325,6 +350,7 @@ PAGINATION_INFO_SQL = (
 
 
 def pagination_info(spark: SparkSession, tables: str, page: int = 2, rows_per_page: int = 25) -> DataFrame:
+    """Row and page counts for paging through the document results."""
     return paging.pagination_info(_docs(spark, tables), page, rows_per_page)
 
 
@@ -339,6 +365,7 @@ SCORE_CARD_SQL = (
 
 
 def score_card(spark: SparkSession, tables: str) -> DataFrame:
+    """Per result document: the three overall scores to 3 decimals and truncated word counts."""
     return projections.score_card(_docs(spark, tables))
 
 
@@ -352,6 +379,7 @@ TOOL_COMPARISON_SQL = (
 
 
 def tool_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Three rows per result document comparing each tool's overall score, word count and perplexity."""
     return reshape.tool_comparison(_docs(spark, tables))
 
 
@@ -363,6 +391,7 @@ CRITERIA_BREAKDOWN_SQL = (
 
 
 def criteria_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Three rows per result document with each tool's five criterion scores."""
     return reshape.criteria_breakdown(_docs(spark, tables))
 
 
@@ -373,5 +402,29 @@ PAGE_SCORE_SERIES_SQL = " UNION ALL ".join(
 
 
 def page_score_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Every score of every result page as a long table, for score-by-page series."""
     return reshape.page_score_series(_pages(spark, tables))
 
+
+
+# -- CSV exports --------------------------------------------------------------
+
+
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+
+
+def export_documents_csv(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write every document result with display headers as CSV and read the export back.
+
+    Without ``out_dir`` the export goes to a new folder under the session's
+    ``spark.checkpoint.dir``.
+    """
+    out_dir = out_dir or os.path.join(shared_dir(spark), "exports", uuid.uuid4().hex)
+    return _read_export(spark, export.export_documents_csv(_docs(spark, tables), out_dir))
+
+
+def export_pages_csv(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page result with display headers as CSV and read the export back."""
+    out_dir = out_dir or os.path.join(shared_dir(spark), "exports", uuid.uuid4().hex)
+    return _read_export(spark, export.export_pages_csv(_pages(spark, tables), out_dir))
