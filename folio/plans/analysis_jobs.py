@@ -8,6 +8,7 @@ result is exact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folio.functions.columns import CRITERIA, TOOLS, criterion_column, overall_column
 from folio.operators import models, quality, statistics, tools
@@ -94,6 +95,16 @@ GROUP BY pdf_id, discipline, page_num HAVING sum(n) >= 2
 """
 
 
+def publish_rule_counts(spark: SparkSession, tables: str, out_path: str, load_id: str) -> None:
+    """Append this load's rule counts, tagged with ``load_id``, to the checks table at ``out_path``.
+
+    Run it with every load of the page-score table, so the counts of each
+    load stay next to the earlier ones.
+    """
+    counts = validate_page_scores(spark, tables).withColumn("load_id", F.lit(load_id))
+    counts.withColumn("checked_at", F.current_timestamp()).write.mode("append").partitionBy("load_id").parquet(out_path)
+
+
 def duplicate_page_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Pages scored more than once, separating exact repeats from re-scores."""
     return quality.duplicate_page_rows(Tables(spark, tables).page_scores())

@@ -127,7 +127,9 @@ WHERE s.words IS NOT NULL
 
 def word_count_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Judge page word counts of each document against its Markdown's words, per tool."""
-    latest = page_key(latest_page_scores(Tables(spark, tables).page_scores()))
+    pages = Tables(spark, tables).page_scores()
+    needed = ["pdf_id", "discipline", "page_num", "scored_at", *[word_count_column(t) for t in TOOLS]]
+    latest = page_key(latest_page_scores(pages.select(*needed)))
     return corpus.word_count_agreement(latest, corpus.markdown_stats(_texts(spark, tables)))
 
 

@@ -56,3 +56,15 @@ def test_page_export_job_reads_back_every_row(spark):
     tables = data_dir("sf0.001")
     back = result_jobs.export_pages_csv(spark, tables, tempfile.mkdtemp(prefix="folio-export-"))
     assert back.count() == result_jobs.page_results(spark, tables).count()
+
+
+def test_rule_counts_are_appended_per_load(spark):
+    from folio.plans import analysis_jobs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="folio-checks-"), "checks")
+    tables = data_dir("sf0.001")
+    analysis_jobs.publish_rule_counts(spark, tables, out, "load-1")
+    analysis_jobs.publish_rule_counts(spark, tables, out, "load-2")
+    published = spark.read.parquet(out)
+    assert published.count() == 14
+    assert {r["load_id"] for r in published.select("load_id").distinct().collect()} == {"load-1", "load-2"}
