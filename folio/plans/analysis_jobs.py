@@ -14,7 +14,7 @@ from folio.functions.columns import CRITERIA, TOOLS, criterion_column, overall_c
 from folio.operators import models, quality, statistics, tools
 from folio.operators.keys import page_key
 from folio.plans import results
-from folio.plans.reference_sql import (
+from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     DOUBLE_COLUMNS,
     KEYED_METADATA_SQL,

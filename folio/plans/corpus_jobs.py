@@ -22,7 +22,7 @@ from folio.operators.keys import metadata_key, page_key
 from folio.operators.quality import latest_page_scores
 from folio.plans import results
 from folio.plans.analysis_jobs import LATEST_PAGE_SCORES_SQL
-from folio.plans.reference_sql import (
+from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     KEYED_METADATA_SQL,
     TOOL_VALUES_SQL,

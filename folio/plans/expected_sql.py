@@ -1,4 +1,4 @@
-"""Reference SQL fragments, in the DuckDB dialect, over the input tables as views.
+"""SQL statements of expected results, in the DuckDB dialect, over the input tables as views.
 
 Each job module states what its job returns as plain SQL built from these
 fragments; the tests run that SQL in DuckDB and compare it with the Spark

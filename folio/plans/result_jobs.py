@@ -29,7 +29,7 @@ from folio.operators.joins import pages_of_documents as _pages_of_documents
 from folio.operators.keys import metadata_key as _metadata_key
 from folio.operators.keys import page_key as _page_key
 from folio.plans import export, results
-from folio.plans.reference_sql import (
+from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     DOCUMENT_TABLE_SQL,
     KEYED_METADATA_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.columns import TOOLS, overall_column
 from folio.plans.analysis_jobs import LATEST_PAGE_SCORES_SQL, tool_long_sql
-from folio.plans.reference_sql import PAGE_COLUMNS, keyed_pages_sql
+from folio.plans.expected_sql import PAGE_COLUMNS, keyed_pages_sql
 from folio.plans.tables import table_path
 from folio.session import shared_dir
 from folio.streaming import page_streams as ps

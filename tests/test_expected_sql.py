@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with an exact answer returns the same rows as its expected SQL run in DuckDB."""
 
 import pytest
 
@@ -81,7 +81,7 @@ TIE_DEPENDENT = {"latest_page_scores", "streaming_latest_scores", "word_count_ag
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[job.__name__ for job, _ in PAIRS])
-def test_matches_reference_sql(spark, job, sql):
+def test_matches_expected_sql(spark, job, sql):
     tables = data_dir("sf0.01")
     assert_same(job(spark, tables), sql, tables)
 
@@ -90,7 +90,7 @@ ODD_PAIRS = [(job, sql) for job, sql in PAIRS if job.__name__ not in TIE_DEPENDE
 
 
 @pytest.mark.parametrize("job,sql", ODD_PAIRS, ids=[job.__name__ for job, _ in ODD_PAIRS])
-def test_matches_reference_sql_on_odd_rows(spark, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, job, sql):
     import os
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
