@@ -57,7 +57,7 @@ def streaming_hourly_volume(spark: SparkSession, tables: str, state_root: str |
     """Pages judged per hour of score time, late rows up to 72 hours included."""
     root = _root(spark, "streaming_hourly_volume", state_root)
     ps.start_hourly_volume(_stream(spark, tables), os.path.join(root, "out"), os.path.join(root, "checkpoint"))
-    return ps.VersionedTable(spark, os.path.join(root, "out")).read()
+    return ps.read_hourly_volume(spark, os.path.join(root, "out"))
 
 
 STREAMING_DEDUP_PAGE_SCORES_SQL = "SELECT DISTINCT * FROM page_scores"

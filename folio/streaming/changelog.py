@@ -1,0 +1,94 @@
+"""Merge-on-read upserts for streams: each micro-batch appends only its own rows.
+
+A micro-batch writes its rows under ``<root>/batches/batch=<id>`` (overwriting
+whatever a failed attempt of the same batch left there) and then records the
+id in the commit log ``<root>/commits``. Readers take only committed
+batches, so a half-written batch is never read and a replayed batch has no
+second effect. The current table is the latest row per key across the
+committed batches (a map-side-combined aggregate), so the cost of a
+micro-batch grows with the batch, not with the table.
+
+``compact`` writes the current table as a new base under
+``<root>/bases/base=<id>``; readers then start from the newest base and add
+only the batches after it. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "batch"
+
+
+class ChangeLog:
+    """Rows appended per micro-batch, read back merged by a caller-given rule."""
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.merge = merge
+
+    def _log(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("id LONG").json(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+
+    def _ids(self, name: str) -> list[int]:
+        log = self._log(name)
+        if log is None:
+            return []
+        return sorted({r["id"] for r in log.select("id").distinct().collect()})
+
+    @staticmethod
+    def _mark(spark: SparkSession, path: str, value: int) -> None:
+        spark.createDataFrame([(value,)], "id LONG").coalesce(1).write.mode("append").json(path)
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._log("commits")
+        return log is not None and not log.where(F.col("id") == batch_id).isEmpty()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Record one micro-batch's rows; a no-op when the batch is already committed."""
+        if self.is_committed(batch_id):
+            return
+        rows.write.mode("overwrite").parquet(f"{self.root}/batches/{BATCH}={batch_id}")
+        self._mark(self.spark, f"{self.root}/commits", batch_id)
+
+    def rows(self) -> DataFrame | None:
+        """Committed rows since the newest base, with the ``batch`` they came from."""
+        bases = self._ids("base_commits")
+        base = bases[-1] if bases else None
+        batches = [b for b in self._ids("commits") if base is None or b > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/bases/base={base}").withColumn(BATCH, F.lit(base).cast("long")))
+        if batches:
+            paths = [f"{self.root}/batches/{BATCH}={b}" for b in batches]
+            logged = self.spark.read.option("basePath", f"{self.root}/batches").parquet(*paths)
+            parts.append(logged.withColumn(BATCH, F.col(BATCH).cast("long")))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read(self) -> DataFrame | None:
+        """The current table: the merge rule applied to every committed row."""
+        rows = self.rows()
+        return None if rows is None else self.merge(rows)
+
+    def compact(self, base_id: int | None = None) -> None:
+        """Write the current table as a new base covering every committed batch."""
+        committed = self._ids("commits")
+        if not committed:
+            return
+        base_id = committed[-1] if base_id is None else base_id
+        current = self.read()
+        current.write.mode("overwrite").parquet(f"{self.root}/bases/base={base_id}")
+        self._mark(self.spark, f"{self.root}/base_commits", base_id)

@@ -2,11 +2,12 @@
 
 Files stream in (one row per file: path, modification_time, content). Each
 micro-batch validates its records, writes the invalid ones to the quarantine
-table under its batch id, and merges the valid ones into the curated table
-as a new committed version. The curated table starts from the page-score
-table. Both writes are keyed by batch id, so a restarted job that replays a
-micro-batch neither loses nor repeats rows, and the merge order is total, so
-the final table equals the batch ingestion of all files.
+table under its batch id, and appends its latest valid row per page key to
+the curated change log. The curated table starts from the page-score table
+and is read as the latest valid row per key across committed batches. Both
+writes are keyed by batch id, so a restarted job that replays a micro-batch
+neither loses nor repeats rows, and the merge order is total, so the final
+table equals the batch ingestion of all files.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from folio.operators.ingest import CURATED_COLUMNS, batch_candidates, latest_val
 from folio.sources.score_files import validated_records
 from folio.sources.tables import SCORE_BATCHES_SCHEMA
 from folio.streaming.page_streams import run_until_caught_up
-from folio.streaming.versioned import VersionedTable
+from folio.streaming.changelog import BATCH, ChangeLog
 
-INITIAL_VERSION = -1
+# The page-score table enters the curated log as the batch before the first file.
+INITIAL_BATCH = -1
 
 
 def score_file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,29 +47,34 @@ def landing_folder_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
     )
 
 
+def curated_table(spark: SparkSession, curated_root: str) -> ChangeLog:
+    """The curated table as a change log: latest valid row per page key across committed batches."""
+    return ChangeLog(spark, curated_root, lambda rows: latest_valid(rows.drop(BATCH)))
+
+
 def start_incremental_ingest(
     files: DataFrame, pages: DataFrame, curated_root: str, quarantine_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Run the ingest stream until it has caught up with the files present."""
+    """Run the ingest stream until it has caught up with the files present.
+
+    Each micro-batch appends only its winning rows per page key, so its cost
+    grows with the files it holds, not with the curated table.
+    """
     spark = files.sparkSession
-    curated = VersionedTable(spark, curated_root)
-    if curated.latest_version() is None:
-        curated.commit(latest_valid(table_candidates(pages), keep_order=True), INITIAL_VERSION)
+    curated = curated_table(spark, curated_root)
+    curated.append(latest_valid(table_candidates(pages), keep_order=True), INITIAL_BATCH)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         validated = validated_records(batch)
         quarantined = validated.where(F.col("reason").isNotNull()).select("path", "line_no", "raw", "reason")
         quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        if curated.is_committed(batch_id):
-            return
-        merged = latest_valid(curated.read().unionByName(batch_candidates(validated)), keep_order=True)
-        curated.commit(merged, batch_id)
+        curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id)
 
     return run_until_caught_up(files.writeStream.foreachBatch(ingest), checkpoint)
 
 
 def read_curated(spark: SparkSession, curated_root: str) -> DataFrame:
-    return VersionedTable(spark, curated_root).read().select(*CURATED_COLUMNS)
+    return curated_table(spark, curated_root).read().select(*CURATED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

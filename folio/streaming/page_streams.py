@@ -4,7 +4,7 @@ Every job reads a folder of Parquet page-score files as a stream, keeps its
 progress and state in a checkpoint folder, and can be stopped and restarted
 at any point: Spark replays an unfinished micro-batch with the same id, and
 every sink here gives a replayed batch no second effect (the file sink's own
-log, or :class:`VersionedTable` commits).
+log, :class:`ChangeLog` or :class:`VersionedTable` commits).
 
 ``run_until_caught_up`` drives a job with the available-now trigger, which
 processes everything present in bounded micro-batches and stops; the same
@@ -21,6 +21,7 @@ from folio.functions.columns import TOOLS, clean, nan_to_null, overall_column
 from folio.operators.quality import PAGE_KEY
 from folio.operators.tools import tool_rows
 from folio.sources.tables import PAGE_SCORES_SCHEMA
+from folio.streaming.changelog import BATCH, ChangeLog
 from folio.streaming.versioned import VersionedTable
 
 HOURLY_LATENESS = "72 hours"
@@ -100,23 +101,34 @@ def hourly_volume_update(stream: DataFrame, lateness: str = HOURLY_LATENESS, too
     )
 
 
-def start_hourly_volume(stream: DataFrame, out_root: str, checkpoint: str, lateness: str = HOURLY_LATENESS) -> StreamingQuery:
-    """Upsert the windows each micro-batch changed into the table at ``out_root``."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, out_root)
+def latest_by_batch(keys):
+    """Merge rule for streams that emit whole updated rows: the row of the latest batch per key."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        merged = batch
-        if current is not None:
-            kept = current.join(batch.select("window_start"), "window_start", "left_anti")
-            merged = kept.unionByName(batch)
-        table.commit(merged, batch_id)
-
-    writer = hourly_volume_update(stream, lateness).writeStream.outputMode("update").foreachBatch(write)
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != BATCH]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("r"))
+        return latest.select(*keys, *[F.col("r").getField(c).alias(c) for c in values])
+
+    return merge
+
+
+def hourly_volume_table(spark: SparkSession, out_root: str) -> ChangeLog:
+    return ChangeLog(spark, out_root, latest_by_batch(["window_start"]))
+
+
+def start_hourly_volume(stream: DataFrame, out_root: str, checkpoint: str, lateness: str = HOURLY_LATENESS) -> StreamingQuery:
+    """Append the windows each micro-batch changed; readers keep each window's latest counts."""
+    table = hourly_volume_table(stream.sparkSession, out_root)
+    writer = hourly_volume_update(stream, lateness).writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: table.append(batch, batch_id)
+    )
     return run_until_caught_up(writer, checkpoint)
 
 
+def read_hourly_volume(spark: SparkSession, out_root: str) -> DataFrame:
+    return hourly_volume_table(spark, out_root).read()
+
+
 # -- exact repeats ---------------------------------------------------------------
 
 
@@ -143,41 +155,37 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, repeat_window
 # -- latest score per page -------------------------------------------------------
 
 
-def _batch_latest(batch: DataFrame, batch_id: int) -> DataFrame:
+def _batch_latest(batch: DataFrame) -> DataFrame:
     rows = nan_to_null(batch.drop("arrived_at")).where(
         F.col("pdf_id").isNotNull() & F.col("discipline").isNotNull() & F.col("page_num").isNotNull()
     )
     values = [c for c in rows.columns if c not in PAGE_KEY]
     latest = rows.groupBy(*PAGE_KEY).agg(F.max_by(F.struct(*values), F.col("scored_at")).alias("r"))
-    return latest.select(*PAGE_KEY, *[F.col("r").getField(c).alias(c) for c in values], F.lit(-batch_id).alias("__neg_batch"))
+    return latest.select(*PAGE_KEY, *[F.col("r").getField(c).alias(c) for c in values])
 
 
-def merge_latest(current: DataFrame | None, update: DataFrame) -> DataFrame:
-    """Stored rows are replaced only by rows with a strictly later score time."""
-    candidates = update if current is None else current.unionByName(update)
-    values = [c for c in candidates.columns if c not in PAGE_KEY]
-    order = F.struct("scored_at", "__neg_batch")
-    merged = candidates.groupBy(*PAGE_KEY).agg(F.max_by(F.struct(*values), order).alias("r"))
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """Per page key, the row with the latest score time; on a tie the earlier batch's row stays."""
+    values = [c for c in rows.columns if c not in PAGE_KEY and c != BATCH]
+    order = F.struct(F.col("scored_at"), (-F.col(BATCH)).alias("earlier"))
+    merged = rows.groupBy(*PAGE_KEY).agg(F.max_by(F.struct(*values), order).alias("r"))
     return merged.select(*PAGE_KEY, *[F.col("r").getField(c).alias(c) for c in values])
 
 
-def start_latest_scores(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
-    """Upsert each micro-batch's latest row per page key into the table at ``out_root``."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, out_root)
+def latest_scores_table(spark: SparkSession, out_root: str) -> ChangeLog:
+    return ChangeLog(spark, out_root, merge_latest)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        table.commit(merge_latest(table.read(), _batch_latest(batch, batch_id)), batch_id)
 
-    writer = stream.writeStream.foreachBatch(write)
+def start_latest_scores(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+    """Append each micro-batch's latest row per page key; readers merge by score time."""
+    table = latest_scores_table(stream.sparkSession, out_root)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.append(_batch_latest(batch), batch_id))
     return run_until_caught_up(writer, checkpoint)
 
 
 def read_latest_scores(spark: SparkSession, out_root: str) -> DataFrame:
     columns = [f.name for f in PAGE_SCORES_SCHEMA.fields]
-    return VersionedTable(spark, out_root).read().select(*columns)
+    return latest_scores_table(spark, out_root).read().select(*columns)
 
 
 # -- late rows ---------------------------------------------------------------------

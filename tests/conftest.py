@@ -14,6 +14,7 @@ def spark():
         app_name="folio-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.default.parallelism": "8",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         },

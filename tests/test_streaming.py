@@ -106,7 +106,7 @@ def test_hourly_volume_matches_batch_counts(spark, pages_path):
     for f in files:
         land([f], landing)
         ps.start_hourly_volume(ps.page_score_stream(spark, landing), out, checkpoint)
-    streamed = {r["window_start"]: r["pages"] for r in VersionedTable(spark, out).read().collect()}
+    streamed = {r["window_start"]: r["pages"] for r in ps.read_hourly_volume(spark, out).collect()}
     pages = spark.read.parquet(pages_path)
     batch = pages.groupBy(F.date_trunc("hour", "scored_at").alias("h")).count()
     want = {r["h"]: r["count"] for r in batch.collect()}
@@ -177,3 +177,18 @@ def test_nan_scores_count_as_missing_in_latest(spark):
     )
     assert quality.latest_page_scores(df).first()["overall_score_pymupdf"] is None
     assert nan_to_null(df).first()["overall_score_pymupdf"] is None
+
+
+def test_change_log_merges_committed_batches_and_compacts(spark):
+    from folio.streaming.changelog import ChangeLog
+    from folio.streaming.page_streams import latest_by_batch
+
+    log = ChangeLog(spark, tempfile.mkdtemp(prefix="folio-log-"), latest_by_batch(["k"]))
+    assert log.read() is None
+    log.append(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    log.append(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    log.append(spark.createDataFrame([("a", 99)], "k string, v long"), 1)
+    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 2), ("b", 1)]
+    log.compact()
+    log.append(spark.createDataFrame([("b", 3)], "k string, v long"), 2)
+    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 2), ("b", 3)]
