@@ -52,12 +52,20 @@ class ChangeLog:
         log = self._log("commits")
         return log is not None and not log.where(F.col("id") == batch_id).isEmpty()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's rows; a no-op when the batch is already committed."""
-        if self.is_committed(batch_id):
-            return
-        rows.write.mode("overwrite").parquet(f"{self.root}/batches/{BATCH}={batch_id}")
-        self._mark(self.spark, f"{self.root}/commits", batch_id)
+    def append(self, rows: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
+        """Record one micro-batch's rows; a no-op when the batch is already committed.
+
+        With ``compact_every``, every that many batches the current table is
+        written as a new base, so reads never merge more than that many
+        batches.
+        """
+        if not self.is_committed(batch_id):
+            rows.write.mode("overwrite").parquet(f"{self.root}/batches/{BATCH}={batch_id}")
+            self._mark(self.spark, f"{self.root}/commits", batch_id)
+        if compact_every and batch_id >= 0 and (batch_id + 1) % compact_every == 0:
+            bases = self._ids("base_commits")
+            if not bases or bases[-1] < batch_id:
+                self.compact(batch_id)
 
     def rows(self) -> DataFrame | None:
         """Committed rows since the newest base, with the ``batch`` they came from."""

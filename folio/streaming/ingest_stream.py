@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folio.operators.ingest import CURATED_COLUMNS, batch_candidates, latest_valid, table_candidates
 from folio.sources.score_files import validated_records
 from folio.sources.tables import SCORE_BATCHES_SCHEMA
-from folio.streaming.page_streams import run_until_caught_up
+from folio.streaming.page_streams import COMPACT_EVERY, run_until_caught_up
 from folio.streaming.changelog import BATCH, ChangeLog
 
 # The page-score table enters the curated log as the batch before the first file.
@@ -49,11 +49,16 @@ def landing_folder_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
 
 def curated_table(spark: SparkSession, curated_root: str) -> ChangeLog:
     """The curated table as a change log: latest valid row per page key across committed batches."""
-    return ChangeLog(spark, curated_root, lambda rows: latest_valid(rows.drop(BATCH)))
+    return ChangeLog(spark, curated_root, lambda rows: latest_valid(rows.drop(BATCH), keep_order=True))
 
 
 def start_incremental_ingest(
-    files: DataFrame, pages: DataFrame, curated_root: str, quarantine_path: str, checkpoint: str
+    files: DataFrame,
+    pages: DataFrame,
+    curated_root: str,
+    quarantine_path: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Run the ingest stream until it has caught up with the files present.
 
@@ -68,7 +73,7 @@ def start_incremental_ingest(
         validated = validated_records(batch)
         quarantined = validated.where(F.col("reason").isNotNull()).select("path", "line_no", "raw", "reason")
         quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id)
+        curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id, compact_every)
 
     return run_until_caught_up(files.writeStream.foreachBatch(ingest), checkpoint)
 

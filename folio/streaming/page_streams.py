@@ -116,11 +116,16 @@ def hourly_volume_table(spark: SparkSession, out_root: str) -> ChangeLog:
     return ChangeLog(spark, out_root, latest_by_batch(["window_start"]))
 
 
-def start_hourly_volume(stream: DataFrame, out_root: str, checkpoint: str, lateness: str = HOURLY_LATENESS) -> StreamingQuery:
+COMPACT_EVERY = 50
+
+
+def start_hourly_volume(
+    stream: DataFrame, out_root: str, checkpoint: str, lateness: str = HOURLY_LATENESS, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Append the windows each micro-batch changed; readers keep each window's latest counts."""
     table = hourly_volume_table(stream.sparkSession, out_root)
     writer = hourly_volume_update(stream, lateness).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.append(batch, batch_id)
+        lambda batch, batch_id: table.append(batch, batch_id, compact_every)
     )
     return run_until_caught_up(writer, checkpoint)
 
@@ -176,10 +181,12 @@ def latest_scores_table(spark: SparkSession, out_root: str) -> ChangeLog:
     return ChangeLog(spark, out_root, merge_latest)
 
 
-def start_latest_scores(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+def start_latest_scores(stream: DataFrame, out_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Append each micro-batch's latest row per page key; readers merge by score time."""
     table = latest_scores_table(stream.sparkSession, out_root)
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: table.append(_batch_latest(batch), batch_id))
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: table.append(_batch_latest(batch), batch_id, compact_every)
+    )
     return run_until_caught_up(writer, checkpoint)
 
 

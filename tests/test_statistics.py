@@ -129,3 +129,23 @@ def test_late_scores_default_lateness_runs_over_the_table(spark):
     flags = stream_jobs.late_page_scores(spark, data_dir("sf0.01"))
     assert flags.count() == Tables(spark, data_dir("sf0.01")).page_scores().count()
     assert os.path.exists(data_dir("sf0.01"))
+
+
+def test_clusters_recover_well_separated_families(spark):
+    rng = random.Random(4)
+    centres = {"low_pymupdf": (0.1, 0.8, 0.8), "low_marker": (0.8, 0.1, 0.8), "low_mineru": (0.8, 0.8, 0.1)}
+    rows = []
+    for family, centre in centres.items():
+        for i in range(60):
+            scores = [min(1.0, max(0.0, c + rng.gauss(0, 0.03))) for c in centre]
+            rows.append((f"{family}_{i}", "d", *scores))
+    docs = spark.createDataFrame(
+        rows, "filename string, discipline string, overall_score_pymupdf double, overall_score_marker double, overall_score_mineru double"
+    )
+    got = models.document_score_clusters(docs, k=3).collect()
+    by_family = {}
+    for r in got:
+        by_family.setdefault(r["filename"].rsplit("_", 1)[0], set()).add((r["cluster"], r["weakest_tool"]))
+    assert {f: len(v) for f, v in by_family.items()} == {f: 1 for f in centres}
+    assert {next(iter(v))[1] for v in by_family.values()} == {"pymupdf", "marker", "mineru"}
+    assert all(next(iter(v))[1] == f.split("_")[1] for f, v in by_family.items())

@@ -133,7 +133,7 @@ def test_incremental_ingest_equals_batch_ingest_across_restarts(spark):
     for f in files:
         land([f], landing)
         stream = ingest_stream.score_file_stream(spark, landing, max_files_per_trigger=1)
-        ingest_stream.start_incremental_ingest(stream, pages, **roots)
+        ingest_stream.start_incremental_ingest(stream, pages, compact_every=2, **roots)
     ingest_stream.start_incremental_ingest(ingest_stream.score_file_stream(spark, landing), pages, **roots)
     streamed = ingest_stream.read_curated(spark, roots["curated_root"])
     all_files = spark.read.schema(SCORE_BATCHES_SCHEMA).parquet(os.path.join(tables, "score_batches.parquet"))
