@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, MapType, NumericType, StructType, ArrayType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType
 
 from folio.functions.columns import (
     KEYS,
-    clean,
     PAGE_COLUMNS,
+    clean,
     default_document_score,
     default_page_score,
     null_if_nan,

@@ -235,17 +235,20 @@ def worst_pages_per_tool(pages: DataFrame, tools=TOOLS, top: int = 20) -> DataFr
     )
 
 
-def page_position_profile(pages: DataFrame, tools=TOOLS) -> DataFrame:
+def page_position_profile(pages: DataFrame, tools=TOOLS, length_pages: DataFrame | None = None) -> DataFrame:
     """Mean overall score per tool and decile of relative page position.
 
     A document's length is its largest page number per (filename,
     discipline); ``decile = floor(10 * (page_num - 1) / length)``. Lengths
     are an aggregate joined back on the document key rather than a window, so
     a very long document is split across tasks by adaptive skew handling
-    instead of landing in one window partition.
+    instead of landing in one window partition. ``length_pages`` may supply
+    cheaper rows with the same page numbers per document (for example the
+    pages before a metadata join, which only repeats rows).
     """
     pages = pages.where(F.col("page_num").isNotNull())
-    lengths = pages.groupBy(F.col("filename").alias("__f"), F.col("discipline").alias("__d")).agg(
+    source = pages if length_pages is None else length_pages.where(F.col("page_num").isNotNull())
+    lengths = source.groupBy(F.col("filename").alias("__f"), F.col("discipline").alias("__d")).agg(
         F.max("page_num").alias("__n")
     )
     cond = pages["filename"].eqNullSafe(lengths["__f"]) & pages["discipline"].eqNullSafe(lengths["__d"])

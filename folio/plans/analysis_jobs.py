@@ -321,7 +321,8 @@ FROM ({tool_long_sql('SELECT * FROM q', ['decile'])}) l GROUP BY tool, decile HA
 
 def page_position_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Mean overall score of each tool by decile of relative page position."""
-    return tools.page_position_profile(_pages(spark, tables))
+    t = Tables(spark, tables)
+    return tools.page_position_profile(_pages(spark, tables), length_pages=results.filtered_pages(t.page_scores()))
 
 
 def approx_score_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,13 +67,29 @@ def page_results(
     discipline, word-count and name filters off. Repeated rows stay repeated.
     NaN is null in the output.
     """
+    return enrich_pages(filtered_pages(pages, discipline, page_lo, page_hi, min_overall, min_words, pattern), meta)
+
+
+def filtered_pages(
+    pages: DataFrame,
+    discipline: str | None = None,
+    page_lo: int | None = None,
+    page_hi: int | None = None,
+    min_overall: float = 0.0,
+    min_words: float = 0,
+    pattern: str | None = None,
+) -> DataFrame:
+    """The page rows :func:`page_results` keeps, keyed and NaN-cleaned, before the metadata join.
+
+    Every filter touches page columns only, so it runs below the join and
+    reaches the scan.
+    """
     pages = nan_to_null(page_key(pages))
     pages = filter_discipline(pages, discipline)
     pages = filter_page_range(pages, page_lo, page_hi)
     pages = filter_any_overall(pages, min_overall)
     pages = filter_any_words(pages, min_words)
-    pages = search_filename(pages, pattern)
-    return enrich_pages(pages, meta)
+    return search_filename(pages, pattern)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:

@@ -12,8 +12,6 @@ micro-batch exactly one effect.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +57,3 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self._data(version))
         marker = self.spark.createDataFrame([(version,)], "version LONG").coalesce(1)
         marker.write.mode("append").json(f"{self.root}/commits")
-
-
-def stream_root(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts)
