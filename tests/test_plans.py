@@ -70,3 +70,34 @@ def test_rollup_aggregates_before_the_shuffle(spark):
     plan = planned(R.rollup_documents(spark, data_dir("sf0.001")))
     assert plan.count("partial_avg") >= 1
     assert "partial_min_by" in plan
+
+
+def test_hot_document_partition_is_split_in_the_enrichment_join(spark):
+    """One document holds about a tenth of the pages. With broadcasts off and
+    skew thresholds scaled down to these small tables, adaptive execution
+    splits that document's partition across tasks. Splits follow map-task
+    boundaries, so the pages are first spread over several map tasks, as a
+    large table's scan would be."""
+    from folio.operators.joins import enrich_pages
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t = Tables(spark, data_dir("sf0.1"))
+        plan = executed(enrich_pages(t.page_scores().repartition(16), t.metadata()))
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
