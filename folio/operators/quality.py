@@ -214,3 +214,39 @@ def cross_listed_documents(pages: DataFrame) -> DataFrame:
         .where(F.col("__n") >= 2)
         .select("filename", "disciplines", "rows")
     )
+
+
+def rescore_stability(pages: DataFrame, tools=TOOLS) -> DataFrame:
+    """How far each tool's overall score moved when a page was scored again.
+
+    Per page key (all parts non-null) and tool, over the rows with a score
+    (NaN as null): the first score is the earliest (then smallest), the last
+    the latest (then largest); pages whose scores all carry one time are not
+    re-scores. Per tool: re-scored pages, pages whose score changed, and the
+    mean signed and absolute change from first to last.
+    """
+    structs = [
+        F.struct(F.lit(t).alias("tool"), null_if_nan(q(overall_column(t))).alias("score"))
+        for t in tools
+        if overall_column(t) in pages.columns
+    ]
+    long = pages.where(_key_present()).select(*PAGE_KEY, "scored_at", F.inline(F.array(*structs)))
+    scored = long.where(F.col("score").isNotNull())
+    order = F.struct("scored_at", "score")
+    per_page = (
+        scored.groupBy(*PAGE_KEY, "tool")
+        .agg(
+            F.min_by("score", order).alias("first"),
+            F.max_by("score", order).alias("last"),
+            F.min("scored_at").alias("t0"),
+            F.max("scored_at").alias("t1"),
+        )
+        .where(F.col("t1") > F.col("t0"))
+    )
+    change = F.col("last") - F.col("first")
+    return per_page.groupBy("tool").agg(
+        F.count(F.lit(1)).alias("rescored_pages"),
+        F.count(F.when(change != 0, 1)).alias("changed_pages"),
+        F.avg(change).alias("mean_change"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+    )

@@ -187,6 +187,24 @@ def cross_listed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return quality.cross_listed_documents(page_key(Tables(spark, tables).page_scores()))
 
 
+RESCORE_STABILITY_SQL = f"""
+SELECT tool, count(*)::BIGINT AS rescored_pages, count(*) FILTER (WHERE last <> first)::BIGINT AS changed_pages,
+       avg(last - first) AS mean_change, avg(abs(last - first)) AS mean_abs_change
+FROM (SELECT pdf_id, discipline, page_num, tool,
+             first(score ORDER BY scored_at, score) AS first, first(score ORDER BY scored_at DESC, score DESC) AS last,
+             min(scored_at) AS t0, max(scored_at) AS t1
+      FROM ({' UNION ALL '.join(f"SELECT pdf_id, discipline, page_num, scored_at, '{t}' AS tool, {nan_null_sql(overall_column(t))} AS score FROM page_scores" for t in TOOLS)}) l
+      WHERE pdf_id IS NOT NULL AND discipline IS NOT NULL AND page_num IS NOT NULL AND score IS NOT NULL
+      GROUP BY pdf_id, discipline, page_num, tool) p
+WHERE t1 > t0 GROUP BY tool
+"""
+
+
+def rescore_stability(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each tool's overall score moved between a page's first and latest judging."""
+    return quality.rescore_stability(Tables(spark, tables).page_scores())
+
+
 # -- tool comparisons ---------------------------------------------------------
 
 _LONG_PAGES = tool_long_sql(PAGE_RESULTS_SQL, ["filename", "discipline", "page_num", "scored_at"], with_criteria=True)
