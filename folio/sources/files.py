@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folio.functions.columns import TOOLS
 from folio.functions.text import decode_utf8
+from folio.sources.tables import read_file_tree
 
 MARKDOWN_ROOT = "/corpus/markdown"
 PDF_ROOT = "/corpus/pdfs"
@@ -75,3 +77,18 @@ def scan_pdfs(files: DataFrame, root: str = PDF_ROOT, with_content: bool = False
     if with_content:
         cols.append(F.col("content"))
     return files.where(_matches(path, pattern)).select(*cols)
+
+
+def read_markdown_tree(spark, root: str = MARKDOWN_ROOT, tools=TOOLS) -> DataFrame:
+    """The Markdown files of the given tools, listing only their folders and ``*.md`` names."""
+    folders = [f"{root.rstrip('/')}/{t}" for t in tools]
+    files = None
+    for folder in folders:
+        part = read_file_tree(spark, folder, glob="*.md")
+        files = part if files is None else files.unionByName(part)
+    return scan_markdown(files, root=root, tools=tools)
+
+
+def read_pdf_tree(spark, root: str = PDF_ROOT, with_content: bool = False) -> DataFrame:
+    """The PDFs under ``root``, listing only ``*.pdf`` names."""
+    return scan_pdfs(read_file_tree(spark, root, glob="*.pdf"), root=root, with_content=with_content)

@@ -7,6 +7,7 @@ and let the Parquet reader prune every column a job does not use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -121,5 +122,5 @@ def read_file_tree(spark: SparkSession, root: str, glob: str = "*", recursive: b
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", str(recursive).lower())
         .load(root)
-        .select("path", "modification_time", "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )

@@ -14,6 +14,7 @@ from folio.sources.score_files import quarantine_rows, scan_page_score_files
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 T0 = dt.datetime(2025, 3, 1, 0, 0, 0)
 
+# Made-up extracted texts for the test; one holds a deliberately invalid UTF-8 byte.
 MARKDOWN = [
     ("/corpus/markdown/pymupdf/History/extracted_a_pymupdf.md", "a b\n".encode()),
     ("/corpus/markdown/marker/History/extracted_a_marker.md", "a\r\nb".encode()),
