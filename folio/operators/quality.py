@@ -250,3 +250,30 @@ def rescore_stability(pages: DataFrame, tools=TOOLS) -> DataFrame:
         F.avg(change).alias("mean_change"),
         F.avg(F.abs(change)).alias("mean_abs_change"),
     )
+
+
+def discipline_variants(pages: DataFrame) -> DataFrame:
+    """Disciplines that differ only in letter case or surrounding white space.
+
+    Exact-match jobs treat such spellings as different disciplines; this
+    report lists them so they can be fixed upstream. One row per folded
+    name (lower-cased, trimmed) with two or more spellings: the spellings
+    sorted in binary order and the page rows carrying any of them. Rows are
+    first counted per spelling, so only distinct spellings are gathered.
+    """
+    per_spelling = (
+        pages.where(F.col("discipline").isNotNull())
+        .groupBy("discipline")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .withColumn("folded", F.lower(F.trim(F.col("discipline"))))
+    )
+    return (
+        per_spelling.groupBy("folded")
+        .agg(
+            F.sort_array(F.collect_list("discipline")).alias("spellings"),
+            F.sum("__rows").cast("long").alias("rows"),
+            F.count(F.lit(1)).alias("__n"),
+        )
+        .where(F.col("__n") >= 2)
+        .select("folded", "spellings", "rows")
+    )

@@ -205,6 +205,18 @@ def rescore_stability(spark: SparkSession, tables: str) -> DataFrame:
     return quality.rescore_stability(Tables(spark, tables).page_scores())
 
 
+DISCIPLINE_VARIANTS_SQL = """
+SELECT lower(trim(discipline)) AS folded, list_sort(list(DISTINCT discipline)) AS spellings, count(*)::BIGINT AS rows
+FROM page_scores WHERE discipline IS NOT NULL
+GROUP BY lower(trim(discipline)) HAVING count(DISTINCT discipline) >= 2
+"""
+
+
+def discipline_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Disciplines of the page scores that differ only in case or surrounding spaces."""
+    return quality.discipline_variants(Tables(spark, tables).page_scores())
+
+
 # -- tool comparisons ---------------------------------------------------------
 
 _LONG_PAGES = tool_long_sql(PAGE_RESULTS_SQL, ["filename", "discipline", "page_num", "scored_at"], with_criteria=True)

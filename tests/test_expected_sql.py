@@ -51,6 +51,7 @@ PAIRS = [
     (A.metadata_key_collisions, A.METADATA_KEY_COLLISIONS_SQL),
     (A.cross_listed_documents, A.CROSS_LISTED_DOCUMENTS_SQL),
     (A.rescore_stability, A.RESCORE_STABILITY_SQL),
+    (A.discipline_variants, A.DISCIPLINE_VARIANTS_SQL),
     (A.tool_leaderboard, A.TOOL_LEADERBOARD_SQL),
     (A.tool_discipline_matrix, A.TOOL_DISCIPLINE_MATRIX_SQL),
     (A.discipline_tool_ranking, A.DISCIPLINE_TOOL_RANKING_SQL),
