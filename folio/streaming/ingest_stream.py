@@ -59,8 +59,9 @@ def start_incremental_ingest(
     quarantine_path: str,
     checkpoint: str,
     compact_every: int = COMPACT_EVERY,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Run the ingest stream until it has caught up with the files present.
+    """Run the ingest stream: until caught up, or on a processing-time trigger.
 
     Each micro-batch appends only its winning rows per page key, so its cost
     grows with the files it holds, not with the curated table.
@@ -75,7 +76,7 @@ def start_incremental_ingest(
         quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id, compact_every)
 
-    return run_until_caught_up(files.writeStream.foreachBatch(ingest), checkpoint)
+    return run_until_caught_up(files.writeStream.foreachBatch(ingest), checkpoint, processing_time)
 
 
 def read_curated(spark: SparkSession, curated_root: str) -> DataFrame:

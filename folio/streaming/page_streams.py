@@ -42,9 +42,17 @@ def page_score_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return stream.select("*", F.current_timestamp().alias("arrived_at"))
 
 
-def run_until_caught_up(query_builder, checkpoint: str) -> StreamingQuery:
-    """Start a stream writer with the available-now trigger and wait for it to finish."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_until_caught_up(query_builder, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Start a stream writer from its checkpoint.
+
+    Without ``processing_time`` the available-now trigger processes every
+    file present and the call waits for it to finish; with it (for example
+    ``"1 minute"``) the query keeps running and is returned at once.
+    """
+    writer = query_builder.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -60,7 +68,7 @@ def discipline_means_update(stream: DataFrame, tools=TOOLS) -> DataFrame:
     )
 
 
-def start_discipline_means(stream: DataFrame, out_root: str, checkpoint: str) -> StreamingQuery:
+def start_discipline_means(stream: DataFrame, out_root: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Keep the running means table at ``out_root`` current.
 
     The aggregate is small (disciplines times tools), so each micro-batch
@@ -73,7 +81,7 @@ def start_discipline_means(stream: DataFrame, out_root: str, checkpoint: str) ->
         table.commit(batch, batch_id)
 
     writer = discipline_means_update(stream).writeStream.outputMode("complete").foreachBatch(write)
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def read_discipline_means(spark: SparkSession, out_root: str) -> DataFrame:
@@ -120,14 +128,19 @@ COMPACT_EVERY = 50
 
 
 def start_hourly_volume(
-    stream: DataFrame, out_root: str, checkpoint: str, lateness: str = HOURLY_LATENESS, compact_every: int = COMPACT_EVERY
+    stream: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    lateness: str = HOURLY_LATENESS,
+    compact_every: int = COMPACT_EVERY,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append the windows each micro-batch changed; readers keep each window's latest counts."""
     table = hourly_volume_table(stream.sparkSession, out_root)
     writer = hourly_volume_update(stream, lateness).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: table.append(batch, batch_id, compact_every)
     )
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def read_hourly_volume(spark: SparkSession, out_root: str) -> DataFrame:
@@ -151,10 +164,12 @@ def dedup_update(stream: DataFrame, repeat_window: str = REPEAT_WINDOW) -> DataF
     )
 
 
-def start_dedup(stream: DataFrame, out_path: str, checkpoint: str, repeat_window: str = REPEAT_WINDOW) -> StreamingQuery:
+def start_dedup(
+    stream: DataFrame, out_path: str, checkpoint: str, repeat_window: str = REPEAT_WINDOW, processing_time: str | None = None
+) -> StreamingQuery:
     """Append first copies to a Parquet table; the file sink's log makes replays no-ops."""
     writer = dedup_update(stream, repeat_window).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 # -- latest score per page -------------------------------------------------------
@@ -181,13 +196,15 @@ def latest_scores_table(spark: SparkSession, out_root: str) -> ChangeLog:
     return ChangeLog(spark, out_root, merge_latest)
 
 
-def start_latest_scores(stream: DataFrame, out_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+def start_latest_scores(
+    stream: DataFrame, out_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY, processing_time: str | None = None
+) -> StreamingQuery:
     """Append each micro-batch's latest row per page key; readers merge by score time."""
     table = latest_scores_table(stream.sparkSession, out_root)
     writer = stream.writeStream.foreachBatch(
         lambda batch, batch_id: table.append(_batch_latest(batch), batch_id, compact_every)
     )
-    return run_until_caught_up(writer, checkpoint)
+    return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def read_latest_scores(spark: SparkSession, out_root: str) -> DataFrame:

@@ -192,3 +192,19 @@ def test_change_log_merges_committed_batches_and_compacts(spark):
     log.compact()
     log.append(spark.createDataFrame([("b", 3)], "k string, v long"), 2)
     assert sorted(tuple(r) for r in log.read().collect()) == [("a", 2), ("b", 3)]
+
+
+def test_long_running_stream_picks_up_new_files(spark, pages_path):
+    _, files = split_file(pages_path, 2)
+    landing, state = tempfile.mkdtemp(prefix="folio-land-"), tempfile.mkdtemp(prefix="folio-state-")
+    out, checkpoint = os.path.join(state, "out"), os.path.join(state, "checkpoint")
+    land(files[:1], landing)
+    query = ps.start_latest_scores(ps.page_score_stream(spark, landing), out, checkpoint, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        land(files[1:], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    streamed = ps.read_latest_scores(spark, out)
+    assert streamed.count() == quality.latest_page_scores(spark.read.parquet(pages_path)).count()
