@@ -60,6 +60,9 @@ def uniform_hash(*cols: Column) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
+FULL_SAMPLE = -1
+
+
 def bootstrap_tool_mean_ci(
     pages: DataFrame, replicates: int = 200, level: float = 0.95, seed: int = 7, tools=TOOLS
 ) -> DataFrame:
@@ -69,33 +72,43 @@ def bootstrap_tool_mean_ci(
     discipline) gets a Poisson(1) weight, the same for all tools, drawn from
     a hash of (seed, replicate, document), so any recomputation gives the
     same weights. Pages are first reduced to one (sum, count) row per
-    document and tool; replicate means are weighted sums of those rows, then
-    the interval is the ``(1 - level) / 2`` and ``(1 + level) / 2``
-    percentiles of the replicate means.
+    document and tool; replicate means are weighted sums of those rows, and
+    the full sample rides along as replicate -1 with weight 1, so one pass
+    gives the point estimate and every replicate. The interval is the
+    ``(1 - level) / 2`` and ``(1 + level) / 2`` percentiles of the
+    replicate means.
     """
     long = tool_rows(pages, ["filename", "discipline"], tools_present(pages, tools)).where(F.col("overall").isNotNull())
     docs = long.groupBy("tool", "filename", "discipline").agg(
         F.sum("overall").alias("s"), F.count(F.lit(1)).alias("n")
     )
-    point = docs.groupBy("tool").agg(
-        (F.sum("s") / F.sum("n")).alias("mean_overall"),
-        F.sum("n").alias("pages"),
-        F.count(F.lit(1)).alias("documents"),
+    draws = docs.select(
+        "tool", "filename", "discipline", "s", "n",
+        F.explode(F.sequence(F.lit(FULL_SAMPLE), F.lit(replicates - 1))).alias("b"),
     )
-    draws = docs.select("tool", "filename", "discipline", "s", "n", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
     u = uniform_hash(F.lit(seed), F.col("b"), F.col("filename"), F.coalesce(F.col("discipline"), F.lit("")))
-    weighted = draws.withColumn("w", poisson_one_weight(u))
+    weight = F.when(F.col("b") == FULL_SAMPLE, F.lit(1)).otherwise(poisson_one_weight(u))
     per_replicate = (
-        weighted.groupBy("tool", "b")
-        .agg(F.sum(F.col("w") * F.col("s")).alias("ws"), F.sum(F.col("w") * F.col("n")).alias("wn"))
+        draws.withColumn("w", weight)
+        .groupBy("tool", "b")
+        .agg(
+            F.sum(F.col("w") * F.col("s")).alias("ws"),
+            F.sum(F.col("w") * F.col("n")).alias("wn"),
+            F.count(F.lit(1)).alias("documents"),
+        )
         .where(F.col("wn") > 0)
-        .select("tool", (F.col("ws") / F.col("wn")).alias("m"))
     )
     lo, hi = (1.0 - level) / 2.0, (1.0 + level) / 2.0
-    bounds = per_replicate.groupBy("tool").agg(
-        F.percentile("m", F.array(F.lit(lo), F.lit(hi))).alias("q"), F.count(F.lit(1)).alias("replicates")
+    is_full = F.col("b") == FULL_SAMPLE
+    mean = F.col("ws") / F.col("wn")
+    summary = per_replicate.groupBy("tool").agg(
+        F.max(F.when(is_full, mean)).alias("mean_overall"),
+        F.max(F.when(is_full, F.col("wn"))).alias("pages"),
+        F.max(F.when(is_full, F.col("documents"))).alias("documents"),
+        F.percentile(F.when(~is_full, mean), F.array(F.lit(lo), F.lit(hi))).alias("q"),
+        F.count(F.when(~is_full, F.lit(1))).alias("replicates"),
     )
-    return point.join(bounds, "tool", "left").select(
+    return summary.select(
         "tool",
         F.col("documents").cast("long").alias("documents"),
         F.col("pages").cast("long").alias("pages"),

@@ -71,10 +71,14 @@ def start_incremental_ingest(
     curated.append(latest_valid(table_candidates(pages), keep_order=True), INITIAL_BATCH)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        validated = validated_records(batch)
-        quarantined = validated.where(F.col("reason").isNotNull()).select("path", "line_no", "raw", "reason")
-        quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id, compact_every)
+        # Both writes read the parsed records; keep them for this micro-batch only.
+        validated = validated_records(batch).persist()
+        try:
+            quarantined = validated.where(F.col("reason").isNotNull()).select("path", "line_no", "raw", "reason")
+            quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id, compact_every)
+        finally:
+            validated.unpersist()
 
     return run_until_caught_up(files.writeStream.foreachBatch(ingest), checkpoint, processing_time)
 
