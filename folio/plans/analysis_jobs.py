@@ -18,6 +18,7 @@ from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     DOUBLE_COLUMNS,
     KEYED_METADATA_SQL,
+    PAGES_SQL,
     PAGE_COLUMNS,
     PAGE_RESULTS_SQL,
     keyed_pages_sql,
@@ -88,7 +89,7 @@ def validate_page_scores(spark: SparkSession, tables: str) -> DataFrame:
 DUPLICATE_PAGE_ROWS_SQL = f"""
 SELECT pdf_id, discipline, page_num, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
        min(scored_at) AS first_scored_at, max(scored_at) AS last_scored_at
-FROM (SELECT {', '.join(PAGE_COLUMNS)}, count(*) AS n FROM page_scores
+FROM (SELECT {', '.join(PAGE_COLUMNS)}, count(*) AS n FROM ({PAGES_SQL}) p
       WHERE pdf_id IS NOT NULL AND discipline IS NOT NULL AND page_num IS NOT NULL
       GROUP BY {', '.join(PAGE_COLUMNS)}) d
 GROUP BY pdf_id, discipline, page_num HAVING sum(n) >= 2
@@ -135,7 +136,7 @@ OVERALL_SCORE_CONSISTENCY_SQL = " UNION ALL ".join(
     f"""SELECT pdf_id, discipline, page_num, scored_at, '{t}' AS tool, reported, computed FROM (
         SELECT pdf_id, discipline, page_num, scored_at, {nan_null_sql(overall_column(t))} AS reported,
                ({' + '.join(nan_null_sql(criterion_column(c, t)) for c in CRITERIA)}) / 5.0 AS computed
-        FROM page_scores) x
+        FROM ({PAGES_SQL}) p) x
       WHERE reported IS NOT NULL AND computed IS NOT NULL AND abs(reported - computed) > 1e-9"""
     for t in TOOLS
 )

@@ -18,6 +18,16 @@ META_COLUMNS = [f.name for f in METADATA_SCHEMA.fields if f.name != "discipline"
 OVERALL = [overall_column(t) for t in TOOLS]
 
 
+def utc_sql(column: str) -> str:
+    """A time-zone-aware timestamp as a plain timestamp in UTC, the form Spark returns."""
+    return f"({column} AT TIME ZONE 'UTC')"
+
+
+# Every page-score column, with the score time as a plain UTC timestamp.
+PAGE_SELECT = ", ".join(f"{utc_sql(c)} AS {c}" if c == "scored_at" else c for c in PAGE_COLUMNS)
+PAGES_SQL = f"SELECT {PAGE_SELECT} FROM page_scores"
+
+
 def key_sql(id_column: str) -> str:
     return f"'extracted_' || translate({id_column}, '/:.', '___')"
 
@@ -28,7 +38,7 @@ def nan_null_sql(column: str) -> str:
 
 def keyed_pages_sql(nan_as_null: bool = True) -> str:
     cols = [
-        f"{nan_null_sql(c)} AS {c}" if nan_as_null and c in DOUBLE_COLUMNS else c
+        f"{nan_null_sql(c)} AS {c}" if nan_as_null and c in DOUBLE_COLUMNS else f"{utc_sql(c)} AS {c}" if c == "scored_at" else c
         for c in PAGE_COLUMNS
     ]
     return f"SELECT {', '.join(cols)}, {key_sql('pdf_id')} AS filename FROM page_scores"

@@ -35,6 +35,7 @@ from folio.plans.expected_sql import (
     KEYED_METADATA_SQL,
     PAGE_COLUMNS,
     PAGE_RESULTS_SQL,
+    PAGES_SQL,
     TOOL_VALUES_SQL,
     enriched_sql,
     keyed_pages_sql,
@@ -119,7 +120,7 @@ def scan_metadata(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- filters -----------------------------------------------------------------
 
-FILTER_DISCIPLINE_SQL = "SELECT * FROM page_scores WHERE discipline = 'History'"
+FILTER_DISCIPLINE_SQL = f"SELECT * FROM ({PAGES_SQL}) p WHERE discipline = 'History'"
 
 
 def filter_discipline(spark: SparkSession, tables: str, discipline: str = "History") -> DataFrame:
@@ -127,7 +128,7 @@ def filter_discipline(spark: SparkSession, tables: str, discipline: str = "Histo
     return flt.filter_discipline(Tables(spark, tables).page_scores(), discipline)
 
 
-FILTER_PAGE_RANGE_SQL = "SELECT * FROM page_scores WHERE page_num BETWEEN 2 AND 10"
+FILTER_PAGE_RANGE_SQL = f"SELECT * FROM ({PAGES_SQL}) p WHERE page_num BETWEEN 2 AND 10"
 
 
 def filter_page_range(spark: SparkSession, tables: str, lo: int = 2, hi: int = 10) -> DataFrame:
@@ -135,7 +136,7 @@ def filter_page_range(spark: SparkSession, tables: str, lo: int = 2, hi: int = 1
     return flt.filter_page_range(Tables(spark, tables).page_scores(), lo, hi)
 
 
-FILTER_ANY_OVERALL_SQL = "SELECT * FROM page_scores WHERE " + " OR ".join(
+FILTER_ANY_OVERALL_SQL = f"SELECT * FROM ({PAGES_SQL}) p WHERE " + " OR ".join(
     f"({c} >= 0.8 AND NOT isnan({c}))" for c in OVERALL
 )
 

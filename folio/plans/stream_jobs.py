@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.columns import TOOLS, overall_column
 from folio.plans.analysis_jobs import LATEST_PAGE_SCORES_SQL, tool_long_sql
-from folio.plans.expected_sql import PAGE_COLUMNS, keyed_pages_sql
+from folio.plans.expected_sql import PAGE_COLUMNS, PAGES_SQL, keyed_pages_sql
 from folio.plans.tables import table_path
 from folio.session import shared_dir
 from folio.streaming import page_streams as ps
@@ -47,7 +47,7 @@ def streaming_discipline_means(spark: SparkSession, tables: str, state_root: str
 
 
 STREAMING_HOURLY_VOLUME_SQL = f"""
-SELECT date_trunc('hour', scored_at) AS window_start, count(*)::BIGINT AS pages,
+SELECT date_trunc('hour', scored_at AT TIME ZONE 'UTC') AS window_start, count(*)::BIGINT AS pages,
        {', '.join(f'count(CASE WHEN isnan({overall_column(t)}) THEN NULL ELSE {overall_column(t)} END)::BIGINT AS scored_{t}' for t in TOOLS)}
 FROM page_scores GROUP BY 1
 """
@@ -60,7 +60,7 @@ def streaming_hourly_volume(spark: SparkSession, tables: str, state_root: str |
     return ps.read_hourly_volume(spark, os.path.join(root, "out"))
 
 
-STREAMING_DEDUP_PAGE_SCORES_SQL = "SELECT DISTINCT * FROM page_scores"
+STREAMING_DEDUP_PAGE_SCORES_SQL = f"SELECT DISTINCT * FROM ({PAGES_SQL}) p"
 
 
 def streaming_dedup_page_scores(spark: SparkSession, tables: str, state_root: str | None = None) -> DataFrame:
