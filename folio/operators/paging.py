@@ -10,13 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.columns import q
+from folio.functions.columns import page_column, q
 
 DOCUMENT_ORDER = ("filename", "discipline")
 
 
 def _order(df: DataFrame, order_by):
-    names = list(order_by) if order_by is not None else [c for c in DOCUMENT_ORDER if c in df.columns]
+    """``order_by``, or filename, discipline and (on page tables) the page number."""
+    if order_by is not None:
+        names = list(order_by)
+    else:
+        names = [c for c in DOCUMENT_ORDER if c in df.columns]
+        page = page_column(df)
+        if page is not None:
+            names.append(page)
     return [q(c).asc_nulls_last() for c in names]
 
 

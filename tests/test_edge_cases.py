@@ -177,3 +177,13 @@ def test_pages_concatenate_to_the_whole_table(spark):
     assert (info["total_rows"], info["total_pages"], info["first_row"], info["last_row"]) == (103, 5, 101, 103)
     empty = paging.pagination_info(df.limit(0), 1, 25).first()
     assert (empty["total_rows"], empty["total_pages"]) == (0, 0)
+
+
+def test_page_tables_are_paged_by_filename_discipline_and_page(pages, meta):
+    page_rows = results.page_results(pages, meta)
+    first = paging.paginate(page_rows, 1, 3).collect()
+    assert [(r["filename"], r["discipline"], r["page_num"]) for r in first] == [
+        ("extracted_b_2", "hist", 1),
+        ("extracted_c_3", "law", 1),
+        ("extracted_c_3", "law", 1),
+    ]
