@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
 
 from folio.sources.tables import PAGE_SCORES_SCHEMA
 
@@ -21,10 +21,49 @@ PANDAS_NULL_TOKENS = (
 )
 
 
+# Key and label columns that stay text even when every value looks like a number.
+TEXT_COLUMNS = ("pdf_id", "filename", "discipline", "id_gotriple", "id_openalex")
+
+
+def infer_schema(raw: DataFrame, null_tokens=PANDAS_NULL_TOKENS, text_columns=TEXT_COLUMNS) -> StructType:
+    """Column types for text columns of ``raw``, from one aggregate over all rows.
+
+    A column becomes ``bigint`` when every present value (null tokens
+    removed) parses as a whole number, ``double`` when every present value
+    parses as a number, ``timestamp`` when every present value parses as a
+    timestamp, and stays ``string`` otherwise or when it has no values. Only
+    per-column counts reach the driver.
+    """
+    checks = []
+    for i, name in enumerate(raw.columns):
+        text = F.col(f"`{name}`")
+        value = F.when(~text.isin(*null_tokens, ""), text)
+        checks += [
+            F.count(value).alias(f"c{i}_present"),
+            F.count(value.try_cast("bigint")).alias(f"c{i}_long"),
+            F.count(value.try_cast("double")).alias(f"c{i}_double"),
+            F.count(value.try_cast("timestamp")).alias(f"c{i}_timestamp"),
+        ]
+    counts = raw.agg(*checks).first().asDict() if checks else {}
+    fields = []
+    for i, name in enumerate(raw.columns):
+        present = counts[f"c{i}_present"]
+        dtype = StringType()
+        if name not in text_columns and present:
+            if counts[f"c{i}_long"] == present:
+                dtype = LongType()
+            elif counts[f"c{i}_double"] == present:
+                dtype = DoubleType()
+            elif counts[f"c{i}_timestamp"] == present:
+                dtype = TimestampType()
+        fields.append(StructField(name, dtype))
+    return StructType(fields)
+
+
 def scan_page_scores_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType = PAGE_SCORES_SCHEMA,
+    schema: StructType | None = PAGE_SCORES_SCHEMA,
     multi_line: bool = True,
     null_tokens=PANDAS_NULL_TOKENS,
 ) -> DataFrame:
@@ -34,7 +73,9 @@ def scan_page_scores_csv(
     ``multi_line`` allows those line breaks but makes each file one task;
     turn it off for large files known to have none, so they split.
     ``pdf_id`` and other key columns stay text, so ``12`` never becomes
-    ``12.0``.
+    ``12.0``. With ``schema=None`` the types are inferred from the whole
+    input by :func:`infer_schema` (after null tokens are removed, so one
+    ``N/A`` cannot turn a score column into text).
     """
     raw = (
         spark.read.option("header", "true")
@@ -45,6 +86,8 @@ def scan_page_scores_csv(
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    if schema is None:
+        schema = infer_schema(raw, null_tokens)
     declared = {f.name: f.dataType for f in schema.fields}
     present = set(raw.columns)
 

@@ -68,3 +68,16 @@ def test_rule_counts_are_appended_per_load(spark):
     published = spark.read.parquet(out)
     assert published.count() == 14
     assert {r["load_id"] for r in published.select("load_id").distinct().collect()} == {"load-1", "load-2"}
+
+
+def test_csv_types_are_inferred_without_letting_tokens_turn_numbers_into_text(spark):
+    folder = tempfile.mkdtemp(prefix="folio-csv-")
+    with open(os.path.join(folder, "scores.csv"), "w", encoding="utf-8") as f:
+        f.write(CSV_TEXT)
+    df = scan_page_scores_csv(spark, folder, schema=None)
+    types = dict(df.dtypes)
+    assert types["pdf_id"] == "string" and types["discipline"] == "string"
+    assert types["page_num"] == "bigint" and types["word_count_pymupdf"] == "bigint"
+    assert types["overall_score_pymupdf"] == "double"
+    assert types["note"] == "string"
+    assert {r["pdf_id"]: r["overall_score_pymupdf"] for r in df.collect()} == {"12": 0.5, " a ": None, "b": 0.25}
