@@ -61,7 +61,7 @@ def _split_columns(df: DataFrame, keys) -> tuple[list[str], list[str]]:
     return numeric, other
 
 
-def rollup_documents(enriched: DataFrame, keys=KEYS) -> DataFrame:
+def rollup_documents(enriched: DataFrame, keys=KEYS, split: bool = False) -> DataFrame:
     """One row per (filename, discipline), both non-null.
 
     Page-number columns are dropped. Every other numeric column becomes the
@@ -69,13 +69,26 @@ def rollup_documents(enriched: DataFrame, keys=KEYS) -> DataFrame:
     mean words per page); every other column takes its first non-null value by
     page number, nulls last, then by value. Columns come out as keys, numeric
     means, then the rest, each in input order.
+
+    With ``split`` the means and the first values are two aggregates over
+    the same rows, joined on the keys they are both partitioned by: the
+    means run as a code-generated hash aggregate, and only the keys, the
+    page number and the non-numeric columns go through the sort-based
+    aggregate that ``min_by`` over text needs. The input is then read twice
+    (each time only the columns that side needs), so split only inputs that
+    are cheap to read again, such as table scans.
     """
     page = page_column(enriched)
     numeric, other = _split_columns(enriched, keys)
     rows = enriched.where(_all_not_null(keys))
-    aggs = [F.avg(clean(enriched, c)).alias(c) for c in numeric]
-    aggs += [first_non_null(enriched, c, page) for c in other]
-    return rows.groupBy(*[q(k) for k in keys]).agg(*aggs)
+    group = [q(k) for k in keys]
+    means = [F.avg(clean(enriched, c)).alias(c) for c in numeric]
+    firsts = [first_non_null(enriched, c, page) for c in other]
+    if not split or not numeric or not other:
+        return rows.groupBy(*group).agg(*means, *firsts)
+    narrow = rows.select(*group, *([q(page)] if page else []), *[q(c) for c in other])
+    joined = rows.groupBy(*group).agg(*means).join(narrow.groupBy(*group).agg(*firsts), list(keys))
+    return joined.select(*[q(c) for c in (*keys, *numeric, *other)])
 
 
 def _all_not_null(keys) -> Column:
@@ -100,8 +113,8 @@ def rollup_pages_with_metadata(pages: DataFrame, meta: DataFrame) -> DataFrame:
     pages = page_key(pages)
     meta = metadata_key(meta)
     pages, meta = _suffix_clashes(pages, meta, KEYS)
-    page_docs = rollup_documents(pages)
-    meta_docs = rollup_documents(meta.drop(*[c for c in PAGE_COLUMNS if c in meta.columns]))
+    page_docs = rollup_documents(pages, split=True)
+    meta_docs = rollup_documents(meta.drop(*[c for c in PAGE_COLUMNS if c in meta.columns]), split=True)
     page_numeric, page_other = _split_columns(pages, KEYS)
     meta_numeric, meta_other = _split_columns(meta, KEYS)
     joined = page_docs.join(meta_docs, list(KEYS), "left")

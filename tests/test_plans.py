@@ -49,7 +49,7 @@ def test_discipline_filter_reaches_both_scans(spark):
     t = Tables(spark, data_dir("sf0.001"))
     plan = planned(results.document_results(t.page_scores(), t.metadata(), discipline="History"))
     scans = [line for line in plan.split("\n") if "FileScan" in line]
-    assert len(scans) == 2
+    assert {("page_scores" in line, "doc_metadata" in line) for line in scans} == {(True, False), (False, True)}
     assert all("EqualTo(discipline,History)" in line for line in scans)
 
 
