@@ -208,3 +208,20 @@ def test_long_running_stream_picks_up_new_files(spark, pages_path):
         query.stop()
     streamed = ps.read_latest_scores(spark, out)
     assert streamed.count() == quality.latest_page_scores(spark.read.parquet(pages_path)).count()
+
+
+def test_hourly_volume_accepts_rows_up_to_72_hours_late(spark):
+    schema = pa.schema([("pdf_id", pa.string()), ("discipline", pa.string()), ("page_num", pa.int32()), ("scored_at", pa.timestamp("us", tz="UTC"))])
+    t = dt.datetime(2025, 6, 10, 12, 30, tzinfo=dt.timezone.utc)
+    batches = [
+        [("a", "x", 1, t)],
+        [("b", "x", 1, t - dt.timedelta(hours=10)), ("c", "x", 1, t - dt.timedelta(hours=100))],
+    ]
+    landing, state = tempfile.mkdtemp(prefix="folio-land-"), tempfile.mkdtemp(prefix="folio-state-")
+    out, checkpoint = os.path.join(state, "out"), os.path.join(state, "checkpoint")
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema), os.path.join(landing, f"p{i}.parquet"))
+        ps.start_hourly_volume(ps.page_score_stream(spark, landing), out, checkpoint)
+    got = {r["window_start"].replace(tzinfo=None): r["pages"] for r in ps.read_hourly_volume(spark, out).collect()}
+    hour = t.replace(minute=0, tzinfo=None)
+    assert got == {hour: 1, hour - dt.timedelta(hours=10): 1}
