@@ -17,9 +17,6 @@ ROWS = st.lists(st.lists(FIELD, min_size=3, max_size=3), min_size=1, max_size=6)
 @settings(max_examples=200, deadline=None)
 @given(rows=ROWS, line_end=st.sampled_from(["\n", "\r\n"]), bom=st.booleans())
 def test_records_round_trip_through_csv_writer(rows, line_end, bom):
-    # Rows whose every field is empty are written as blank lines, which the
-    # splitter skips like a CSV reader does, so they are left out here.
-    rows = [r for r in rows if any(r)]
     buffer = io.StringIO()
     writer = csv.writer(buffer, lineterminator=line_end, quoting=csv.QUOTE_MINIMAL)
     writer.writerow(["x", "y", "z"])
