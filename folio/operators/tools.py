@@ -286,3 +286,54 @@ def approx_distinct_documents(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("discipline")
         .agg(F.approx_count_distinct("filename", rsd).cast("double").alias("files_estimate"))
     )
+
+
+def judge_drift_weekly(pages: DataFrame, tools=TOOLS) -> DataFrame:
+    """Mean overall page score per tool and week of score time (weeks start on Monday, UTC).
+
+    A judge whose scores move from week to week for the same tools shows
+    up here; only weeks with at least one score of the tool give a row.
+    """
+    tools = tools_present(pages, tools)
+    weeks = pages.where(F.col("scored_at").isNotNull()).withColumn("week_start", F.date_trunc("week", "scored_at"))
+    long = tool_rows(weeks, ["week_start"], tools)
+    return (
+        long.groupBy("tool", "week_start")
+        .agg(F.count("overall").alias("pages"), F.avg("overall").alias("mean_overall"))
+        .where(F.col("pages") > 0)
+    )
+
+
+def criterion_correlation(pages: DataFrame, tools=TOOLS) -> DataFrame:
+    """Pearson correlation between each pair of a tool's criterion scores over pages.
+
+    One row per tool and unordered pair of criteria (in criterion order):
+    pages with both scores present (NaN as null) and their correlation, null
+    when fewer than two pages or a variance is zero. Criteria the judge
+    scores independently correlate weakly.
+    """
+    pairs = []
+    for t in tools_present(pages, tools):
+        for i, a in enumerate(CRITERIA):
+            for b in CRITERIA[i + 1 :]:
+                ca, cb = criterion_column(a, t), criterion_column(b, t)
+                if ca in pages.columns and cb in pages.columns:
+                    pairs.append(
+                        F.struct(
+                            F.lit(t).alias("tool"),
+                            F.lit(a).alias("criterion_a"),
+                            F.lit(b).alias("criterion_b"),
+                            clean(pages, ca).alias("x"),
+                            clean(pages, cb).alias("y"),
+                        )
+                    )
+    long = pages.select(F.inline(F.array(*pairs)))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    stats = long.groupBy("tool", "criterion_a", "criterion_b").agg(
+        F.count(F.when(both, 1)).alias("pages"),
+        F.corr(F.when(both, F.col("x")), F.when(both, F.col("y"))).alias("r"),
+        F.var_pop(F.when(both, F.col("x"))).alias("vx"),
+        F.var_pop(F.when(both, F.col("y"))).alias("vy"),
+    )
+    ok = (F.col("pages") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    return stats.select("tool", "criterion_a", "criterion_b", "pages", F.when(ok, F.col("r")).alias("correlation"))

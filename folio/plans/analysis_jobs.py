@@ -356,6 +356,36 @@ def page_position_profile(spark: SparkSession, tables: str) -> DataFrame:
     return tools.page_position_profile(_pages(spark, tables), length_pages=results.filtered_pages(t.page_scores()))
 
 
+JUDGE_DRIFT_WEEKLY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS tool, date_trunc('week', scored_at AT TIME ZONE 'UTC') AS week_start,
+               count(x)::BIGINT AS pages, avg(x) AS mean_overall
+        FROM (SELECT scored_at, {nan_null_sql(overall_column(t))} AS x FROM page_scores WHERE scored_at IS NOT NULL) s
+        GROUP BY 2 HAVING count(x) > 0"""
+    for t in TOOLS
+)
+
+
+def judge_drift_weekly(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean overall page score per tool and week of score time, to spot the judge drifting."""
+    return tools.judge_drift_weekly(Tables(spark, tables).page_scores())
+
+
+CRITERION_CORRELATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS tool, '{a}' AS criterion_a, '{b}' AS criterion_b, count(*)::BIGINT AS pages,
+               CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+        FROM (SELECT {nan_null_sql(criterion_column(a, t))} AS x, {nan_null_sql(criterion_column(b, t))} AS y FROM page_scores) s
+        WHERE x IS NOT NULL AND y IS NOT NULL"""
+    for t in TOOLS
+    for i, a in enumerate(CRITERIA)
+    for b in CRITERIA[i + 1 :]
+)
+
+
+def criterion_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Correlation between each pair of a tool's five criterion scores over all pages."""
+    return tools.criterion_correlation(Tables(spark, tables).page_scores())
+
+
 def approx_score_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate deciles and quartiles of each tool's overall page score."""
     return tools.approx_score_quantiles(_pages(spark, tables))

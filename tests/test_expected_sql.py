@@ -61,6 +61,8 @@ PAIRS = [
     (A.tool_disagreement_top_documents, A.TOOL_DISAGREEMENT_TOP_DOCUMENTS_SQL),
     (A.worst_pages_per_tool, A.WORST_PAGES_PER_TOOL_SQL),
     (A.page_position_profile, A.PAGE_POSITION_PROFILE_SQL),
+    (A.judge_drift_weekly, A.JUDGE_DRIFT_WEEKLY_SQL),
+    (A.criterion_correlation, A.CRITERION_CORRELATION_SQL),
     (C.scan_markdown, C.SCAN_MARKDOWN_SQL),
     (C.scan_pdfs, C.SCAN_PDFS_SQL),
     (C.markdown_stats, C.MARKDOWN_STATS_SQL),
