@@ -120,22 +120,15 @@ def tool_agreement_correlation(pages: DataFrame, tools=TOOLS) -> DataFrame:
                 )
             )
     long = pages.select(F.inline(F.array(*pairs)))
-    both = long.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    stats = both.groupBy("tool_a", "tool_b").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.corr("a", "b").alias("r"),
-        F.var_pop("a").alias("va"),
-        F.var_pop("b").alias("vb"),
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    stats = long.groupBy("tool_a", "tool_b").agg(
+        F.count(F.when(both, 1)).alias("pages"),
+        F.corr(F.when(both, F.col("a")), F.when(both, F.col("b"))).alias("r"),
+        F.var_pop(F.when(both, F.col("a"))).alias("va"),
+        F.var_pop(F.when(both, F.col("b"))).alias("vb"),
     )
-    full = long.select("tool_a", "tool_b").distinct()
-    joined = full.join(stats, ["tool_a", "tool_b"], "left")
     ok = (F.col("pages") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
-    return joined.select(
-        "tool_a",
-        "tool_b",
-        F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
-        F.when(ok, F.col("r")).alias("correlation"),
-    )
+    return stats.select("tool_a", "tool_b", F.col("pages").cast("long").alias("pages"), F.when(ok, F.col("r")).alias("correlation"))
 
 
 def _ranked_tools(docs: DataFrame, tools) -> Column:
