@@ -36,3 +36,32 @@ def test_runner_lists_and_writes_a_job(spark, capsys):
     written = spark.read.parquet(out)
     assert written.columns == ["discipline", "average_score", "count"]
     assert written.count() > 0
+
+
+def test_default_columns_fill_to_eight_without_capping(spark):
+    from folio.operators.projections import document_columns, page_columns
+
+    small = spark.createDataFrame([(1, 2, 3, 4, 5, 6, 7, 8, 9, 10)], "a int, filename int, b int, overall_score_x int, c int, d int, e int, f int, g int, h int")
+    assert document_columns(small).columns == ["filename", "overall_score_x", "a", "b", "c", "d", "e", "f"]
+    wide = spark.createDataFrame([(1,) * 10], ", ".join(f"overall_score_{i} int" for i in range(10)))
+    assert len(document_columns(wide).columns) == 10
+    pages = spark.createDataFrame([(1, 2, 3)], "page_num int, discipline int, filename int")
+    assert page_columns(pages).columns == ["filename", "page_num", "discipline"]
+
+
+def test_random_page_sizes_cover_the_table_once(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from folio.operators.paging import paginate, pagination_info
+
+    df = spark.range(0, 57).select(F.format_string("f%02d", "id").alias("filename"), (F.col("id") % 3).cast("string").alias("discipline"))
+    rng = random.Random(9)
+    for _ in range(3):
+        size = rng.randint(1, 30)
+        pages = pagination_info(df, 1, size).first()["total_pages"]
+        seen = []
+        for page in range(1, pages + 1):
+            seen += [(r["filename"], r["discipline"]) for r in paginate(df, page, size).collect()]
+        assert seen == sorted((r["filename"], r["discipline"]) for r in df.collect())
