@@ -187,3 +187,22 @@ def test_page_tables_are_paged_by_filename_discipline_and_page(pages, meta):
         ("extracted_c_3", "law", 1),
         ("extracted_c_3", "law", 1),
     ]
+
+
+def test_pdf_lookup_uses_unknown_without_a_discipline_column(spark):
+    from folio.operators.joins import attach_pdf
+
+    rows = spark.createDataFrame([("extracted_a",), ("extracted_b",)], "filename string")
+    pdfs = spark.createDataFrame(
+        [("Unknown", "extracted_a", "/corpus/pdfs/Unknown/extracted_a.pdf", 10), ("Unknown", "extracted_b", "/corpus/pdfs/Unknown/extracted_b.pdf", 0)],
+        "discipline string, filename string, path string, length bigint",
+    )
+    got = {r["filename"]: (r["has_pdf"], r["pdf_path"]) for r in attach_pdf(rows, pdfs).collect()}
+    assert got == {"extracted_a": (True, "/corpus/pdfs/Unknown/extracted_a.pdf"), "extracted_b": (False, None)}
+
+
+def test_word_filter_is_off_at_zero_and_keeps_missing_counts(pages, meta):
+    docs = results.document_table(pages, meta)
+    assert flt.filter_any_words(docs, 0).count() == docs.count()
+    kept = flt.filter_any_words(docs, 1).collect()
+    assert all(any(r[c] is not None and r[c] >= 1 for c in ("word_count_marker", "word_count_pymupdf")) for r in kept)
