@@ -1,7 +1,6 @@
 """Sampling, sketches, resampling and models, checked against brute force or known answers."""
 
 import math
-import os
 import random
 
 import pytest
@@ -128,7 +127,11 @@ def test_late_scores_default_lateness_runs_over_the_table(spark):
 
     flags = stream_jobs.late_page_scores(spark, data_dir("sf0.01"))
     assert flags.count() == Tables(spark, data_dir("sf0.01")).page_scores().count()
-    assert os.path.exists(data_dir("sf0.01"))
+    inconsistent = flags.where(
+        F.col("is_late") != F.coalesce(F.col("scored_at") < F.col("watermark"), F.lit(False))
+    ).count()
+    assert inconsistent == 0
+    assert flags.where(F.col("watermark").isNull()).count() == 1
 
 
 def test_clusters_recover_well_separated_families(spark):
