@@ -40,3 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")
+
+
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared folder of a session, chosen below its warehouse if the session names none."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_shared")
+    return shared_dir(spark)
