@@ -42,6 +42,7 @@ def csv_records(content: str) -> Iterator[tuple[int, str, list[str]]]:
             lines.append(line)
             yield line
 
+    csv.field_size_limit(2**31 - 1)  # a comment may be longer than the module's default allows
     reader = csv.reader(source(), strict=False)
     consumed = 0
     for fields in reader:
@@ -53,6 +54,10 @@ def csv_records(content: str) -> Iterator[tuple[int, str, list[str]]]:
         yield start, raw, fields
 
 
+# A batch of files is handed on in frames of this many records, which bounds memory.
+RECORDS_PER_FRAME = 5000
+
+
 def split_files(batches: Iterator[pd.DataFrame], lookups: dict[str, list[str]]) -> Iterator[pd.DataFrame]:
     """For ``mapInPandas``: files (path, modification_time, content) in, one row per record out.
 
@@ -63,8 +68,9 @@ def split_files(batches: Iterator[pd.DataFrame], lookups: dict[str, list[str]])
     the column or the record is too short).
     """
     fixed = ["path", "modification_time", "line_no", "raw", "field_count", "header_count", "has_filename"]
+    names = [*fixed, *lookups]
     for files in batches:
-        out = {name: [] for name in [*fixed, *lookups]}
+        out = {name: [] for name in names}
         for path, mtime, content in zip(files["path"], files["modification_time"], files["content"]):
             positions = None
             for line_no, raw, fields in csv_records(content or ""):
@@ -86,5 +92,8 @@ def split_files(batches: Iterator[pd.DataFrame], lookups: dict[str, list[str]])
                 out["has_filename"].append(has_filename)
                 for key, pos in positions.items():
                     out[key].append(fields[pos] if pos is not None and pos < len(fields) else None)
+                if len(out["path"]) >= RECORDS_PER_FRAME:
+                    yield pd.DataFrame(out, columns=names)
+                    out = {name: [] for name in names}
         if out["path"]:
-            yield pd.DataFrame(out, columns=[*fixed, *lookups])
+            yield pd.DataFrame(out, columns=names)

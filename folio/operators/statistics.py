@@ -124,65 +124,40 @@ def bootstrap_tool_mean_ci(
 
 
 def bradley_terry(wins: dict[tuple[str, str], float], tools: list[str], iterations: int = 500, tol: float = 1e-12) -> dict[str, float]:
-    """Strengths p (summing to 1) maximising the Bradley-Terry likelihood.
+    """Strengths with product 1 that maximise the Bradley-Terry likelihood.
 
-    ``wins[(a, b)]`` is how often ``a`` beat ``b`` (ties counted as half a win
-    each). Uses the minorisation-maximisation update of Hunter (2004):
-    ``p_i = W_i / sum_j n_ij / (p_i + p_j)``.
+    ``wins[(a, b)]`` is how often ``a`` beat ``b``. Uses the
+    minorisation-maximisation update of Hunter (2004):
+    ``p_i = W_i / sum_j n_ij / (p_i + p_j)``. A tool that never won tends to
+    strength 0; a tiny floor keeps the scale defined.
     """
-    p = {t: 1.0 / len(tools) for t in tools}
+    p = dict.fromkeys(tools, 1.0)
     for _ in range(iterations):
         new = {}
         for i in tools:
             w_i = sum(wins.get((i, j), 0.0) for j in tools if j != i)
-            denom = sum(
-                (wins.get((i, j), 0.0) + wins.get((j, i), 0.0)) / (p[i] + p[j]) for j in tools if j != i
-            )
-            new[i] = w_i / denom if denom > 0 else p[i]
-        total = sum(new.values()) or 1.0
-        new = {t: v / total for t, v in new.items()}
-        if max(abs(new[t] - p[t]) for t in tools) < tol:
-            p = new
-            break
+            denom = sum((wins.get((i, j), 0.0) + wins.get((j, i), 0.0)) / (p[i] + p[j]) for j in tools if j != i)
+            new[i] = max(w_i / denom, 1e-12) if denom > 0 else p[i]
+        scale = math.exp(sum(map(math.log, new.values())) / len(new))
+        new = {t: v / scale for t, v in new.items()}
+        settled = max(abs(new[t] - p[t]) for t in tools) < tol
         p = new
+        if settled:
+            break
     return p
 
 
 def tool_strength_ranking(pages: DataFrame, tools=TOOLS) -> DataFrame:
     """Bradley-Terry strengths of the tools from page-level wins, ranked on one scale.
 
-    The page-level comparison counts are a Spark aggregate (one row per
-    ordered tool pair); only that tools-by-tools table reaches the driver,
-    where the strengths are fitted. ``strength`` sums to 1 over the tools;
-    ``log_strength`` is its natural log; ``win_probability`` is the fitted
-    chance of beating a tool of average strength.
+    Ties are ignored, the strengths' product is 1, and a tool that was never
+    ahead of or behind another is left out. The comparison counts are a Spark
+    aggregate (one row per ordered tool pair); only that tools-by-tools table
+    reaches the driver, where the strengths are fitted.
     """
     tools = tools_present(pages, tools)
-    counts = pairwise_tool_wins(pages, tools).collect()
-    wins = {(r["tool_a"], r["tool_b"]): float(r["wins"]) + 0.5 * float(r["ties"]) for r in counts}
-    comparisons = {t: 0 for t in tools}
-    totals = {t: 0.0 for t in tools}
-    for r in counts:
-        comparisons[r["tool_a"]] += int(r["pages"])
-        totals[r["tool_a"]] += float(r["wins"]) + 0.5 * float(r["ties"])
-    strength = bradley_terry(wins, tools) if any(comparisons.values()) else {t: None for t in tools}
-    mean_strength = 1.0 / len(tools)
-    order = sorted([t for t in tools if strength[t] is not None], key=lambda t: -strength[t])
-    rows = []
-    for t in tools:
-        s = strength[t]
-        rank = 1 + sum(1 for o in order if strength[o] > s) if s is not None else None
-        rows.append(
-            (
-                t,
-                s,
-                math.log(s) if s else None,
-                s / (s + mean_strength) if s is not None else None,
-                totals[t],
-                comparisons[t],
-                rank,
-            )
-        )
-    schema = "tool string, strength double, log_strength double, win_probability double, wins double, comparisons bigint, rank int"
-    return pages.sparkSession.createDataFrame(rows, schema)
-
+    wins = {(r["tool_a"], r["tool_b"]): float(r["wins"]) for r in pairwise_tool_wins(pages, tools).collect()}
+    compared = [t for t in tools if any(n and t in pair for pair, n in wins.items())]
+    strength = bradley_terry(wins, compared) if compared else {}
+    rows = [(t, s, 1 + sum(other > s for other in strength.values())) for t, s in strength.items()]
+    return pages.sparkSession.createDataFrame(rows, "tool string, strength double, rank int")

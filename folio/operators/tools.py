@@ -132,10 +132,19 @@ def tool_agreement_correlation(pages: DataFrame, tools=TOOLS) -> DataFrame:
 
 
 def _ranked_tools(docs: DataFrame, tools) -> Column:
-    """Non-null (score, -order, tool) structs of a document, best first."""
+    """Non-null (rounded, -order, tool, score) structs of a document, best first.
+
+    Scores are compared at 9 decimals: equal means reached by different sums
+    differ in their last bits.
+    """
     entries = F.array(
         *[
-            F.struct(clean(docs, overall_column(t)).alias("score"), F.lit(-i).alias("neg_order"), F.lit(t).alias("tool"))
+            F.struct(
+                F.round(clean(docs, overall_column(t)), 9).alias("rounded"),
+                F.lit(-i).alias("neg_order"),
+                F.lit(t).alias("tool"),
+                clean(docs, overall_column(t)).alias("score"),
+            )
             for i, t in enumerate(tools)
         ]
     )
@@ -156,7 +165,10 @@ def best_tool_per_document(docs: DataFrame, tools=TOOLS) -> DataFrame:
         "discipline",
         first.getField("tool").alias("best_tool"),
         first.getField("score").alias("best_score"),
-        F.when(F.size("r") > 1, first.getField("score") - second.getField("score")).alias("margin"),
+        F.when(F.size("r") < 2, None)
+        .when(first.getField("rounded") == second.getField("rounded"), 0.0)
+        .otherwise(first.getField("score") - second.getField("score"))
+        .alias("margin"),
     )
 
 
@@ -168,7 +180,12 @@ def tool_disagreement(docs: DataFrame, tools=TOOLS) -> DataFrame:
     tools = tools_present(docs, tools)
     entries = F.array(
         *[
-            F.struct(clean(docs, overall_column(t)).alias("score"), F.lit(i).alias("order"), F.lit(t).alias("tool"))
+            F.struct(
+                F.round(clean(docs, overall_column(t)), 9).alias("rounded"),
+                F.lit(i).alias("order"),
+                F.lit(t).alias("tool"),
+                clean(docs, overall_column(t)).alias("score"),
+            )
             for i, t in enumerate(tools)
         ]
     )

@@ -296,11 +296,11 @@ def tool_agreement_correlation(spark: SparkSession, tables: str) -> DataFrame:
 _LONG_DOCS = tool_long_sql(DOCUMENT_RESULTS_SQL, ["filename", "discipline"])
 
 BEST_TOOL_PER_DOCUMENT_SQL = f"""
-WITH r AS (SELECT *, row_number() OVER (PARTITION BY filename, discipline ORDER BY overall DESC, tool_order) AS rn,
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY filename, discipline ORDER BY round(overall, 9) DESC, tool_order) AS rn,
                   count(*) OVER (PARTITION BY filename, discipline) AS cnt
            FROM ({_LONG_DOCS}) l WHERE overall IS NOT NULL)
 SELECT a.filename, a.discipline, a.tool AS best_tool, a.overall AS best_score,
-       CASE WHEN a.cnt > 1 THEN a.overall - b.overall END AS margin
+       CASE WHEN round(a.overall, 9) = round(b.overall, 9) THEN 0 WHEN a.cnt > 1 THEN a.overall - b.overall END AS margin
 FROM r a LEFT JOIN r b ON a.filename = b.filename AND a.discipline = b.discipline AND b.rn = 2
 WHERE a.rn = 1
 """
@@ -314,8 +314,8 @@ def best_tool_per_document(spark: SparkSession, tables: str) -> DataFrame:
 TOOL_DISAGREEMENT_TOP_DOCUMENTS_SQL = f"""
 SELECT row_number() OVER (ORDER BY round(spread, 9) DESC, filename, discipline)::INTEGER AS rank, filename, discipline, spread, best_tool, worst_tool
 FROM (SELECT filename, discipline, max(overall) - min(overall) AS spread,
-             first(tool ORDER BY overall DESC, tool_order) AS best_tool,
-             first(tool ORDER BY overall, tool_order) AS worst_tool
+             first(tool ORDER BY round(overall, 9) DESC, tool_order) AS best_tool,
+             first(tool ORDER BY round(overall, 9), tool_order) AS worst_tool
       FROM ({_LONG_DOCS}) l WHERE overall IS NOT NULL GROUP BY filename, discipline HAVING count(*) >= 2) s
 ORDER BY round(spread, 9) DESC, filename, discipline LIMIT 100
 """

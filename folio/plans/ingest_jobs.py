@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from folio.operators import ingest
-from folio.plans.tables import Tables
+from folio.plans.tables import Tables, stream_path
 from folio.session import shared_dir
 from folio.sources import score_files
 from folio.streaming.ingest_stream import read_curated, score_file_stream, start_incremental_ingest
@@ -50,7 +50,7 @@ def incremental_score_ingest(spark: SparkSession, tables: str, state_root: str |
     stopped.
     """
     root = state_root or os.path.join(shared_dir(spark), "incremental_score_ingest", uuid.uuid4().hex)
-    files = score_file_stream(spark, tables, glob="score_batches.parquet")
+    files = score_file_stream(spark, stream_path(spark, tables, "score_batches"))
     start_incremental_ingest(
         files,
         Tables(spark, tables).page_scores(),

@@ -17,19 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from folio.functions.columns import TOOLS, overall_column
 from folio.plans.analysis_jobs import LATEST_PAGE_SCORES_SQL, tool_long_sql
 from folio.plans.expected_sql import PAGE_COLUMNS, PAGES_SQL, keyed_pages_sql
-from folio.plans.tables import table_path
+from folio.plans.tables import stream_path, table_path
 from folio.session import shared_dir
 from folio.streaming import page_streams as ps
 
-PAGE_FILE = "page_scores.parquet"
-
 
 def _root(spark: SparkSession, job: str, state_root: str | None) -> str:
     return state_root or os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
 
 
 def _stream(spark: SparkSession, tables: str) -> DataFrame:
-    return ps.page_score_stream(spark, tables, glob=PAGE_FILE)
+    return ps.page_score_stream(spark, stream_path(spark, tables, "page_scores"))
 
 
 STREAMING_DISCIPLINE_MEANS_SQL = f"""

@@ -11,6 +11,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A table's path in the form that a file stream reads, be it one file or a folder of part files.
+
+    A stream's source must be a folder or a pattern, so the last letter of the
+    name becomes a pattern that matches only itself. Raises if there is no table.
+    """
+    spark.read.parquet(table_path(root, name))
+    return table_path(root, f"{name[:-1]}[{name[-1]}]")
+
+
 class Tables:
     """Readers for the tables under one folder."""
 

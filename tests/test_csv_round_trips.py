@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from folio.functions.csv_records import csv_records
 from folio.plans import export, result_jobs
 from folio.plans.tables import Tables
 from folio.sources.csv_tables import scan_page_scores_csv
@@ -81,3 +82,10 @@ def test_csv_types_are_inferred_without_letting_tokens_turn_numbers_into_text(sp
     assert types["overall_score_pymupdf"] == "double"
     assert types["note"] == "string"
     assert {r["pdf_id"]: r["overall_score_pymupdf"] for r in df.collect()} == {"12": 0.5, " a ": None, "b": 0.25}
+
+
+def test_fields_may_be_longer_than_the_csv_default():
+    # Made-up file: a one-megabyte comment, then a quote that is never closed.
+    content = 'id,note\n1,"' + "x" * 1_000_000 + '"\n2,"open ' + "y" * 300_000
+    records = list(csv_records(content))
+    assert [len(fields[1]) for _, _, fields in records[1:]] == [1_000_000, 300_005]

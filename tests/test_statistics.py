@@ -76,22 +76,33 @@ def test_poisson_weights_have_mean_and_variance_one(spark):
 
 
 def test_bradley_terry_recovers_known_strengths():
-    true = {"a": 0.6, "b": 0.3, "c": 0.1}
-    wins = {}
-    for i in true:
-        for j in true:
-            if i != j:
-                wins[(i, j)] = 10000 * true[i] / (true[i] + true[j])
+    true = {"a": 4.0, "b": 1.0, "c": 0.25}
+    wins = {(i, j): 10000 * true[i] / (true[i] + true[j]) for i in true for j in true if i != j}
     fitted = statistics.bradley_terry(wins, list(true))
     for t, s in true.items():
         assert fitted[t] == pytest.approx(s, rel=1e-6)
 
 
-def test_tool_strength_ranking_orders_like_win_counts(page_results):
-    ranked = {r["tool"]: r for r in statistics.tool_strength_ranking(page_results).collect()}
-    assert sum(r["strength"] for r in ranked.values()) == pytest.approx(1.0)
-    by_wins = sorted(ranked, key=lambda t: -ranked[t]["wins"])
-    assert [ranked[t]["rank"] for t in by_wins] == [1, 2, 3]
+def test_tool_strengths_ignore_ties_and_tools_without_comparisons(spark):
+    # pymupdf beats marker on 4 pages of 5; five ties say nothing; mineru has no score.
+    scores = [(0.9, 0.5)] * 4 + [(0.2, 0.5)] + [(0.4, 0.4)] * 5
+    pages = spark.createDataFrame(
+        [(a, b, None) for a, b in scores],
+        "overall_score_pymupdf double, overall_score_marker double, overall_score_mineru double",
+    )
+    ranking = statistics.tool_strength_ranking(pages)
+    assert ranking.columns == ["tool", "strength", "rank"]
+    found = {r["tool"]: (r["strength"], r["rank"]) for r in ranking.collect()}
+    assert found == {"pymupdf": (pytest.approx(2.0), 1), "marker": (pytest.approx(0.5), 2)}
+
+
+def test_equal_means_of_different_sums_name_the_earlier_tool(spark):
+    docs = spark.createDataFrame(
+        [("f", "History", 0.1 + 0.2, 0.3, 0.1)],
+        "filename string, discipline string, overall_score_marker double, overall_score_pymupdf double, overall_score_mineru double",
+    )
+    row = tools.best_tool_per_document(docs).first()
+    assert (row["best_tool"], row["margin"]) == ("pymupdf", 0.0)
 
 
 def test_page_model_beats_the_mean_when_there_is_signal(spark):

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from folio.functions.columns import nan_to_null
 from folio.operators import ingest, quality
 from folio.operators.tools import tool_rows
+from folio.plans import ingest_jobs, stream_jobs
 from folio.sources.score_files import quarantine_rows
 from folio.sources.tables import PAGE_SCORES_SCHEMA, SCORE_BATCHES_SCHEMA
 from folio.streaming import ingest_stream
@@ -225,3 +227,13 @@ def test_hourly_volume_accepts_rows_up_to_72_hours_late(spark):
     got = {r["window_start"].replace(tzinfo=None): r["pages"] for r in ps.read_hourly_volume(spark, out).collect()}
     hour = t.replace(minute=0, tzinfo=None)
     assert got == {hour: 1, hour - dt.timedelta(hours=10): 1}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    for name in ("page_scores", "score_batches", "doc_metadata"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (stream_jobs.streaming_discipline_means, stream_jobs.streaming_dedup_page_scores, ingest_jobs.incremental_score_ingest):
+        assert job(spark, scratch_dir).count() == job(spark, source).count() > 0
+    with pytest.raises(AnalysisException):
+        stream_jobs.streaming_discipline_means(spark, f"{scratch_dir}/missing")
