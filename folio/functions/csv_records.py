@@ -54,6 +54,17 @@ def csv_records(content: str) -> Iterator[tuple[int, str, list[str]]]:
         yield start, raw, fields
 
 
+def header_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For ``mapInPandas``: the distinct header names of a batch of files (content), with a position."""
+    for files in batches:
+        found = {}
+        for content in files["content"]:
+            _, _, header = next(csv_records(content or ""), (0, "", []))
+            for i, name in enumerate(header):
+                found.setdefault(name.strip(), i)
+        yield pd.DataFrame({"position": list(found.values()), "name": list(found)})
+
+
 # A batch of files is handed on in frames of this many records, which bounds memory.
 RECORDS_PER_FRAME = 5000
 

@@ -79,7 +79,9 @@ def filter_any_overall(pages: DataFrame, min_score: float = 0.0, columns=None) -
     columns = list(columns) if columns is not None else overall_columns(pages)
     if not columns:
         return pages
-    return pages.where(_any_at_least(pages, columns, min_score))
+    # The plain comparison lets NaN through but is one that Parquet can evaluate.
+    pushed = reduce(lambda a, b: a | b, [q(c) >= F.lit(float(min_score)) for c in columns])
+    return pages.where(pushed).where(_any_at_least(pages, columns, min_score))
 
 
 def filter_any_words(df: DataFrame, min_words: float = 0, columns=None) -> DataFrame:

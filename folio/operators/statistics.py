@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.columns import TOOLS, clean, tools_present
-from folio.operators.tools import pairwise_tool_wins, tool_rows
+from folio.functions.columns import TOOLS, clean, overall_column, tools_present
+from folio.operators.tools import pairwise_tool_wins
 
 # -- review sample -------------------------------------------------------------
 
@@ -78,24 +78,28 @@ def bootstrap_tool_mean_ci(
     ``(1 - level) / 2`` and ``(1 + level) / 2`` percentiles of the
     replicate means.
     """
-    long = tool_rows(pages, ["filename", "discipline"], tools_present(pages, tools)).where(F.col("overall").isNotNull())
-    docs = long.groupBy("tool", "filename", "discipline").agg(
-        F.sum("overall").alias("s"), F.count(F.lit(1)).alias("n")
-    )
-    draws = docs.select(
-        "tool", "filename", "discipline", "s", "n",
-        F.explode(F.sequence(F.lit(FULL_SAMPLE), F.lit(replicates - 1))).alias("b"),
+    tools = tools_present(pages, tools)
+    scores = {t: clean(pages, overall_column(t)) for t in tools}
+    docs = pages.groupBy("filename", "discipline").agg(
+        *[F.sum(s).alias(f"s_{t}") for t, s in scores.items()], *[F.count(s).alias(f"n_{t}") for t, s in scores.items()]
     )
+    draws = docs.withColumn("b", F.explode(F.sequence(F.lit(FULL_SAMPLE), F.lit(replicates - 1))))
     u = uniform_hash(F.lit(seed), F.col("b"), F.col("filename"), F.coalesce(F.col("discipline"), F.lit("")))
     weight = F.when(F.col("b") == FULL_SAMPLE, F.lit(1)).otherwise(poisson_one_weight(u))
+    sums = [
+        F.struct(
+            F.lit(t).alias("tool"),
+            F.sum(F.col("w") * F.col(f"s_{t}")).alias("ws"),
+            F.sum(F.col("w") * F.col(f"n_{t}")).alias("wn"),
+            F.count_if(F.col(f"n_{t}") > 0).alias("documents"),
+        )
+        for t in tools
+    ]
     per_replicate = (
         draws.withColumn("w", weight)
-        .groupBy("tool", "b")
-        .agg(
-            F.sum(F.col("w") * F.col("s")).alias("ws"),
-            F.sum(F.col("w") * F.col("n")).alias("wn"),
-            F.count(F.lit(1)).alias("documents"),
-        )
+        .groupBy("b")
+        .agg(F.array(*sums).alias("tools"))
+        .select("b", F.inline("tools"))
         .where(F.col("wn") > 0)
     )
     lo, hi = (1.0 - level) / 2.0, (1.0 + level) / 2.0

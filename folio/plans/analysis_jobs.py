@@ -36,8 +36,7 @@ def _pages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _docs(spark: SparkSession, tables: str) -> DataFrame:
-    t = Tables(spark, tables)
-    return results.document_results(t.page_scores(), t.metadata())
+    return results.document_scores(Tables(spark, tables).page_scores())
 
 
 def tool_long_sql(source: str, keys, with_criteria: bool = False) -> str:

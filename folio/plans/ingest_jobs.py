@@ -12,11 +12,13 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from folio.operators import ingest
 from folio.plans.tables import Tables, stream_path
 from folio.session import shared_dir
-from folio.sources import score_files
+from folio.sources import csv_tables, score_files
+from folio.sources.tables import PAGE_SCORES_SCHEMA
 from folio.streaming.ingest_stream import read_curated, score_file_stream, start_incremental_ingest
 
 
@@ -25,6 +27,12 @@ def scan_page_score_files(spark: SparkSession, tables: str) -> DataFrame:
     return score_files.scan_page_score_files(Tables(spark, tables).score_batches())
 
 
+def scan_page_scores_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed page scores of the judge's headed CSV files, each read by its own header."""
+    schema = StructType([*PAGE_SCORES_SCHEMA.fields, StructField("judge_comment", StringType())])
+    return csv_tables.page_scores_from_csv(Tables(spark, tables).page_scores_csv(), schema, extra=False)
+
+
 def quarantine_score_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Every invalid score-file record with its file, line, text and first failed rule."""
     return score_files.quarantine_rows(Tables(spark, tables).score_batches())

@@ -55,6 +55,10 @@ def _docs(spark: SparkSession, tables: str) -> DataFrame:
     return results.document_results(t.page_scores(), t.metadata())
 
 
+def _doc_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return results.document_scores(Tables(spark, tables).page_scores())
+
+
 def _document_table(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return results.document_table(t.page_scores(), t.metadata())
@@ -223,7 +227,7 @@ SCORE_BOUNDS_SQL = f"SELECT min(overall_score_pymupdf) AS lo, max(overall_score_
 
 def score_bounds(spark: SparkSession, tables: str) -> DataFrame:
     """Smallest and largest document pymupdf overall score: the initial score-range filter."""
-    return agg.score_bounds(_document_table(spark, tables), "overall_score_pymupdf")
+    return agg.score_bounds(_doc_scores(spark, tables), "overall_score_pymupdf")
 
 
 PAGE_BOUNDS_SQL = "SELECT coalesce(min(page_num), 1)::INTEGER AS lo, coalesce(max(page_num), 1)::INTEGER AS hi FROM page_scores"
@@ -242,7 +246,7 @@ DOCUMENT_SUMMARY_SQL = (
 
 def document_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Headline numbers of the document results: count, mean pymupdf score, disciplines."""
-    return agg.document_summary(_docs(spark, tables), "overall_score_pymupdf")
+    return agg.document_summary(_doc_scores(spark, tables), "overall_score_pymupdf")
 
 
 PAGE_SUMMARY_SQL = (
@@ -352,7 +356,7 @@ PAGINATION_INFO_SQL = (
 
 def pagination_info(spark: SparkSession, tables: str, page: int = 2, rows_per_page: int = 25) -> DataFrame:
     """Row and page counts for paging through the document results."""
-    return paging.pagination_info(_docs(spark, tables), page, rows_per_page)
+    return paging.pagination_info(_doc_scores(spark, tables), page, rows_per_page)
 
 
 # -- per-document cards and per-tool reshapes --------------------------------
@@ -367,7 +371,7 @@ SCORE_CARD_SQL = (
 
 def score_card(spark: SparkSession, tables: str) -> DataFrame:
     """Per result document: the three overall scores to 3 decimals and truncated word counts."""
-    return projections.score_card(_docs(spark, tables))
+    return projections.score_card(_doc_scores(spark, tables))
 
 
 TOOL_COMPARISON_SQL = (
@@ -381,7 +385,7 @@ TOOL_COMPARISON_SQL = (
 
 def tool_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Three rows per result document comparing each tool's overall score, word count and perplexity."""
-    return reshape.tool_comparison(_docs(spark, tables))
+    return reshape.tool_comparison(_doc_scores(spark, tables))
 
 
 CRITERIA_BREAKDOWN_SQL = (
@@ -393,7 +397,7 @@ CRITERIA_BREAKDOWN_SQL = (
 
 def criteria_breakdown(spark: SparkSession, tables: str) -> DataFrame:
     """Three rows per result document with each tool's five criterion scores."""
-    return reshape.criteria_breakdown(_docs(spark, tables))
+    return reshape.criteria_breakdown(_doc_scores(spark, tables))
 
 
 PAGE_SCORE_SERIES_SQL = " UNION ALL ".join(

@@ -8,9 +8,10 @@ rollup, where the means exist.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
-from folio.functions.columns import nan_to_null
-from folio.operators.aggregates import rollup_pages_with_metadata
+from folio.functions.columns import KEYS, nan_to_null
+from folio.operators.aggregates import rollup_documents, rollup_pages_with_metadata
 from folio.operators.filters import (
     filter_any_overall,
     filter_any_words,
@@ -51,6 +52,22 @@ def document_results(
     return search_filename(docs, pattern)
 
 
+def document_scores(
+    pages: DataFrame,
+    score: str | None = None,
+    lo: float | None = None,
+    hi: float | None = None,
+) -> DataFrame:
+    """The keys and numeric page means of :func:`document_results`, for reports on scores.
+
+    Metadata adds no document and takes none away, so this reads the pages
+    once and no metadata.
+    """
+    keyed = nan_to_null(page_key(pages))
+    numeric = [f.name for f in keyed.schema.fields if isinstance(f.dataType, NumericType)]
+    return filter_score_range(rollup_documents(keyed.select(*KEYS, *numeric)), score, lo, hi)
+
+
 def page_results(
     pages: DataFrame,
     meta: DataFrame,

@@ -45,3 +45,6 @@ class Tables:
 
     def score_batches(self) -> DataFrame:
         return scan_score_batches(self.spark, self.path("score_batches"))
+
+    def page_scores_csv(self) -> DataFrame:
+        return scan_score_batches(self.spark, self.path("page_scores_csv"))

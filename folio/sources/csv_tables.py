@@ -8,10 +8,22 @@ lack come back as typed nulls; extra columns are kept as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
+from folio.functions.csv_records import header_names, split_files
+from folio.sources.score_files import read_landing_folder
 from folio.sources.tables import PAGE_SCORES_SCHEMA
 
 # Missing-value tokens of pandas' CSV reader, besides the empty field.
@@ -60,48 +72,64 @@ def infer_schema(raw: DataFrame, null_tokens=PANDAS_NULL_TOKENS, text_columns=TE
     return StructType(fields)
 
 
-def scan_page_scores_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = PAGE_SCORES_SCHEMA,
-    multi_line: bool = True,
-    null_tokens=PANDAS_NULL_TOKENS,
-) -> DataFrame:
-    """Headed CSV page-score files as a typed DataFrame.
-
-    Fields may be quoted, with doubled quotes and line breaks inside quotes.
-    ``multi_line`` allows those line breaks but makes each file one task;
-    turn it off for large files known to have none, so they split.
-    ``pdf_id`` and other key columns stay text, so ``12`` never becomes
-    ``12.0``. With ``schema=None`` the types are inferred from the whole
-    input by :func:`infer_schema` (after null tokens are removed, so one
-    ``N/A`` cannot turn a score column into text).
+def _text_columns(files: DataFrame) -> DataFrame:
+    """Every record's fields as text, found by name in each file's own header.
+
+    Has a column for each name in some header; a nameless one is ``_c0``.
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("escape", '"')
-        .option("multiLine", str(multi_line).lower())
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+    files = files.select("path", "modification_time", "content")
+    found = files.select("content").mapInPandas(header_names, "position int, name string")
+    names = [r["name"] for r in found.groupBy("name").agg(F.min("position").alias("at")).orderBy("at", "name").collect()]
+    lookups = {f"field_{i}": [name] for i, name in enumerate(names)}
+    fixed = "path string, modification_time timestamp, line_no int, raw string, field_count int, header_count int, has_filename boolean"
+    records = files.mapInPandas(
+        lambda batches: split_files(batches, lookups), ", ".join([fixed, *[f"{field} string" for field in lookups]])
     )
+    return records.select(*[F.col(field).alias(name or "_c0") for field, (name,) in lookups.items()])
+
+
+def _typed(text: Column, dtype: DataType) -> Column:
+    """A field's value in a column's type, or null if it doesn't fit."""
+    if isinstance(dtype, IntegralType):  # may be written 312.0
+        whole = F.when(text.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$"), F.regexp_extract(text, r"[+-]?\d+", 0))
+        return whole.try_cast(dtype)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.nanvl(text.try_cast(dtype), F.lit(None).cast(dtype))
+    return text.try_cast(dtype)
+
+
+def page_scores_from_csv(
+    files: DataFrame, schema: StructType | None = PAGE_SCORES_SCHEMA, null_tokens=PANDAS_NULL_TOKENS, extra: bool = True
+) -> DataFrame:
+    """Headed CSV page-score files (path, modification_time, content) as typed rows, one per record.
+
+    Files may order their columns differently or lack some, which are then
+    null. Null tokens and empty fields are null in every column. Columns that
+    ``schema`` doesn't declare follow as text, or are dropped without ``extra``.
+    With ``schema=None`` the types are inferred from all rows by
+    :func:`infer_schema`.
+    """
+    raw = _text_columns(files)
     if schema is None:
         schema = infer_schema(raw, null_tokens)
     declared = {f.name: f.dataType for f in schema.fields}
-    present = set(raw.columns)
+    types = declared | ({c: StringType() for c in raw.columns if c not in declared} if extra else {})
 
-    def typed(name: str, dtype):
-        if name not in present:
+    def column(name: str, dtype: DataType) -> Column:
+        if name not in raw.columns:
             return F.lit(None).cast(dtype).alias(name)
         text = F.col(f"`{name}`")
-        value = F.when(~text.isin(*null_tokens, ""), text)
-        if dtype.typeName() == "string":
-            return value.alias(name)
-        cast = value.try_cast(dtype)
-        if isinstance(dtype, (DoubleType, FloatType)):
-            cast = F.nanvl(cast, F.lit(None).cast(dtype))
-        return cast.alias(name)
-
-    extra = [c for c in raw.columns if c not in declared]
-    return raw.select(*[typed(n, t) for n, t in declared.items()], *[F.col(f"`{c}`") for c in extra])
+        return _typed(F.when(~text.isin(*null_tokens, ""), text), dtype).alias(name)
+
+    return raw.select(*[column(name, dtype) for name, dtype in types.items()])
+
+
+def scan_page_scores_csv(
+    spark: SparkSession, path: str, schema: StructType | None = PAGE_SCORES_SCHEMA, null_tokens=PANDAS_NULL_TOKENS
+) -> DataFrame:
+    """The CSV page-score files at ``path`` as a typed DataFrame; see :func:`page_scores_from_csv`.
+
+    Fields may be quoted, with doubled quotes and line breaks inside quotes, so
+    each file is read whole by one task: keep files well below executor memory.
+    """
+    return page_scores_from_csv(read_landing_folder(spark, path, "*"), schema, null_tokens)

@@ -19,8 +19,9 @@ from folio.sources.tables import read_file_tree
 MARKDOWN_ROOT = "/corpus/markdown"
 PDF_ROOT = "/corpus/pdfs"
 
-# An optional URI scheme such as 'file:' that the binaryFile source puts in front.
-_SCHEME = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?"
+# An optional URI scheme and host, such as 'file:' or 'hdfs://host:8020', that
+# the binaryFile source puts in front.
+_SCHEME = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?"
 
 
 def markdown_path_pattern(root: str = MARKDOWN_ROOT) -> str:

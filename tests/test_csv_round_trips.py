@@ -89,3 +89,17 @@ def test_fields_may_be_longer_than_the_csv_default():
     content = 'id,note\n1,"' + "x" * 1_000_000 + '"\n2,"open ' + "y" * 300_000
     records = list(csv_records(content))
     assert [len(fields[1]) for _, _, fields in records[1:]] == [1_000_000, 300_005]
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark):
+    # Made-up files for the test: swapped, missing and extra columns.
+    folder = tempfile.mkdtemp(prefix="folio-csv-")
+    texts = [
+        "pdf_id,overall_score_pymupdf,overall_score_marker,page_num\na,0.1,0.2,3.0\n",
+        "overall_score_marker,pdf_id,overall_score_pymupdf,note\r\n0.4,b,0.3,N/A\r\n\r\n0.6,c\r\n",
+    ]
+    for i, text in enumerate(texts):
+        with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    rows = scan_page_scores_csv(spark, folder).select("pdf_id", "page_num", "overall_score_pymupdf", "overall_score_marker", "note")
+    assert sorted(map(tuple, rows.collect())) == [("a", 3, 0.1, 0.2, None), ("b", None, 0.3, 0.4, None), ("c", None, None, 0.6, None)]

@@ -93,6 +93,11 @@ def test_scan_pdfs_paths(spark):
     assert {(r["discipline"], r["filename"], r["length"]) for r in pdfs} == {("History", "extracted_a", 3), ("History", "empty", 0)}
 
 
+def test_paths_may_name_a_host(spark):
+    rows = [("hdfs://host:8020/corpus/pdfs/Law/extracted_a.pdf", T0, 3, bytearray(b"pdf"))]
+    assert scan_pdfs(spark.createDataFrame(rows, FILE_SCHEMA)).first()["filename"] == "extracted_a"
+
+
 # -- raw score files -----------------------------------------------------------
 
 HEADER = "pdf_id,discipline,page_num,overall_score_pymupdf,word_count_pymupdf,scored_at,judge_comment"

@@ -101,3 +101,9 @@ def test_hot_document_partition_is_split_in_the_enrichment_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_score_reports_read_the_pages_once(spark):
+    for job in (R.score_bounds, R.document_summary, R.pagination_info, R.tool_comparison):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1
