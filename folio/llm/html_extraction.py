@@ -3,8 +3,9 @@
 Every piece of text on a page belongs to a path of tags from the root to its
 element. Text length and punctuation are summed per path and set against the
 path's tags and links; neighbouring paths (those of one container) are smoothed
-and fused, and the text of paths above a threshold is the page's content. Page
-furniture that markup names as such never takes part.
+and fused, and the text of paths above a threshold is the page's content. Elements
+that are page furniture by their tag never take part. Class names are only a
+hint, as layouts carry them too, so they lower a path's score.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ FURNITURE_NAMES = re.compile(
     r"|toolbar|widget|complementary|contentinfo|navigation)(?:$|[\s_-])",
     re.I,
 )
+CONTENT = frozenset(("main", "article"))
+# Stands in a path between a tag and its names, if these are like furniture.
+NAMED = " "
+NAMED_SHARE = 0.02
 # Tags whose start ends an open element of the same kind.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -49,8 +54,8 @@ CLOSES = {
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Blocks of text outside page furniture, in page order: tag path, text, letters inside links."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are inside furniture
+    """Blocks of text outside furniture tags, in page order: tag path, text, letters inside links."""
+    stack: list[tuple[str, bool, str]] = []  # open elements, whether they are inside furniture, and their tag in paths
     words: list[str] = []
     linked, path, at = 0, (), 0
     while at < len(page):
@@ -60,9 +65,9 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         if token["text"]:
             if not (stack and stack[-1][1]):
                 if not path:
-                    path = tuple(t for t, _ in stack if t not in INLINE)
+                    path = tuple(label for t, _, label in stack if t not in INLINE)
                 words.append(token["text"])
-                linked += len(token["text"]) if any(t == "a" for t, _ in stack[-3:]) else 0
+                linked += len(token["text"]) if any(t == "a" for t, *_ in stack[-3:]) else 0
             continue
         if not tag:
             continue
@@ -73,7 +78,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 yield path, text, linked
             words, linked, path = [], 0, ()
         if token["close"]:
-            if any(t == tag for t, _ in stack):
+            if any(t == tag for t, *_ in stack):
                 while stack.pop()[0] != tag:
                     pass
         elif tag in RAW:
@@ -82,16 +87,56 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag not in VOID and not token["rest"].endswith("/"):
             if tag not in INLINE:
                 ends = CLOSES.get(tag, ())
-                while stack and (stack[-1][0] in ("p", *ends) or stack[-1][0] in INLINE and any(t == "p" for t, _ in stack)):
+                while stack and (stack[-1][0] in ("p", *ends) or stack[-1][0] in INLINE and any(t == "p" for t, *_ in stack)):
                     stack.pop()
             names = " ".join(filter(None, (x for m in CLASS_OR_ID.findall(token["rest"]) for x in m)))
-            article_header = tag == "header" and not any(t in ("article", "main") for t, _ in stack)
-            hidden = tag in FURNITURE or article_header or bool(names and FURNITURE_NAMES.search(names))
-            stack.append((tag, hidden or bool(stack and stack[-1][1])))
+            page_header = tag == "header" and not any(t in CONTENT for t, *_ in stack)
+            named = names and tag not in CONTENT and tag not in ("html", "body") and FURNITURE_NAMES.search(names)
+            hidden = tag in FURNITURE or page_header or bool(stack and stack[-1][1])
+            stack.append((tag, hidden, tag + NAMED + names if named else tag))
     if text := " ".join(html.unescape("".join(words)).split()):
         yield path, text, linked
 
 
+def content_containers(
+    weights: dict[tuple[str, ...], float], bare: dict[tuple[str, ...], float], least_share: float
+) -> set[tuple[str, ...]]:
+    """The containers that hold a page's content, given the weight of each one's own blocks.
+
+    ``bare`` is the part of it that stands in no element of the container.
+    """
+    own = defaultdict(float, weights)
+    for container in weights:
+        while container and container[:-1] not in own:
+            container = container[:-1]
+            own[container] = 0.0
+    outer_first = sorted(own, key=len)
+
+    whole = dict(own)
+    for container in reversed(outer_first):
+        if container:
+            whole[container[:-1]] += whole[container]
+    half = whole[()] / 2
+    article = max((c for c in outer_first if c and c[-1] in CONTENT), key=whole.__getitem__, default=())
+    around_article = {article[:depth] for depth in range(len(article))}
+    furniture = {
+        c
+        for c in outer_first
+        if c and NAMED in c[-1] and whole[c] - bare.get(c, 0.0) <= half and c not in around_article
+    }
+    share = {(): 1.0}
+    for container in outer_first[1:]:
+        share[container] = share[container[:-1]] * (NAMED_SHARE if container in furniture else 1.0)
+    own = {c: weight * share[c] for c, weight in own.items()}
+    least = least_share * max(own.values())
+    content: set[tuple[str, ...]] = set()
+    for container in outer_first:
+        inside = container and container not in furniture and container[:-1] in content
+        if inside or own[container] >= least:
+            content.add(container)
+    return content
+
+
 def main_text(page: str | None, least_share: float = 0.1) -> str:
     """Content blocks of a page joined by two line feeds; empty if there are none.
 
@@ -99,15 +144,24 @@ def main_text(page: str | None, least_share: float = 0.1) -> str:
     container are fused: a container counts if it carries at least
     ``least_share`` of the weight of the heaviest, or stands inside one that
     does (lists and quotations of an article).
+
+    An element named like furniture has a fiftieth of its weight and must reach the
+    threshold by itself. The name of a layout doesn't count: of an element around
+    the main article or around blocks with most of the page's text.
     """
-    blocks = list(text_blocks(page or ""))
+    blocks = []
     weights: dict[tuple[str, ...], float] = defaultdict(float)
-    for path, text, linked in blocks:
-        weights[path[:-1]] += max(len(text) - 2 * linked, 0) + 10 * len(PUNCTUATION.findall(text))
-    least = least_share * max(weights.values(), default=0.0)
-    heavy = {container for container, weight in weights.items() if weight >= least}
-    content = {c for c in weights if any(c[:depth] in heavy for depth in range(len(c) + 1))}
-    return "\n\n".join(text for path, text, _ in blocks if path[:-1] in content)
+    bare: dict[tuple[str, ...], float] = defaultdict(float)
+    for path, text, linked in text_blocks(page or ""):
+        weight = max(len(text) - 2 * linked, 0) + 10 * len(PUNCTUATION.findall(text))
+        container = path[:-1]
+        if path and NAMED in path[-1]:
+            container = path
+            bare[container] += weight
+        blocks.append((container, text))
+        weights[container] += weight
+    content = content_containers(weights, bare, least_share) if blocks else set()
+    return "\n\n".join(text for container, text in blocks if container in content)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -160,6 +160,22 @@ def test_main_text_leaves_out_furniture_and_comments():
     assert html_extraction.main_text(None) == html_extraction.main_text("<p") == ""
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ("<body class='home no-sidebar'><article>", "</article></body>"),
+        ("<body><div class='content-with-sidebar'><article>", "</article><div class='sidebar'><p>Aside.</p></div></div></body>"),
+        ("<body><div class='content-with-sidebar'><div>", "</div><div class='sidebar'>Aside.</div></div></body>"),
+        ("<body><main id='share'>", "</main><div class='ad'>Buy this.</div></body>"),
+        ("<body><div class='has-sidebar'><article>", "</article></div><div class='promo'><p>Buy this.</p></div></body>"),
+    ],
+)
+def test_layout_names_do_not_hide_the_main_text(start, end):
+    paragraphs = ["The first paragraph, with some words.", "The second one, which has more of them."]
+    page = f"<html>{start}{''.join(f'<p>{p}</p>' for p in paragraphs)}{end}</html>"
+    assert html_extraction.main_text(page) == "\n\n".join(paragraphs)
+
+
 def test_longest_rule_decides_a_url(spark):
     urls = ["https://A.Example.com/en/1", "http://www.example.com/en/2", "x://b.com", "h://n.net/fr/3?q", "nothing", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
