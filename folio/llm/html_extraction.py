@@ -43,6 +43,7 @@ FURNITURE_NAMES = re.compile(
     re.I,
 )
 CONTENT = frozenset(("main", "article"))
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Stands in a path between a tag and its names, if these are like furniture.
 NAMED = " "
 NAMED_SHARE = 0.02
@@ -99,11 +100,12 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
 
 
 def content_containers(
-    weights: dict[tuple[str, ...], float], bare: dict[tuple[str, ...], float], least_share: float
+    weights: dict[tuple[str, ...], float], bare: dict[tuple[str, ...], float], prose: set[tuple[str, ...]], least_share: float
 ) -> set[tuple[str, ...]]:
     """The containers that hold a page's content, given the weight of each one's own blocks.
 
-    ``bare`` is the part of it that stands in no element of the container.
+    ``bare`` is the part of it that stands in no element of the container, and
+    ``prose`` are the containers with paragraphs or headings of their own.
     """
     own = defaultdict(float, weights)
     for container in weights:
@@ -112,10 +114,14 @@ def content_containers(
             own[container] = 0.0
     outer_first = sorted(own, key=len)
 
-    whole = dict(own)
-    for container in reversed(outer_first):
-        if container:
-            whole[container[:-1]] += whole[container]
+    def with_nested(of: dict[tuple[str, ...], float]) -> dict[tuple[str, ...], float]:
+        sums = dict(of)
+        for container in reversed(outer_first):
+            if container:
+                sums[container[:-1]] += sums[container]
+        return sums
+
+    whole = with_nested(own)
     half = whole[()] / 2
     article = max((c for c in outer_first if c and c[-1] in CONTENT), key=whole.__getitem__, default=())
     around_article = {article[:depth] for depth in range(len(article))}
@@ -128,11 +134,15 @@ def content_containers(
     for container in outer_first[1:]:
         share[container] = share[container[:-1]] * (NAMED_SHARE if container in furniture else 1.0)
     own = {c: weight * share[c] for c, weight in own.items()}
+    whole_text = with_nested(own)
+    # An article of most of the page's text says itself where the content ends.
+    apart = around_article if whole[article] > half else set()
     least = least_share * max(own.values())
     content: set[tuple[str, ...]] = set()
     for container in outer_first:
+        parts_count = container in prose and container not in apart or container[-1:] and container[-1] in CONTENT
         inside = container and container not in furniture and container[:-1] in content
-        if inside or own[container] >= least:
+        if inside or (whole_text if parts_count else own)[container] >= least:
             content.add(container)
     return content
 
@@ -143,7 +153,9 @@ def main_text(page: str | None, least_share: float = 0.1) -> str:
     A path's weight is its unlinked text plus its punctuation. Paths of the same
     container are fused: a container counts if it carries at least
     ``least_share`` of the weight of the heaviest, or stands inside one that
-    does (lists and quotations of an article).
+    does (lists and quotations of an article). Nested containers add to the
+    weight of an article or of a container with paragraphs or headings, so a
+    title and an introduction stay with their sections.
 
     An element named like furniture has a fiftieth of its weight and must reach the
     threshold by itself. The name of a layout doesn't count: of an element around
@@ -152,6 +164,7 @@ def main_text(page: str | None, least_share: float = 0.1) -> str:
     blocks = []
     weights: dict[tuple[str, ...], float] = defaultdict(float)
     bare: dict[tuple[str, ...], float] = defaultdict(float)
+    prose = set()
     for path, text, linked in text_blocks(page or ""):
         weight = max(len(text) - 2 * linked, 0) + 10 * len(PUNCTUATION.findall(text))
         container = path[:-1]
@@ -160,7 +173,9 @@ def main_text(page: str | None, least_share: float = 0.1) -> str:
             bare[container] += weight
         blocks.append((container, text))
         weights[container] += weight
-    content = content_containers(weights, bare, least_share) if blocks else set()
+        if path and path[-1] in PROSE:
+            prose.add(container)
+    content = content_containers(weights, bare, prose, least_share) if blocks else set()
     return "\n\n".join(text for container, text in blocks if container in content)
 
 

@@ -176,6 +176,18 @@ def test_layout_names_do_not_hide_the_main_text(start, end):
     assert html_extraction.main_text(page) == "\n\n".join(paragraphs)
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize("part, block", [("section", "p"), ("ul", "li"), ("blockquote", "p")])
+def test_title_and_introduction_stay_with_a_long_part(around, part, block):
+    long = ["A sentence of the long part, which goes on."] * 200
+    blocks = "".join(f"<{block}>{text}</{block}>" for text in long)
+    page = (
+        f"<body><div>Unrelated.</div><{around}><h1>Title</h1><p>Introduction.</p><{part}>{blocks}</{part}>"
+        f"<ol><li>Source</li></ol></{around}></body>"
+    )
+    assert html_extraction.main_text(page).split("\n\n") == ["Title", "Introduction.", *long, "Source"]
+
+
 def test_longest_rule_decides_a_url(spark):
     urls = ["https://A.Example.com/en/1", "http://www.example.com/en/2", "x://b.com", "h://n.net/fr/3?q", "nothing", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
