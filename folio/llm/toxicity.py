@@ -1,18 +1,18 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 A lexical transducer turns words into symbols: insult (with a weight), threat,
-target, negation and reported speech. Small transducers over these symbols are
-composed and run clause by clause: an insult counts fully when it is aimed at
-someone, and less inside a denial or a quotation. A document's score combines
-its clauses, so one hostile clause is enough and neutral words never add up.
+target, negation and reported speech. Small machines over these symbols are
+composed and run clause by clause. They tell whether an insult or a threat is
+aimed at someone, denied, reported or none of these, which decides how much it
+counts. A document's score combines its clauses, so one hostile clause is enough.
 
 The insult weights are learned from labelled documents, over whole words and
-word beginnings (which also catches unseen inflections).
+word beginnings (which also catches unseen inflections), and so is how much each
+kind of match counts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.frames import Remembered, bucket_of_id, documents
 
-TOKEN = regex.compile(r"[\p{L}\p{M}]+|[.!?;\n]")
+TOKEN = regex.compile(r"[\p{L}\p{M}]+|[.!?;,\n]")
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 STEM_LENGTHS = (4, 5, 6)
 FIRST_LETTERS = "^"
@@ -35,43 +35,49 @@ THREATS = frozenset("kill hurt destroy beat töten schlagen vernichten tuer frap
 INSULTS = frozenset("idiot moron stupid loser pathetic worthless scum trash disgusting".split())
 
 # Symbols that the lexical transducer emits.
-CLAUSE_END, INSULT, THREAT, TARGET, NEGATION, REPORT = ("end", "insult", "threat", "target", "negation", "report")
+CLAUSE_END, PAUSE, INSULT, THREAT, TARGET, NEGATION, REPORT = ("end", "pause", "insult", "threat", "target", "negation", "report")
 
-# Transducers: (state, symbol) -> (next state, weight of the symbol). A missing
-# entry keeps the state and the weight 1.
-AIM = {("", TARGET): ("aimed", 1.0), ("", INSULT): ("", 0.95), ("", THREAT): ("", 0.1), ("aimed", THREAT): ("aimed", 0.6)}
-DENIAL = {("", NEGATION): ("denied", 1.0), ("denied", INSULT): ("", 0.7), ("denied", THREAT): ("", 0.3)}
-QUOTATION = {("", REPORT): ("quoted", 1.0), ("quoted", INSULT): ("quoted", 0.7), ("quoted", THREAT): ("quoted", 0.3)}
+# Machines: (state, symbol) -> next state. A missing entry keeps the state.
+AIM = {("", TARGET): "aimed"}
+DENIAL = {("", NEGATION): "denied", ("denied", PAUSE): ""}
+QUOTATION = {("", REPORT): "reported"}
+
+# How much a match of each kind counts where labelled documents don't tell.
+FACTORS = {
+    (INSULT, "aimed"): 1.0, (INSULT, "unaimed"): 0.3, (INSULT, "denied"): 0.15, (INSULT, "reported"): 0.15,
+    (THREAT, "aimed"): 0.6, (THREAT, "unaimed"): 0.0, (THREAT, "denied"): 0.05, (THREAT, "reported"): 0.05,
+}
+# Matches of these kinds add up; of the others the heaviest counts, however many a long text has.
+ADDING = frozenset([(INSULT, "aimed"), (INSULT, "unaimed"), (THREAT, "aimed")])
 
 
 def compose(*machines: dict) -> Remembered:
-    """The composition of transducers: states are tuples and weights multiply.
+    """The composition of machines, with tuples as states.
 
     Transitions are worked out when first taken.
     """
 
-    def step(key: tuple[tuple[str, ...], str]) -> tuple[tuple[str, ...], float]:
+    def step(key: tuple[tuple[str, ...], str]) -> tuple[str, ...]:
         states, symbol = key
-        moves = [m.get((state, symbol), (state, 1.0)) for m, state in zip(machines, states)]
-        return tuple(state for state, _ in moves), math.prod(weight for _, weight in moves)
+        return tuple(m.get((state, symbol), state) for m, state in zip(machines, states))
 
     return Remembered(step)
 
 
 class ToxicityGrammar:
-    """Scores texts with learned insult weights and the composed clause grammar."""
+    """Scores texts with learned insult weights, the composed clause grammar and the factor of each kind of match."""
 
     start = ("", "", "")
 
-    def __init__(self, weights: dict[str, float], prior: float):
-        self.weights, self.prior = weights, prior
+    def __init__(self, weights: dict[str, float], prior: float, factors: dict[tuple[str, str], float] = FACTORS):
+        self.weights, self.prior, self.factors = weights, prior, factors
         self.grammar = compose(AIM, DENIAL, QUOTATION)
         self.symbols = Remembered(self.symbol)
 
     def symbol(self, token: str) -> tuple[str, float] | None:
         """The grammar symbol and weight of a lower-case token, or None for a neutral one."""
         if not token[0].isalpha():
-            return CLAUSE_END, 0.0
+            return PAUSE if token == "," else CLAUSE_END, 0.0
         stems = [FIRST_LETTERS + token[:n] for n in STEM_LENGTHS if len(token) > n]
         weight = max((self.weights.get(key, 0.0) for key in [token, *stems]), default=0.0)
         if weight:
@@ -81,17 +87,37 @@ class ToxicityGrammar:
                 return symbol, 1.0
         return None
 
-    def score(self, text: str | None) -> float:
-        """Likelihood from 0 to 1 that a text is toxic; texts without a matched clause get the prior."""
+    def matches(self, text: str | None) -> list[tuple[tuple[str, str], float]]:
+        """Kind and weight of every insult and threat in a text.
+
+        A target or a report may stand anywhere in the clause; a negation stands
+        before what it denies, without a comma between them.
+        """
         symbols = [s for s in map(self.symbols.__getitem__, TOKEN.findall((text or "").lower())) if s]
-        clean, states = 1.0 - self.prior, self.start
-        for symbol, weight in symbols:
+        found, clause, states = [], [], self.start
+        for symbol, weight in [*symbols, (CLAUSE_END, 0.0)]:
             if symbol == CLAUSE_END:
+                if clause:
+                    aim, _, report = states
+                    found += [((match, denial or report or aim or "unaimed"), heft) for match, denial, heft in clause]
+                    clause = []
                 states = self.start
                 continue
-            states, factor = self.grammar[states, symbol]
+            states = self.grammar[states, symbol]
             if symbol in (INSULT, THREAT):
-                clean *= 1.0 - weight * factor
+                clause.append((symbol, states[1], weight))
+        return found
+
+    def score(self, text: str | None) -> float:
+        """Likelihood from 0 to 1 that a text is toxic; texts without a matched clause get the prior."""
+        clean, heaviest = 1.0 - self.prior, {}
+        for kind, weight in self.matches(text):
+            if kind in ADDING:
+                clean *= 1.0 - weight * self.factors[kind]
+            else:
+                heaviest[kind] = max(weight, heaviest.get(kind, 0.0))
+        for kind, weight in heaviest.items():
+            clean *= 1.0 - weight * self.factors[kind]
         return 1.0 - clean
 
 
@@ -123,6 +149,28 @@ def explain(documents_with: dict[str, tuple[set[int], set[int]]], least_gain: in
     return chosen
 
 
+def fit_factors(sample: DataFrame, weights: dict[str, float], assumed_documents: float) -> dict[tuple[str, str], float]:
+    """How much each kind of match counts: the share of toxic texts among those with matches of this kind alone.
+
+    ``sample`` has ``text`` and ``toxic``. ``FACTORS`` has the say of ``assumed_documents`` texts.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("string")
+    def only_kind(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = ToxicityGrammar(shared.value, 0.0)
+        for texts in batches:
+            kinds = [{kind for kind, _ in own.matches(text)} for text in texts]
+            yield pd.Series([" ".join(*found) if len(found) == 1 else None for found in kinds], dtype="object")
+
+    counted = sample.select("toxic", only_kind("text").alias("kind")).where("kind is not null").groupBy("kind")
+    factors = dict(FACTORS)
+    for row in counted.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect():
+        kind = tuple(row["kind"].split())
+        factors[kind] = (row["toxic"] + assumed_documents * FACTORS[kind]) / (row["n"] + assumed_documents)
+    return factors
+
+
 def learn_insults(
     labelled: DataFrame,
     text_col: str = "text",
@@ -131,8 +179,9 @@ def learn_insults(
     max_marks: int = 5_000,
     least_evidence: float = 5.0,
     least_gain: int = 3,
+    assumed_documents: float = 10.0,
 ) -> ToxicityGrammar:
-    """Learn which words and word beginnings mark toxic documents.
+    """Learn which words and word beginnings mark toxic documents, and how much each kind of match counts.
 
     Uses at most ``max_documents`` different labelled texts, those with the
     smallest hash, and considers the ``max_marks`` words and beginnings whose
@@ -145,12 +194,13 @@ def learn_insults(
         .agg(F.max((F.col(label_col) == 1).cast("int")).alias("toxic"), F.min(text_col).alias("text"))
         .orderBy("key")
         .limit(max_documents)
-        .select("key", "toxic", F.array_distinct(F.split(F.lower("text"), NOT_LETTERS)).alias("words"))
+        .select("key", "toxic", "text", F.array_distinct(F.split(F.lower("text"), NOT_LETTERS)).alias("words"))
+        .persist()
     )
     stems = [_stems(F.col("words"), length) for length in STEM_LENGTHS]
     marks = sample.select("key", "toxic", F.explode(F.array_distinct(F.concat("words", *stems))).alias("mark"))
     totals = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
-    weights = dict.fromkeys(INSULTS, 0.9)
+    weights, factors = dict.fromkeys(INSULTS, 0.9), FACTORS
     if 0 < totals["toxic"] < totals["n"]:
         base = totals["toxic"] / totals["n"]
         counted = (
@@ -174,7 +224,9 @@ def learn_insults(
             F.collect_set(F.when(F.col("toxic") == 0, F.col("key"))).alias("clean"),
         )
         weights |= explain({r["mark"]: (set(r["toxic"]), set(r["clean"])) for r in found.collect()}, least_gain)
-    return ToxicityGrammar(weights, prior=0.02)
+        factors = fit_factors(sample.select("text", "toxic"), weights, assumed_documents)
+    sample.unpersist()
+    return ToxicityGrammar(weights, prior=0.02, factors=factors)
 
 
 def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, text_col: str = "text") -> DataFrame:
@@ -184,7 +236,7 @@ def score_toxicity(docs: DataFrame, grammar: ToxicityGrammar, text_col: str = "t
     Repeated rows and null ids are scored like any other row. The grammar has
     a bounded size and reaches the executors as a broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((grammar.weights, grammar.prior))
+    shared = docs.sparkSession.sparkContext.broadcast((grammar.weights, grammar.prior, grammar.factors))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -219,6 +219,37 @@ def test_clean_held_out_documents_are_not_toxic(spark, tables):
     assert counts[1, 1] > counts.get((1, 0), 0)
 
 
+# The sentences of the next two tests are made up.
+@pytest.mark.parametrize(
+    "text, toxic",
+    [
+        ("You are an idiot.", True),
+        ("What an idiot you are!", True),
+        ("I will kill you.", True),
+        ("You, I will hurt.", True),
+        ("You are not smart, you are an idiot.", True),
+        ("You are not an idiot.", False),
+        ("You are not a stupid loser. " * 30, False),
+        ("The witness said that someone had called them an idiot.", False),
+        ("I would never hurt you.", False),
+        ("We kill the process and beat the eggs. " * 30, False),
+    ],
+)
+def test_clause_decides_whether_an_insult_or_threat_is_toxic(text, toxic):
+    grammar = toxicity.ToxicityGrammar(dict.fromkeys(toxicity.INSULTS, 0.9), prior=0.02)
+    assert (grammar.score(text) >= 0.3) == toxic
+
+
+def test_labels_decide_how_much_an_unaimed_insult_counts(spark):
+    for toxic in (0, 1):
+        rows = [(f"Stupid weather number {i}.", toxic) for i in range(40)]
+        rows += [(f"You idiot {i}.", 1) for i in range(40)] + [(f"Good day to you {i}.", 0) for i in range(40)]
+        rows = [(text.translate(str.maketrans("0123456789", "abcdefghij")), label) for text, label in rows]
+        grammar = toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+        assert (grammar.score("Stupid traffic.") >= 0.3) == bool(toxic)
+        assert grammar.score("You idiot.") >= 0.3
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ngram_jaccard.link_near_duplicates(empty).isEmpty()
