@@ -23,9 +23,14 @@ from folio.session import ensure_shared_dir
 
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language and name the language of those without one."""
-    found = identify_languages(docs, train_language_field(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter and name the language of those without one.
+
+    Where no document tells its language, none can be learned and the names stay null.
+    """
+    found = identify_languages(docs, train_language_field(docs))
+    known = F.col("lang_pred") != UNKNOWN
+    kept = found.where(known | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from folio.llm import (
     bpe,
     fingerprints,
@@ -204,6 +205,12 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+def test_unlabelled_documents_stay_in_the_pipeline(spark):
+    rows = [(1, "Some words without a label.", None, "a", 27), (2, None, None, "a", None), (3, "12 + 3", None, "a", 6)]
+    kept = corpus_pipeline.keep_texts_in_a_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert [(r["doc_id"], r["lang"]) for r in kept.collect()] == [(1, None)]
+
+
 def test_languages_of_held_out_documents(spark, tables):
     found = language_id.document_languages(spark, tables).where("held_out")
     truth = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang").where("lang is not null")
