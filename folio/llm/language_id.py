@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.frames import MAX_REMEMBERED_WORDS, ROWS_PER_SLICE, bucket_of_id, documents
@@ -37,7 +37,7 @@ def word_features(word: str) -> list[int]:
     padded = f"<{word}>"
     parts = ["=" + word]
     parts += ["^" + word[:n] for n in (1, 2, 3)] + ["$" + word[-n:] for n in (1, 2, 3)]
-    parts += [padded[i : i + 3] for i in range(min(len(padded) - 2, 30))]
+    parts += [padded[i : i + 3] for i in range(len(padded) - 2)]
     return [zlib.crc32(p.encode()) % FEATURE_BUCKETS for p in parts]
 
 
@@ -170,25 +170,35 @@ def train_language_field(
     labelled: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    max_passages: int = 6000,
+    max_passages_per_language: int = 1500,
     max_passage_chars: int = 2000,
     steps: int = 60,
     seed: int = 7,
 ) -> LanguageField:
     """Fit the field on a bounded sample of lines of labelled documents.
 
-    At most ``max_passages`` lines are used, those with the smallest hash, and
-    of each the first ``max_passage_chars`` characters. Rows without text or
-    label are ignored; without any label the field knows no language.
+    Of each language at most ``max_passages_per_language`` different lines are
+    used, those with the smallest hash, and of each the first
+    ``max_passage_chars`` characters. Rows without text or label are ignored;
+    without any label the field knows no language.
     """
     lines = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.explode(F.split(F.col(text_col), "\n")).alias("line")
     )
+    line = F.substring("line", 1, max_passage_chars)
+    hashed = lines.where(F.length("line") > 20).select("lang", line.alias("line"), F.xxhash64(line).alias("key"))
+    # Hashes are evenly spread: the lowest part of their range, sized by the number
+    # of different lines, holds about twice the lines needed and few rows move.
+    wanted = 2.0 * max_passages_per_language + 100
+    parts = hashed.groupBy("lang").agg((wanted / F.approx_count_distinct("key")).alias("part"))
     passages = (
-        lines.where(F.length("line") > 20)
-        .select("lang", F.substring("line", 1, max_passage_chars).alias("line"))
-        .orderBy(F.xxhash64("line", "lang"), "line", "lang")
-        .limit(max_passages)
+        hashed.join(F.broadcast(parts), "lang")
+        .where(F.col("key") / F.lit(2.0**64) + 0.5 <= F.col("part"))
+        .groupBy("lang", "key")
+        .agg(F.min("line").alias("line"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+        .where(F.col("place") <= max_passages_per_language)
+        .orderBy("key", "lang")
         .collect()
     )
     labels = sorted({p["lang"] for p in passages})

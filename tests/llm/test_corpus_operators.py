@@ -205,6 +205,27 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+def test_every_language_is_learned_from_different_lines(spark):
+    common = [("en", "The one line that every page of a site repeats.")] * 500
+    rare = [("fr", "Une seule ligne dans une langue plutôt rare."), ("en", "Another line of English, seen only once.")]
+    docs = spark.createDataFrame(common + rare, "lang string, text string")
+    seen = []
+
+    class Field(language_id.LanguageField):
+        def train(self, passages, steps, seed):
+            seen.extend(text for text, _ in passages)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_id, "LanguageField", Field)
+        assert language_id.train_language_field(docs, max_passages_per_language=2).labels == ["en", "fr"]
+    assert sorted(seen) == sorted({text for _, text in common + rare})
+
+
+def test_all_trigrams_of_a_long_word_count():
+    assert language_id.word_features("a" * 60 + "b" + "a" * 9) != language_id.word_features("a" * 70)
+    assert len(language_id.word_features("字" * 70)) == 7 + 70
+
+
 def test_unlabelled_documents_stay_in_the_pipeline(spark):
     rows = [(1, "Some words without a label.", None, "a", 27), (2, None, None, "a", None), (3, "12 + 3", None, "a", 6)]
     kept = corpus_pipeline.keep_texts_in_a_language(spark, spark.createDataFrame(rows, SCHEMA), "")
