@@ -20,6 +20,7 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -40,10 +41,10 @@ BREAK = regex.compile(rf" (?={OTHER})")
 SPACE_THEN_SPACE = regex.compile(rf" (?:{SPACE}|$)")
 
 # How much one query or one step works on, which bounds a task's memory.
-CHARACTERS_AT_ONCE = 32_000_000
+CHARACTERS_AT_ONCE = 4_000_000
 BYTES_AT_ONCE = 1_000_000
 TOKENS_AT_ONCE = 1_000_000
-MAX_REMEMBERED_CHUNKS = 600_000
+MAX_REMEMBERED_CHUNKS = 400_000
 
 MERGE_WORDS = """
 WITH RECURSIVE state(spot, token, done) AS (
@@ -103,7 +104,7 @@ class ByteTokenizer:
         self.whole = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
         self.chunk_ids: dict[str, bytes] = {}
         self.chunk_bytes: dict[str, bytes] = {}
-        self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        self.database = duckdb.connect(config={"threads": 1, "temp_directory": "", "memory_limit": "1GB"})
         # Bytes are kept as text of the characters U+0000 to U+00FF, which aggregates in order.
         vocabulary = pa.table({"token": [*ranks.values()], "symbols": [token.decode("latin-1") for token in ranks]})
         self._store("vocabulary", vocabulary)
@@ -162,15 +163,14 @@ class ByteTokenizer:
         """Packed ids of whole texts, and the bytes decoded from them.
 
         Every different chunk is encoded and decoded once and then remembered. If
-        too many are, only those of the present texts stay.
+        too many are, the older half is forgotten.
         """
+        if len(self.chunk_ids) > MAX_REMEMBERED_CHUNKS:
+            kept = len(self.chunk_ids) // 2
+            self.chunk_ids = dict(islice(self.chunk_ids.items(), kept, None))
+            self.chunk_bytes = dict(islice(self.chunk_bytes.items(), kept, None))
         cut = [_chunks(text) for text in texts]
-        present = set().union(*cut)
-        new = list(present.difference(self.chunk_ids))
-        if len(self.chunk_ids) + len(new) > MAX_REMEMBERED_CHUNKS:
-            known = present.intersection(self.chunk_ids)
-            self.chunk_ids = {chunk: self.chunk_ids[chunk] for chunk in known}
-            self.chunk_bytes = {chunk: self.chunk_bytes[chunk] for chunk in known}
+        new = list(set().union(*cut).difference(self.chunk_ids))
         # Most chunks are a single word of letters.
         words_of = [[chunk] if chunk[1:].isalpha() and chunk[0] == " " else WORDS.findall(chunk) for chunk in new]
         ids = self.encode_words(set().union(*words_of))
