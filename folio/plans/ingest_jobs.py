@@ -19,6 +19,7 @@ from folio.plans.tables import Tables, stream_path
 from folio.session import shared_dir
 from folio.sources import csv_tables, score_files
 from folio.sources.tables import PAGE_SCORES_SCHEMA
+from folio.streaming.document_refresh import read_documents, start_document_refresh
 from folio.streaming.ingest_stream import read_curated, score_file_stream, start_incremental_ingest
 
 
@@ -67,3 +68,16 @@ def incremental_score_ingest(spark: SparkSession, tables: str, state_root: str |
         checkpoint=os.path.join(root, "checkpoint"),
     )
     return read_curated(spark, os.path.join(root, "curated"))
+
+
+def refresh_document_results(spark: SparkSession, tables: str, state_root: str | None = None) -> DataFrame:
+    """The published document table after all score files, recomputing only changed documents.
+
+    The table, the page rows behind it, the quarantine and the checkpoint live
+    under ``state_root``, by default a new folder under ``spark.checkpoint.dir``.
+    Calling again with the same ``state_root`` applies only new files.
+    """
+    root = state_root or os.path.join(shared_dir(spark), "refresh_document_results", uuid.uuid4().hex)
+    files = score_file_stream(spark, stream_path(spark, tables, "score_batches"))
+    start_document_refresh(files, Tables(spark, tables).page_scores(), root)
+    return read_documents(spark, root)

@@ -52,7 +52,7 @@ FROM page_scores GROUP BY 1
 
 
 def streaming_hourly_volume(spark: SparkSession, tables: str, state_root: str | None = None) -> DataFrame:
-    """Pages judged per hour of score time, late rows up to 72 hours included."""
+    """Pages judged per hour of score time, however late they arrive."""
     root = _root(spark, "streaming_hourly_volume", state_root)
     ps.start_hourly_volume(_stream(spark, tables), os.path.join(root, "out"), os.path.join(root, "checkpoint"))
     return ps.read_hourly_volume(spark, os.path.join(root, "out"))
@@ -79,7 +79,7 @@ def streaming_latest_scores(spark: SparkSession, tables: str, state_root: str |
     return ps.read_latest_scores(spark, os.path.join(root, "out"))
 
 
-def late_page_scores(spark: SparkSession, tables: str, allowed_lateness: str = ps.HOURLY_LATENESS) -> DataFrame:
+def late_page_scores(spark: SparkSession, tables: str, allowed_lateness: str = ps.ALLOWED_LATENESS) -> DataFrame:
     """Page scores that arrived behind the event-time watermark, flagged in arrival order."""
     pages = spark.read.schema(ps.PAGE_SCORES_SCHEMA).parquet(table_path(tables, "page_scores"))
     return ps.late_page_scores(pages, allowed_lateness)

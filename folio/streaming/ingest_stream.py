@@ -2,12 +2,11 @@
 
 Files stream in (one row per file: path, modification_time, content). Each
 micro-batch validates its records, writes the invalid ones to the quarantine
-table under its batch id, and appends its latest valid row per page key to
-the curated change log. The curated table starts from the page-score table
-and is read as the latest valid row per key across committed batches. Both
-writes are keyed by batch id, so a restarted job that replays a micro-batch
-neither loses nor repeats rows, and the merge order is total, so the final
-table equals the batch ingestion of all files.
+table under its batch id, and keeps its latest valid row per page key as its
+part of the curated table. The first micro-batch also takes the rows of the
+page-score table. The curated table is the latest valid row per key over all
+parts. The merge order is total, so it equals the batch ingestion of all files
+however they were grouped.
 """
 
 from __future__ import annotations
@@ -16,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from folio.operators.ingest import CURATED_COLUMNS, batch_candidates, latest_valid, table_candidates
+from folio.operators.ingest import batch_candidates, latest_valid, table_candidates
 from folio.sources.score_files import validated_records
 from folio.sources.tables import SCORE_BATCHES_SCHEMA
-from folio.streaming.page_streams import COMPACT_EVERY, run_until_caught_up
-from folio.streaming.changelog import BATCH, ChangeLog
-
-# The page-score table enters the curated log as the batch before the first file.
-INITIAL_BATCH = -1
+from folio.streaming.batch_parts import read_batches, write_batch
+from folio.streaming.page_streams import run_until_caught_up
 
 
 def score_file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,9 +43,18 @@ def landing_folder_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
     )
 
 
-def curated_table(spark: SparkSession, curated_root: str) -> ChangeLog:
-    """The curated table as a change log: latest valid row per page key across committed batches."""
-    return ChangeLog(spark, curated_root, lambda rows: latest_valid(rows.drop(BATCH), keep_order=True))
+def quarantine_and_merge(batch: DataFrame, batch_id: int, pages: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write a micro-batch's invalid records to the quarantine; return its latest valid row per page.
+
+    Micro-batch 0 includes the rows of the page-score table.
+    """
+    validated = validated_records(batch)
+    invalid = validated.where(F.col("reason").isNotNull()).select("path", "line_no", "raw", "reason")
+    write_batch(invalid, quarantine_path, batch_id)
+    candidates = batch_candidates(validated)
+    if batch_id == 0:
+        candidates = candidates.unionByName(table_candidates(pages))
+    return latest_valid(candidates, keep_order=True)
 
 
 def start_incremental_ingest(
@@ -58,33 +63,27 @@ def start_incremental_ingest(
     curated_root: str,
     quarantine_path: str,
     checkpoint: str,
-    compact_every: int = COMPACT_EVERY,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Run the ingest stream: until caught up, or on a processing-time trigger.
 
-    Each micro-batch appends only its winning rows per page key, so its cost
+    Each micro-batch writes only its winning rows per page key, so its cost
     grows with the files it holds, not with the curated table.
     """
-    spark = files.sparkSession
-    curated = curated_table(spark, curated_root)
-    curated.append(latest_valid(table_candidates(pages), keep_order=True), INITIAL_BATCH)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        # Both writes read the parsed records; keep them for this micro-batch only.
-        validated = validated_records(batch).persist()
+        # Two writes read the files' text; keep it for this micro-batch only.
+        batch = batch.persist()
         try:
-            quarantined = validated.where(F.col("reason").isNotNull()).select("path", "line_no", "raw", "reason")
-            quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            curated.append(latest_valid(batch_candidates(validated), keep_order=True), batch_id, compact_every)
+            write_batch(quarantine_and_merge(batch, batch_id, pages, quarantine_path), curated_root, batch_id)
         finally:
-            validated.unpersist()
+            batch.unpersist()
 
     return run_until_caught_up(files.writeStream.foreachBatch(ingest), checkpoint, processing_time)
 
 
 def read_curated(spark: SparkSession, curated_root: str) -> DataFrame:
-    return curated_table(spark, curated_root).read().select(*CURATED_COLUMNS)
+    return latest_valid(read_batches(spark, curated_root))
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Every job reads a folder of Parquet page-score files as a stream, keeps its
 progress and state in a checkpoint folder, and can be stopped and restarted
 at any point: Spark replays an unfinished micro-batch with the same id, and
-every sink here gives a replayed batch no second effect (the file sink's own
-log, :class:`ChangeLog` or :class:`VersionedTable` commits).
+every sink here overwrites the partition of its batch id (see
+:mod:`folio.streaming.batch_parts`), so that a replayed batch has no second
+effect.
 
 ``run_until_caught_up`` drives a job with the available-now trigger, which
 processes everything present in bounded micro-batches and stops; the same
@@ -21,25 +22,22 @@ from folio.functions.columns import TOOLS, clean, nan_to_null, overall_column
 from folio.operators.quality import PAGE_KEY
 from folio.operators.tools import tool_rows
 from folio.sources.tables import PAGE_SCORES_SCHEMA
-from folio.streaming.changelog import BATCH, ChangeLog
-from folio.streaming.versioned import VersionedTable
+from folio.streaming.batch_parts import BATCH, read_batches, write_batch
 
-HOURLY_LATENESS = "72 hours"
+ALLOWED_LATENESS = "72 hours"
 REPEAT_WINDOW = "1 hour"
 
 
 def page_score_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Page-score files in ``folder`` as a stream, with the declared schema.
 
-    ``arrived_at`` is the time of the micro-batch that picked the rows up.
-    Spark records that time in its offset log, so a replayed batch sees the
-    same value.
+    ``landed_at`` is the modification time of a row's file.
     """
     reader = spark.readStream.schema(PAGE_SCORES_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(folder)
-    return stream.select("*", F.current_timestamp().alias("arrived_at"))
+    return stream.select("*", F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
 def run_until_caught_up(query_builder, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
@@ -60,33 +58,25 @@ def run_until_caught_up(query_builder, checkpoint: str, processing_time: str | N
 # -- running means per discipline and tool -------------------------------------
 
 
-def discipline_means_update(stream: DataFrame, tools=TOOLS) -> DataFrame:
-    """Streaming aggregate: non-null overall scores and their sum per discipline and tool."""
-    long = tool_rows(stream.where(F.col("discipline").isNotNull()), ["discipline"], tools)
-    return long.groupBy("discipline", "tool").agg(
-        F.count("overall").alias("pages"), F.sum("overall").alias("total")
-    )
+def discipline_sums(pages: DataFrame, tools=TOOLS) -> DataFrame:
+    """Non-null overall scores and their sum per discipline and tool."""
+    long = tool_rows(pages.where(F.col("discipline").isNotNull()), ["discipline"], tools)
+    return long.groupBy("discipline", "tool").agg(F.count("overall").alias("pages"), F.sum("overall").alias("total"))
 
 
 def start_discipline_means(stream: DataFrame, out_root: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
-    """Keep the running means table at ``out_root`` current.
-
-    The aggregate is small (disciplines times tools), so each micro-batch
-    writes the complete result as a new committed version.
-    """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, out_root)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
-
-    writer = discipline_means_update(stream).writeStream.outputMode("complete").foreachBatch(write)
+    """Keep the sums and counts of each micro-batch; readers add them up."""
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(discipline_sums(batch), out_root, batch_id)
+    )
     return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def read_discipline_means(spark: SparkSession, out_root: str) -> DataFrame:
-    current = VersionedTable(spark, out_root).read()
-    return current.where(F.col("pages") > 0).select(
+    summed = read_batches(spark, out_root).groupBy("discipline", "tool").agg(
+        F.sum("pages").alias("pages"), F.sum("total").alias("total")
+    )
+    return summed.where(F.col("pages") > 0).select(
         "discipline", "tool", F.col("pages").cast("long").alias("pages"), (F.col("total") / F.col("pages")).alias("mean_overall")
     )
 
@@ -94,89 +84,69 @@ def read_discipline_means(spark: SparkSession, out_root: str) -> DataFrame:
 # -- pages per event-time hour ---------------------------------------------------
 
 
-def hourly_volume_update(stream: DataFrame, lateness: str = HOURLY_LATENESS, tools=TOOLS) -> DataFrame:
-    """Streaming aggregate over one-hour tumbling windows of ``scored_at``.
-
-    The watermark lets rows arrive up to ``lateness`` behind the latest score
-    time seen and then drops the window's state.
-    """
-    counts = [F.count(clean(stream, overall_column(t))).alias(f"scored_{t}") for t in tools]
+def hourly_counts(pages: DataFrame, tools=TOOLS) -> DataFrame:
+    """Rows, and rows with a score of each tool, per whole UTC hour of ``scored_at``."""
+    counts = [F.count(clean(pages, overall_column(t))).alias(f"scored_{t}") for t in tools]
     return (
-        stream.withWatermark("scored_at", lateness)
-        .groupBy(F.window("scored_at", "1 hour"))
+        pages.groupBy(F.window("scored_at", "1 hour"))
         .agg(F.count(F.lit(1)).alias("pages"), *counts)
         .select(F.col("window.start").alias("window_start"), "pages", *[f"scored_{t}" for t in tools])
     )
 
 
-def latest_by_batch(keys):
-    """Merge rule for streams that emit whole updated rows: the row of the latest batch per key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in keys and c != BATCH]
-        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("r"))
-        return latest.select(*keys, *[F.col("r").getField(c).alias(c) for c in values])
-
-    return merge
-
-
-def hourly_volume_table(spark: SparkSession, out_root: str) -> ChangeLog:
-    return ChangeLog(spark, out_root, latest_by_batch(["window_start"]))
-
+def start_hourly_volume(stream: DataFrame, out_root: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Keep each micro-batch's counts per hour.
 
-COMPACT_EVERY = 50
-
-
-def start_hourly_volume(
-    stream: DataFrame,
-    out_root: str,
-    checkpoint: str,
-    lateness: str = HOURLY_LATENESS,
-    compact_every: int = COMPACT_EVERY,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Append the windows each micro-batch changed; readers keep each window's latest counts."""
-    table = hourly_volume_table(stream.sparkSession, out_root)
-    writer = hourly_volume_update(stream, lateness).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.append(batch, batch_id, compact_every)
-    )
+    Counts of an hour may come in any number of micro-batches and are only added
+    up by readers. No watermark is needed, so no row is too late.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(hourly_counts(batch), out_root, batch_id))
     return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def read_hourly_volume(spark: SparkSession, out_root: str) -> DataFrame:
-    return hourly_volume_table(spark, out_root).read()
+    counts = read_batches(spark, out_root).drop(BATCH)
+    return counts.groupBy("window_start").agg(*[F.sum(c).alias(c) for c in counts.columns if c != "window_start"])
 
 
 # -- exact repeats ---------------------------------------------------------------
 
 
-def dedup_update(stream: DataFrame, repeat_window: str = REPEAT_WINDOW) -> DataFrame:
-    """Drop rows equal in every page-score column to one that arrived within ``repeat_window``.
+def new_rows(batch: DataFrame, earlier: DataFrame | None, repeat_window: str = REPEAT_WINDOW) -> DataFrame:
+    """The distinct page-score rows of a batch that did not land before, with the time they first landed.
 
-    The watermark is on arrival time, so state for a row is kept for
-    ``repeat_window`` after it landed, whatever its score time.
+    Rows are equal if they agree in every page-score column, null with null and
+    NaN with NaN. ``earlier`` rows count if they landed up to ``repeat_window``
+    before the batch's first row. Landing times come from the files, so a backlog
+    read after a long stop is judged as if it had been read at once.
     """
     columns = [f.name for f in PAGE_SCORES_SCHEMA.fields]
-    return (
-        stream.withWatermark("arrived_at", repeat_window)
-        .dropDuplicatesWithinWatermark(columns)
-        .select(*columns)
-    )
+    distinct = batch.groupBy(*columns).agg(F.min("landed_at").alias("landed_at"))
+    first = batch.agg(F.min("landed_at").alias("first")).first()["first"] if earlier is not None else None
+    if first is None:
+        return distinct
+    recent = earlier.where(F.col("landed_at") >= F.lit(first) - F.expr(f"INTERVAL {repeat_window}"))
+    known = recent.select(F.struct(*columns).alias("known"))
+    return distinct.join(known, F.struct(*[distinct[c] for c in columns]) == known["known"], "left_anti")
 
 
 def start_dedup(
     stream: DataFrame, out_path: str, checkpoint: str, repeat_window: str = REPEAT_WINDOW, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Append first copies to a Parquet table; the file sink's log makes replays no-ops."""
-    writer = dedup_update(stream, repeat_window).writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_until_caught_up(writer, checkpoint, processing_time)
+    """Write the first copy of every row to a Parquet table."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(batch.sparkSession, out_path).where(F.col(BATCH) < batch_id) if batch_id else None
+        write_batch(new_rows(batch, earlier, repeat_window), out_path, batch_id)
+
+    return run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint, processing_time)
 
 
 # -- latest score per page -------------------------------------------------------
 
 
 def _batch_latest(batch: DataFrame) -> DataFrame:
-    rows = nan_to_null(batch.drop("arrived_at")).where(
+    rows = nan_to_null(batch.drop("landed_at")).where(
         F.col("pdf_id").isNotNull() & F.col("discipline").isNotNull() & F.col("page_num").isNotNull()
     )
     values = [c for c in rows.columns if c not in PAGE_KEY]
@@ -192,24 +162,15 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     return merged.select(*PAGE_KEY, *[F.col("r").getField(c).alias(c) for c in values])
 
 
-def latest_scores_table(spark: SparkSession, out_root: str) -> ChangeLog:
-    return ChangeLog(spark, out_root, merge_latest)
-
-
-def start_latest_scores(
-    stream: DataFrame, out_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY, processing_time: str | None = None
-) -> StreamingQuery:
-    """Append each micro-batch's latest row per page key; readers merge by score time."""
-    table = latest_scores_table(stream.sparkSession, out_root)
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: table.append(_batch_latest(batch), batch_id, compact_every)
-    )
+def start_latest_scores(stream: DataFrame, out_root: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Keep each micro-batch's latest row per page key; readers merge by score time."""
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(_batch_latest(batch), out_root, batch_id))
     return run_until_caught_up(writer, checkpoint, processing_time)
 
 
 def read_latest_scores(spark: SparkSession, out_root: str) -> DataFrame:
     columns = [f.name for f in PAGE_SCORES_SCHEMA.fields]
-    return latest_scores_table(spark, out_root).read().select(*columns)
+    return merge_latest(read_batches(spark, out_root)).select(*columns)
 
 
 # -- late rows ---------------------------------------------------------------------
@@ -218,7 +179,7 @@ def read_latest_scores(spark: SparkSession, out_root: str) -> DataFrame:
 ARRIVAL_BLOCK_ROWS = 1 << 20
 
 
-def late_page_scores(pages: DataFrame, allowed_lateness: str = HOURLY_LATENESS, block_rows: int = ARRIVAL_BLOCK_ROWS) -> DataFrame:
+def late_page_scores(pages: DataFrame, allowed_lateness: str = ALLOWED_LATENESS, block_rows: int = ARRIVAL_BLOCK_ROWS) -> DataFrame:
     """Flag rows whose score time is behind the event-time watermark at their arrival.
 
     Arrival order is the order rows were written: file modification time,

@@ -18,9 +18,9 @@ from folio.operators.tools import tool_rows
 from folio.plans import ingest_jobs, stream_jobs
 from folio.sources.score_files import quarantine_rows
 from folio.sources.tables import PAGE_SCORES_SCHEMA, SCORE_BATCHES_SCHEMA
-from folio.streaming import ingest_stream
+from folio.streaming import document_refresh, ingest_stream
 from folio.streaming import page_streams as ps
-from folio.streaming.versioned import VersionedTable
+from folio.streaming.batch_parts import read_batches, write_batch
 from oracle import data_dir
 
 PAGE_COLUMNS = [f.name for f in PAGE_SCORES_SCHEMA.fields]
@@ -135,7 +135,7 @@ def test_incremental_ingest_equals_batch_ingest_across_restarts(spark):
     for f in files:
         land([f], landing)
         stream = ingest_stream.score_file_stream(spark, landing, max_files_per_trigger=1)
-        ingest_stream.start_incremental_ingest(stream, pages, compact_every=2, **roots)
+        ingest_stream.start_incremental_ingest(stream, pages, **roots)
     ingest_stream.start_incremental_ingest(ingest_stream.score_file_stream(spark, landing), pages, **roots)
     streamed = ingest_stream.read_curated(spark, roots["curated_root"])
     all_files = spark.read.schema(SCORE_BATCHES_SCHEMA).parquet(os.path.join(tables, "score_batches.parquet"))
@@ -145,14 +145,11 @@ def test_incremental_ingest_equals_batch_ingest_across_restarts(spark):
     assert _rows(quarantined) == _rows(quarantine_rows(all_files))
 
 
-def test_versioned_table_commit_is_idempotent(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="folio-versions-"))
-    assert table.read() is None
-    table.commit(spark.range(3), 0)
-    table.commit(spark.range(5), 0)
-    table.commit(spark.range(7), 1)
-    assert table.latest_version() == 1 and table.read().count() == 7
-    assert table.read(0).count() == 3
+def test_a_replayed_batch_has_one_effect(spark, scratch_dir):
+    for batch_id, rows in [(0, 3), (0, 5), (1, 7), (1, 7)]:
+        write_batch(spark.range(rows), scratch_dir, batch_id)
+    counts = read_batches(spark, scratch_dir).groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in counts} == {0: 5, 1: 7}
 
 
 def test_late_flags_match_a_sequential_scan(spark):
@@ -181,21 +178,6 @@ def test_nan_scores_count_as_missing_in_latest(spark):
     assert nan_to_null(df).first()["overall_score_pymupdf"] is None
 
 
-def test_change_log_merges_committed_batches_and_compacts(spark):
-    from folio.streaming.changelog import ChangeLog
-    from folio.streaming.page_streams import latest_by_batch
-
-    log = ChangeLog(spark, tempfile.mkdtemp(prefix="folio-log-"), latest_by_batch(["k"]))
-    assert log.read() is None
-    log.append(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
-    log.append(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
-    log.append(spark.createDataFrame([("a", 99)], "k string, v long"), 1)
-    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 2), ("b", 1)]
-    log.compact()
-    log.append(spark.createDataFrame([("b", 3)], "k string, v long"), 2)
-    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 2), ("b", 3)]
-
-
 def test_long_running_stream_picks_up_new_files(spark, pages_path):
     _, files = split_file(pages_path, 2)
     landing, state = tempfile.mkdtemp(prefix="folio-land-"), tempfile.mkdtemp(prefix="folio-state-")
@@ -212,12 +194,13 @@ def test_long_running_stream_picks_up_new_files(spark, pages_path):
     assert streamed.count() == quality.latest_page_scores(spark.read.parquet(pages_path)).count()
 
 
-def test_hourly_volume_accepts_rows_up_to_72_hours_late(spark):
+def test_hourly_volume_counts_rows_however_late(spark):
     schema = pa.schema([("pdf_id", pa.string()), ("discipline", pa.string()), ("page_num", pa.int32()), ("scored_at", pa.timestamp("us", tz="UTC"))])
     t = dt.datetime(2025, 6, 10, 12, 30, tzinfo=dt.timezone.utc)
     batches = [
         [("a", "x", 1, t)],
         [("b", "x", 1, t - dt.timedelta(hours=10)), ("c", "x", 1, t - dt.timedelta(hours=100))],
+        [("d", "x", 1, t - dt.timedelta(days=20)), ("e", "x", 1, t)],
     ]
     landing, state = tempfile.mkdtemp(prefix="folio-land-"), tempfile.mkdtemp(prefix="folio-state-")
     out, checkpoint = os.path.join(state, "out"), os.path.join(state, "checkpoint")
@@ -226,7 +209,23 @@ def test_hourly_volume_accepts_rows_up_to_72_hours_late(spark):
         ps.start_hourly_volume(ps.page_score_stream(spark, landing), out, checkpoint)
     got = {r["window_start"].replace(tzinfo=None): r["pages"] for r in ps.read_hourly_volume(spark, out).collect()}
     hour = t.replace(minute=0, tzinfo=None)
-    assert got == {hour: 1, hour - dt.timedelta(hours=10): 1}
+    late = [dt.timedelta(hours=10), dt.timedelta(hours=100), dt.timedelta(days=20)]
+    assert got == {hour: 2, **{hour - lateness: 1 for lateness in late}}
+
+
+def test_dedup_judges_a_backlog_by_landing_time(spark, scratch_dir):
+    """Repeats within an hour of each other are dropped although the stream stood still for days between them."""
+    schema = pa.schema([("pdf_id", pa.string()), ("perplexity_marker", pa.float64())])
+    landing = tempfile.mkdtemp(prefix="folio-land-")
+    rows = [("a", None), ("a", float("nan")), ("b", 1.0)]
+    for i, minute in enumerate([0, 30, 59]):
+        name = os.path.join(landing, f"p{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in [*rows, (f"new {i}", 0.0)]], schema=schema), name)
+        os.utime(name, (1_700_000_000 + 60 * minute,) * 2)
+        stream = ps.page_score_stream(spark, landing, max_files_per_trigger=1)
+        ps.start_dedup(stream, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    found = [r["pdf_id"] for r in spark.read.parquet(f"{scratch_dir}/out").collect()]
+    assert sorted(found) == ["a", "a", "b", "new 0", "new 1", "new 2"]
 
 
 def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
@@ -237,3 +236,43 @@ def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
         assert job(spark, scratch_dir).count() == job(spark, source).count() > 0
     with pytest.raises(AnalysisException):
         stream_jobs.streaming_discipline_means(spark, f"{scratch_dir}/missing")
+
+
+@pytest.mark.parametrize("files_per_batch", [2, None])
+def test_document_refresh_recomputes_only_changed_documents(spark, scratch_dir, files_per_batch):
+    tables = data_dir("sf0.01")
+    table = pq.read_table(os.path.join(tables, "score_batches.parquet")).slice(0, 6)
+    pages = spark.read.parquet(os.path.join(tables, "page_scores.parquet"))
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "root")
+    os.mkdir(landing)
+
+    def apply(numbers):
+        for i in numbers:
+            pq.write_table(table.slice(i % 6, 1), os.path.join(landing, f"file-{i}.parquet"))
+        stream = ingest_stream.score_file_stream(spark, landing, max_files_per_trigger=files_per_batch)
+        document_refresh.start_document_refresh(stream, pages, root)
+        return _rows(document_refresh.read_documents(spark, root))
+
+    def recomputed():
+        written = read_batches(spark, f"{root}/documents")
+        return {r["batch"]: r["count"] for r in written.groupBy("batch").count().collect()}
+
+    apply([0])
+    published = len(document_refresh.read_documents(spark, root).collect())
+    found = apply([3, 1, 5, 4, 2])
+    files = spark.createDataFrame(table.to_pandas(), SCORE_BATCHES_SCHEMA)
+    curated = ingest.ingest_score_batches(pages, files)
+    tools = ("pymupdf", "marker", "mineru")
+    want = curated.groupBy("filename", "discipline").agg(
+        F.count("*"), *[F.avg(f"{m}_{t}") for m in ("overall_score", "word_count") for t in tools], F.max("scored_at")
+    )
+    for got, expected in zip(found, _rows(want), strict=True):
+        assert got[:3] + got[-1:] == expected[:3] + expected[-1:]
+        assert [v is None for v in got] == [v is None for v in expected]
+        assert [v or 0 for v in got[3:-1]] == pytest.approx([v or 0 for v in expected[3:-1]])
+    counts = recomputed()
+    assert counts.pop(0) == published
+    assert 0 < max(counts.values()) < published / 2
+    # The same files again, under other names, change nothing.
+    assert apply(range(6, 12)) == found
+    assert recomputed() == {0: published, **counts}
