@@ -2,6 +2,7 @@
 
     python -m folio list
     python -m folio run document_results --tables /data/tables --out /data/out/documents
+    python -m folio run export_selection --tables /data/tables --out /data/out/law --set discipline=Law --set lo=0.8
 
 The tables folder holds ``page_scores.parquet``, ``doc_metadata.parquet``,
 ``markdown_files.parquet``, ``pdf_files.parquet`` and ``score_batches.parquet``
@@ -34,6 +35,20 @@ def jobs() -> dict:
     return found
 
 
+def parameters(job, settings: list[str]) -> dict:
+    """Job parameters from ``name=value`` texts, each in the type of the parameter's default."""
+    known = inspect.signature(job).parameters
+    chosen = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in list(known)[2:]:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {', '.join(list(known)[2:]) or 'none'}")
+        default = known[name].default
+        # Whole-number defaults of real parameters, such as a least mean, accept decimals.
+        chosen[name] = value if default is None or isinstance(default, str) else float(value) if "." in value else type(default)(value)
+    return chosen
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="folio")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -45,6 +60,7 @@ def main(argv=None) -> None:
     run.add_argument("--mode", default="errorifexists")
     run.add_argument("--master", default=None)
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
+    run.add_argument("--set", action="append", default=[], dest="settings", help="name=value parameter of the job, such as a filter")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -56,7 +72,8 @@ def main(argv=None) -> None:
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(master=args.master, app_name=f"folio-{args.job}", conf=conf)
-    registry[args.job](spark, args.tables).write.mode(args.mode).parquet(args.out)
+    job = registry[args.job]
+    job(spark, args.tables, **parameters(job, args.settings)).write.mode(args.mode).parquet(args.out)
 
 
 if __name__ == "__main__":

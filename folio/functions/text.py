@@ -49,16 +49,21 @@ def line_count(text: Column) -> Column:
     return (F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit(""))) + 1).cast("long")
 
 
-def word_count(text: Column) -> Column:
-    """Runs of non-white-space characters; null for null or empty text.
+def words(text: Column | str) -> Column:
+    """Runs of non-white-space characters, in order.
 
     Every white-space character is mapped to a space with ``translate`` and
     the text split on single spaces; the non-empty pieces are the words.
-    This gives the same count as matching :data:`WORD` without running a
+    This gives the same words as matching :data:`WORD` without running a
     regular expression over the text.
     """
-    spaced = F.translate(usable_text(text), WHITESPACE, " " * len(WHITESPACE))
-    return F.size(F.filter(F.split(spaced, " "), lambda piece: piece != F.lit(""))).cast("long")
+    spaced = F.translate(text, WHITESPACE, " " * len(WHITESPACE))
+    return F.filter(F.split(spaced, " "), lambda piece: piece != F.lit(""))
+
+
+def word_count(text: Column) -> Column:
+    """Number of :func:`words`; null for null or empty text."""
+    return F.size(words(usable_text(text))).cast("long")
 
 
 def char_count(text: Column) -> Column:

@@ -122,20 +122,22 @@ def extraction_coverage(pages: DataFrame, meta: DataFrame, texts: DataFrame, pdf
     )
 
 
-def inspect_documents(docs: DataFrame, texts: DataFrame, pdfs: DataFrame, tools=TOOLS) -> DataFrame:
-    """Per document and tool: rounded scores, PDF availability and Markdown statistics.
+def inspect_files(rows: DataFrame, texts: DataFrame, pdfs: DataFrame, keys=("filename", "discipline"), tools=TOOLS) -> DataFrame:
+    """Per document or page and tool: its rounded scores, and PDF availability and Markdown statistics of the document.
+
+    ``keys`` are the columns that name a row, with filename and discipline among them.
 
     Scores come from :func:`folio.operators.reshape.tool_scores` (overall and criteria to 3 decimals, word count truncated, perplexity to
     2 decimals). Markdown statistics are computed on the text side first, so
     only counts are joined.
     """
-    keys = ["filename", "discipline", "tool"]
-    scores = tool_scores(docs, tools)
+    scores = tool_scores(rows, tools, keys)
     with_pdf = attach_pdf(scores, pdfs)
     stats = markdown_stats(usable_markdown(texts)).select(*FILE_KEYS, "lines", "words", "chars")
-    joined = with_pdf.join(stats, keys, "left")
+    joined = with_pdf.join(stats, list(FILE_KEYS), "left")
     return joined.select(
         *keys,
+        "tool",
         "overall_score",
         "word_count",
         "perplexity",

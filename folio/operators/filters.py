@@ -108,14 +108,11 @@ def search_filename(df: DataFrame, pattern: str | None) -> DataFrame:
 
 
 def drill_down_columns(df: DataFrame) -> list[str]:
-    """First page-number column, every column with the word ``score`` (any type), first word count.
-
-    ``score`` must be a whole word of the name, so ``scored_at`` is not a score.
-    """
+    """First page-number column, every column with ``score`` in its name (of any type, so ``scored_at`` too), first word count."""
     names = df.columns
     words = [n.lower().replace("_", " ") for n in names]
     page = next((n for n, w in zip(names, words) if "page" in w and "num" in w), None)
-    scores = [n for n, w in zip(names, words) if "score" in w.split()]
+    scores = [n for n, w in zip(names, words) if "score" in w]
     count = next((n for n, w in zip(names, words) if "word" in w and "count" in w), None)
     return [c for c in [page, *scores, count] if c is not None]
 

@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from folio.functions.columns import CRITERIA, TOOLS, criterion_column, nan_to_null, null_if_nan, overall_column, q
+from folio.functions.columns import (
+    CRITERIA,
+    TOOLS,
+    clean,
+    criterion_column,
+    nan_to_null,
+    null_if_nan,
+    overall_column,
+    q,
+    word_count_column,
+)
 from folio.operators.keys import metadata_key, page_key
 
 PAGE_KEY = ("pdf_id", "discipline", "page_num")
@@ -130,6 +140,17 @@ def latest_page_scores(pages: DataFrame, keys=PAGE_KEY, time_col: str = "scored_
     return latest.select(*[q(c) if c in keys else F.col("__row").getField(c).alias(c) for c in pages.columns])
 
 
+def latest_word_counts(pages: DataFrame, keys=PAGE_KEY, time_col: str = "scored_at", tools=TOOLS) -> DataFrame:
+    """Each page key with every tool's word count of its latest score.
+
+    When rows tie on the latest time, each tool's count is the greatest among them.
+    """
+    # Structs compare by time first; a null count is the smallest.
+    latest = {word_count_column(t): F.max(F.struct(q(time_col), clean(pages, word_count_column(t)).alias("n"))) for t in tools}
+    counted = pages.where(_key_present(keys)).groupBy(*[q(k) for k in keys])
+    return counted.agg(*[value.getField("n").alias(name) for name, value in latest.items()])
+
+
 def overall_score_consistency(pages: DataFrame, tools=TOOLS) -> DataFrame:
     """Rows and tools whose reported overall differs from the mean of its five criteria by more than 1e-9."""
     structs = []

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folio.functions.columns import CRITERIA, TOOLS, criterion_column, overall_column, perplexity_column, word_count_column
 from folio.functions.text import WORD
-from folio.operators import corpus
+from folio.operators import corpus, text_comparison
 from folio.operators.joins import attach_markdown as _attach_markdown
 from folio.operators.joins import attach_pdf as _attach_pdf
 from folio.operators.keys import metadata_key, page_key
-from folio.operators.quality import latest_page_scores
+from folio.operators.quality import latest_word_counts
 from folio.plans import results
-from folio.plans.analysis_jobs import LATEST_PAGE_SCORES_SQL
 from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     KEYED_METADATA_SQL,
+    PAGE_RESULTS_SQL,
     TOOL_VALUES_SQL,
     key_sql,
     keyed_pages_sql,
@@ -111,7 +111,10 @@ def discipline_text_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 _JUDGE_WORDS_SQL = " UNION ALL ".join(
-    f"SELECT {key_sql('pdf_id')} AS filename, discipline, '{t}' AS tool, {word_count_column(t)} AS w FROM ({LATEST_PAGE_SCORES_SQL}) l"
+    f"""SELECT {key_sql('pdf_id')} AS filename, discipline, '{t}' AS tool, max({word_count_column(t)}) AS w
+    FROM (SELECT * FROM page_scores WHERE pdf_id IS NOT NULL AND discipline IS NOT NULL AND page_num IS NOT NULL
+          QUALIFY rank() OVER (PARTITION BY pdf_id, discipline, page_num ORDER BY scored_at DESC) = 1) l
+    GROUP BY pdf_id, discipline, page_num"""
     for t in TOOLS
 )
 
@@ -129,7 +132,7 @@ def word_count_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Judge page word counts of each document against its Markdown's words, per tool."""
     pages = Tables(spark, tables).page_scores()
     needed = ["pdf_id", "discipline", "page_num", "scored_at", *[word_count_column(t) for t in TOOLS]]
-    latest = page_key(latest_page_scores(pages.select(*needed)))
+    latest = page_key(latest_word_counts(pages.select(*needed)))
     return corpus.word_count_agreement(latest, corpus.markdown_stats(_texts(spark, tables)))
 
 
@@ -199,7 +202,68 @@ LEFT JOIN ({MARKDOWN_STATS_SQL}) s ON s.tool = tl.tool AND s.discipline = d.disc
 
 def inspect_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Per result document and tool: rounded scores, PDF availability and text statistics."""
-    return corpus.inspect_documents(_docs(spark, tables), _texts(spark, tables), _pdfs(spark, tables))
+    return corpus.inspect_files(_docs(spark, tables), _texts(spark, tables), _pdfs(spark, tables))
+
+
+INSPECT_PAGES_SQL = INSPECT_DOCUMENTS_SQL.replace("SELECT d.filename, d.discipline,", "SELECT d.filename, d.discipline, d.page_num,").replace(
+    DOCUMENT_RESULTS_SQL, PAGE_RESULTS_SQL
+)
+
+
+def inspect_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per result page and tool: the page's rounded scores beside its document's files and text statistics."""
+    t = Tables(spark, tables)
+    pages = results.page_results(t.page_scores(), t.metadata())
+    return corpus.inspect_files(pages, _texts(spark, tables), _pdfs(spark, tables), ("filename", "discipline", "page_num"))
+
+
+# -- comparing the tools' texts ------------------------------------------------
+
+TOOL_TEXT_OVERLAP_SQL = f"""
+WITH texts AS (SELECT filename, discipline, tool, regexp_extract_all(content, '{WORD}') AS words FROM ({_USABLE_SQL}) u),
+     counts AS (SELECT filename, discipline, tool, word, count(*) AS n
+                FROM (SELECT filename, discipline, tool, unnest(words) AS word FROM texts) w GROUP BY ALL),
+     common AS (SELECT a.filename, a.discipline, a.tool AS tool_a, b.tool AS tool_b, sum(least(a.n, b.n)) AS n
+                FROM counts a JOIN counts b USING (filename, discipline, word) GROUP BY ALL)
+SELECT a.filename, a.discipline, a.tool AS tool_a, b.tool AS tool_b, len(a.words)::BIGINT AS words_a, len(b.words)::BIGINT AS words_b,
+       coalesce(c.n, 0)::BIGINT AS common_words,
+       CASE WHEN len(a.words) + len(b.words) > 0 THEN 2 * coalesce(c.n, 0) / (len(a.words) + len(b.words)) END AS overlap
+FROM texts a JOIN texts b USING (filename, discipline)
+LEFT JOIN common c ON c.filename = a.filename AND c.discipline = a.discipline AND c.tool_a = a.tool AND c.tool_b = b.tool
+WHERE (a.tool, b.tool) IN ({', '.join(str(pair) for pair in text_comparison.PAIRS)})
+"""
+
+
+def tool_text_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each pair of tools agrees on the words of each document."""
+    return text_comparison.text_overlap(_texts(spark, tables))
+
+
+def lost_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages that one tool extracted from a document and another tool lost."""
+    return text_comparison.lost_passages(_texts(spark, tables))
+
+
+BEST_TEXT_CORPUS_SQL = f"""
+WITH scores AS (SELECT filename, discipline, tl.tool, avg({per_tool_sql(overall_column)}) AS overall_score
+                FROM ({keyed_pages_sql()}) p CROSS JOIN {TOOL_VALUES_SQL} GROUP BY ALL)
+SELECT u.filename, u.discipline, u.tool, s.overall_score, u.content
+FROM ({_USABLE_SQL}) u JOIN {TOOL_VALUES_SQL} ON tl.tool = u.tool
+LEFT JOIN scores s ON s.filename = u.filename AND s.discipline = u.discipline AND s.tool = u.tool
+QUALIFY row_number() OVER (PARTITION BY u.filename, u.discipline
+                           ORDER BY round(s.overall_score, 9) DESC NULLS LAST, tl.tool_order) = 1
+"""
+
+
+def best_text_corpus(spark: SparkSession, tables: str, out_path: str | None = None) -> DataFrame:
+    """Write one text per document, from the tool the judge scored best on it, and read the table back.
+
+    Without ``out_path`` the table goes to a new folder under the session's
+    ``spark.checkpoint.dir``.
+    """
+    out_path = out_path or os.path.join(shared_dir(spark), "best_text_corpus", uuid.uuid4().hex)
+    results.write_table(text_comparison.best_texts(_texts(spark, tables), page_key(Tables(spark, tables).page_scores())), out_path)
+    return spark.read.parquet(out_path)
 
 
 # -- export -------------------------------------------------------------------

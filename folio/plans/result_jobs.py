@@ -179,7 +179,7 @@ def search_filename(spark: SparkSession, tables: str, pattern: str = "ARCADIA_EX
 LARGEST_DOCUMENT = "extracted_oai_proceedings_example_org_vol_0000001"
 
 DOCUMENT_PAGES_SQL = (
-    f"SELECT page_num, {', '.join(SCORE_COLUMNS)}, word_count_pymupdf FROM ({enriched_sql()}) e "
+    f"SELECT page_num, {', '.join(SCORE_COLUMNS)}, scored_at, word_count_pymupdf FROM ({enriched_sql()}) e "
     f"WHERE filename = '{LARGEST_DOCUMENT}'"
 )
 
@@ -429,6 +429,45 @@ def export_documents_csv(spark: SparkSession, tables: str, out_dir: str | None =
     return _read_export(spark, export.export_documents_csv(_docs(spark, tables), out_dir))
 
 
+EXPORT_SELECTION_SQL = f"""
+SELECT * FROM ({DOCUMENT_RESULTS_SQL}) d
+WHERE discipline = 'History' AND overall_score_pymupdf BETWEEN 0.5 AND 1.0
+  AND greatest({', '.join(f'word_count_{t}' for t in TOOLS)}) >= 200 AND regexp_matches(filename, '^EXTRACTED_OAI', 'i')
+"""
+
+
+def export_selection(
+    spark: SparkSession,
+    tables: str,
+    discipline: str = "History",
+    score: str = "overall_score_pymupdf",
+    lo: float = 0.5,
+    hi: float = 1.0,
+    min_words: float = 200,
+    name: str = "^EXTRACTED_OAI",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Filter the documents, write them, their pages and their summary, and return the documents.
+
+    ``out_dir`` (by default a new folder under the session's ``spark.checkpoint.dir``)
+    gets the selected documents as the Parquet table ``documents``, documents and
+    pages as CSV with display headers, and ``summary`` as JSON. All of them rest on
+    the one written table.
+    """
+    out_dir = out_dir or os.path.join(shared_dir(spark), "selections", uuid.uuid4().hex)
+    t = Tables(spark, tables)
+    docs = results.document_results(t.page_scores(), t.metadata(), discipline, min_words=min_words, pattern=name)
+    results.write_table(flt.filter_score_range(docs, score, lo, hi), f"{out_dir}/documents", mode="errorifexists")
+    selected = spark.read.parquet(f"{out_dir}/documents")
+    pages = flt.filter_discipline(nan_to_null(t.page_scores()), discipline)
+    # Pages are narrowed to the selection before metadata joins them.
+    chosen = _pages_of_documents(_page_key(pages), selected)
+    export.export_documents_csv(selected, out_dir)
+    export.export_pages_csv(_enrich_pages(chosen, flt.filter_discipline(t.metadata(), discipline)), out_dir)
+    agg.document_summary(selected, score).write.json(f"{out_dir}/summary")
+    return selected
+
+
 def export_pages_csv(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Write every page result with display headers as CSV and read the export back."""
     out_dir = out_dir or os.path.join(shared_dir(spark), "exports", uuid.uuid4().hex)

@@ -73,6 +73,10 @@ PAIRS = [
     (C.attach_pdf, C.ATTACH_PDF_SQL),
     (C.inspect_documents, C.INSPECT_DOCUMENTS_SQL),
     (C.export_markdown_corpus, C.EXPORT_MARKDOWN_CORPUS_SQL),
+    (C.inspect_pages, C.INSPECT_PAGES_SQL),
+    (C.tool_text_overlap, C.TOOL_TEXT_OVERLAP_SQL),
+    (C.best_text_corpus, C.BEST_TEXT_CORPUS_SQL),
+    (R.export_selection, R.EXPORT_SELECTION_SQL),
     (S.streaming_discipline_means, S.STREAMING_DISCIPLINE_MEANS_SQL),
     (S.streaming_hourly_volume, S.STREAMING_HOURLY_VOLUME_SQL),
     (S.streaming_dedup_page_scores, S.STREAMING_DEDUP_PAGE_SCORES_SQL),
@@ -81,7 +85,7 @@ PAIRS = [
 
 # Jobs that keep "any one" of several rows tied on the latest score time; the
 # odd tables hold such ties, so only the tie-free scales are compared exactly.
-TIE_DEPENDENT = {"latest_page_scores", "streaming_latest_scores", "word_count_agreement"}
+TIE_DEPENDENT = {"latest_page_scores", "streaming_latest_scores"}
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[job.__name__ for job, _ in PAIRS])
