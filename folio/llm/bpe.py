@@ -75,7 +75,7 @@ class BpeTokenizer:
         self.automaton.make_automaton()
         # The next shorter token that a token starts with, or -1.
         self.shorter = [next((keys[k[:n]] for n in range(len(k) - 1, 0, -1) if k[:n] in keys), -1) for k in map(key, order)]
-        self.compatible = Remembered(self._compatible, 1_000_000)
+        self.compatible = Remembered(self._compatible)
 
         # The offset table: token i is tokens[offsets[i]:offsets[i + 1]].
         special = {t["id"]: t["content"] for t in spec["added_tokens"]}
@@ -142,6 +142,11 @@ class BpeTokenizer:
         ids = self.ids
         return [ids[t] for t in found]
 
+    def forget(self) -> None:
+        """Free what is remembered of words, as a worker process outlives its tasks."""
+        for remembered in (self.compatible, self.pieces, self.chunks):
+            remembered.clear()
+
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by a space, as for a vocabulary that names no decoder."""
         tokens, offsets = self.tokens, self.offsets
@@ -215,6 +220,7 @@ def encode_and_decode(
             yield pd.DataFrame(
                 {"id": frame["id"], "token_ids": [c[0] for c in coded], "decoded": [c[1] for c in coded]}
             )
+        tokenizer.forget()
 
     chosen = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     # Ids travel as text: pandas would turn whole numbers with nulls into fractions.

@@ -186,7 +186,7 @@ def train_language_field(
         F.col(lang_col).alias("lang"), F.explode(F.split(F.col(text_col), "\n")).alias("line")
     )
     line = F.substring("line", 1, max_passage_chars)
-    hashed = lines.where(F.length("line") > 20).select("lang", line.alias("line"), F.xxhash64(line).alias("key"))
+    hashed = lines.where(F.col("line").rlike(r"\p{L}{2}")).select("lang", line.alias("line"), F.xxhash64(line).alias("key"))
     # Hashes are evenly spread: the lowest part of their range, sized by the number
     # of different lines, holds about twice the lines needed and few rows move.
     wanted = 2.0 * max_passages_per_language + 100

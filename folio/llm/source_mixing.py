@@ -19,6 +19,7 @@ from folio.llm.frames import documents, word_count
 MOST_COPIES = 2
 # Documents whose rounding shares one sorted run; larger groups of equal size are split.
 RUN_DOCUMENTS = 10_000
+SIZE_PARTS = 16
 
 
 def source_targets(
@@ -75,9 +76,13 @@ def balance(histogram: DataFrame, targets: DataFrame, steps: int = 16, checkpoin
     )
     relative, rate = F.col("size") / F.col("mean_size"), _rate(F.col("tilt"), F.col("size") / F.col("mean_size"))
     words = F.col("size") * F.col("n")
+    # A source's sizes are dealt out, so that no task sums a whole source.
+    part = F.pmod(F.xxhash64("size"), F.lit(SIZE_PARTS)).cast("int")
+    histogram = histogram.withColumn("part", part)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SIZE_PARTS - 1))).alias("part")
     for step in range(1, steps + 1):
         sums = (
-            histogram.join(state, "source_key")
+            histogram.join(state.select("*", parts), ["source_key", "part"])
             .groupBy("source_key", "mean_size", "target", "tilt", "low", "high")
             .agg(
                 (F.sum(words * rate) - F.col("target")).alias("gap"),
@@ -108,7 +113,7 @@ def _close_gaps(rounded: DataFrame) -> DataFrame:
     movable = rounded.where("size > 0").join(gaps, "source_key").where(
         F.when(grows, F.col("copies") < MOST_COPIES).otherwise(F.col("copies") > 0)
     )
-    picks = [F.max_by(F.struct("size", "row"), F.struct(F.xxhash64("doc_id", F.lit(i)), "row")) for i in range(3)]
+    picks = [F.max_by(F.struct("size", "draw", "row"), F.struct(F.xxhash64("draw", F.lit(i)), "row")) for i in range(3)]
     candidates = (
         movable.groupBy("source_key", "gap", F.floor(F.log2("size")).alias("size_class"))
         .agg(F.array_distinct(F.array(*picks)).alias("picks"))
@@ -144,7 +149,8 @@ def mix_sources(
 
     A null source is a source of its own. Null and empty texts have size 0 and
     no copies. Repeated rows and ids are separate documents. The choice depends
-    on hashes of the ids, so reruns agree.
+    on hashes of ids and texts, so reruns agree, however the input is split; among
+    documents alike in both, any may get the copies.
     """
     key = F.when(F.col(source_col).isNull(), "").otherwise(F.concat(F.lit("="), F.col(source_col)))
     sized = docs.select(
@@ -152,6 +158,8 @@ def mix_sources(
         key.alias("source_key"),
         F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
+        # Decides what rounding does to a document, alike for every split of the input.
+        F.xxhash64(id_col, text_col).alias("draw"),
         F.monotonically_increasing_id().alias("row"),
     ).checkpoint()
     histogram = sized.groupBy("source_key", "size").agg(F.count("*").alias("n"))
@@ -175,8 +183,8 @@ def mix_sources(
         .withColumn("runs", F.ceil(F.col("n") / RUN_DOCUMENTS))
         .drop("tilt", "mean_size", "n")
     )
-    run = F.pmod(F.xxhash64("doc_id", "row"), F.col("runs"))
-    in_run = Window.partitionBy("source_key", "size", "run").orderBy(F.xxhash64("doc_id"), "row")
+    run = F.pmod("draw", F.col("runs"))
+    in_run = Window.partitionBy("source_key", "size", "run").orderBy("draw", "row")
     place = F.row_number().over(in_run)
     offset = F.col("start") - F.floor("start")
     rounded = (

@@ -31,7 +31,15 @@ FIRST_LETTERS = "^"
 TARGETS = frozenset("you your yourself he she they him her them du dich dir ihr euch tu te toi vous usted ustedes".split())
 NEGATIONS = frozenset("not never no nobody nicht kein keine niemals pas jamais aucun nunca jamás ningún".split())
 REPORTS = frozenset("said says called wrote quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
-THREATS = frozenset("kill hurt destroy beat töten schlagen vernichten tuer frapper détruire matar golpear destruir".split())
+# Verbs of violence: their stems, and the endings that each language gives them.
+VIOLENCE = {
+    "kill|hurt|destroy|beat|shoot|stab|murder|strangl": "|s|e|es|ed|ing|ting|bed|bing",
+    "töt|erschieß|erstech|erwürg|vernicht|verprügl|ermord": "e|en|est|et|st|t|ete",
+    "tuer|frapper|détruir|étrangler|égorger": "|e|ai|as|a|ons|ez|ont|ais|ait",
+    "matar|golpear|destruir|disparar|estrangular": "|é|ás|á|emos|éis|án|te|lo|los|la|las",
+}
+VIOLENT = regex.compile("|".join(f"(?:{stems})(?:{endings})" for stems, endings in VIOLENCE.items()))
+THREATS = frozenset("schlagen frappe détruis étrangle égorge golpeo destruyo disparo estrangulo".split())
 INSULTS = frozenset("idiot moron stupid loser pathetic worthless scum trash disgusting".split())
 
 # Symbols that the lexical transducer emits.
@@ -82,6 +90,8 @@ class ToxicityGrammar:
         weight = max((self.weights.get(key, 0.0) for key in [token, *stems]), default=0.0)
         if weight:
             return INSULT, weight
+        if VIOLENT.fullmatch(token):
+            return THREAT, 1.0
         for words, symbol in ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT)):
             if token in words:
                 return symbol, 1.0
@@ -171,6 +181,33 @@ def fit_factors(sample: DataFrame, weights: dict[str, float], assumed_documents:
     return factors
 
 
+def labelled_texts(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 10_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``max_documents`` labelled documents with different texts.
+
+    Documents are chosen by the smallest hash of their text, from ids and hashes
+    alone, so that no other text leaves its partition. Documents without id, text or
+    label are ignored; a text with several labels is toxic if one says so.
+    """
+    hashed = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"))
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic"))
+    chosen = (
+        hashed.join(known, "id")
+        .groupBy("key")
+        .agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"), F.min("id").alias("id"))
+        .orderBy("key")
+        .limit(max_documents)
+    )
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), ["id", "key"]).select("text", "toxic")
+
+
 def learn_insults(
     labelled: DataFrame,
     text_col: str = "text",
@@ -183,17 +220,20 @@ def learn_insults(
 ) -> ToxicityGrammar:
     """Learn which words and word beginnings mark toxic documents, and how much each kind of match counts.
 
-    Uses at most ``max_documents`` different labelled texts, those with the
-    smallest hash, and considers the ``max_marks`` words and beginnings whose
+    ``labelled`` has texts and labels of whole documents. Uses at most
+    ``max_documents`` different ones, those with the smallest hash, and considers the ``max_marks`` words and beginnings whose
     documents are toxic far more often than chance allows. Rows without text or
     label are ignored; without any toxic row only the built-in words count.
     """
+    keyed = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("int").alias("toxic")
+    )
+    # At most ``max_documents`` hashes; only their texts move.
+    chosen = keyed.groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy("key").limit(max_documents)
     sample = (
-        labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-        .groupBy(F.xxhash64(text_col).alias("key"))
-        .agg(F.max((F.col(label_col) == 1).cast("int")).alias("toxic"), F.min(text_col).alias("text"))
-        .orderBy("key")
-        .limit(max_documents)
+        keyed.drop("toxic")
+        .join(F.broadcast(chosen), "key")
+        .dropDuplicates(["key"])
         .select("key", "toxic", "text", F.array_distinct(F.split(F.lower("text"), NOT_LETTERS)).alias("words"))
         .persist()
     )
@@ -252,8 +292,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0
     docs = documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = bucket_of_id(F.col("doc_id")) == 2
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id")
-    scored = score_toxicity(docs.select("doc_id", "text"), learn_insults(labelled))
+    grammar = learn_insults(labelled_texts(docs.where(~held_out), labels))
+    scored = score_toxicity(docs.select("doc_id", "text"), grammar)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
