@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.bpe import encode_and_decode
@@ -21,28 +21,50 @@ from folio.llm.source_mixing import mix_sources
 from folio.llm.suffix_dedup import remove_repeated_passages
 from folio.session import ensure_shared_dir
 
+KEY = "_row_key"
+
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and name the language of those without one.
 
-    Where no document tells its language, none can be learned and the names stay null.
+    Null texts are dropped with them. Where no document tells its language, none can
+    be learned and the names stay null.
     """
-    found = identify_languages(docs, train_language_field(docs))
+    found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), train_language_field(docs))
     known = F.col("lang_pred") != UNKNOWN
-    kept = found.where(known | F.col("text").rlike(r"\p{L}"))
-    return kept.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key made from all their columns.
+
+    Unlike a row number, it is the same whenever and however the documents are read,
+    so a lost executor can't mix documents up. Only equal rows share a key.
+    """
+    return docs.withColumn(KEY, F.xxhash64(*docs.columns))
+
+
+def _first_of_key(joined: DataFrame) -> DataFrame:
+    """One row of each key. After a join on the key, equal rows already stand together."""
+    return joined.withColumn("_place", F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))).where("_place = 1")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    numbered = docs.withColumn("row_number_", F.monotonically_increasing_id())
-    groups = link_near_duplicates(numbered, id_col="row_number_")
-    first = groups.where(F.col("row_number_") == F.col("component_id")).select("row_number_")
-    return numbered.join(first, "row_number_", "left_semi").select(docs.columns)
+    """Keep one document of every group of near duplicates, repeated rows among them.
+
+    Documents without a word, null texts too, have no duplicates and stay.
+    """
+    keyed = _keyed(docs)
+    groups = link_near_duplicates(keyed, id_col=KEY)
+    chosen = groups.where(F.col(KEY) == F.col("component_id")).select(KEY)
+    return _first_of_key(keyed.join(chosen, KEY, "left_semi")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that documents share, and drop documents of which nothing is left."""
+    """Cut passages that documents share, and drop documents of which nothing is left.
+
+    Repeated rows share all of their text, which goes if it is long enough.
+    """
     cut = remove_repeated_passages(docs, keep=tuple(docs.columns))
     # A cut may split a character; its halves go.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
@@ -51,15 +73,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources asks for."""
-    numbered = docs.withColumn("row_number_", F.monotonically_increasing_id())
-    mixed = mix_sources(numbered, id_col="row_number_").where("copies > 0").select("row_number_", "copies")
-    taken = numbered.join(mixed, "row_number_")
-    return taken.withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """Take each document as often as the mix of sources asks for.
+
+    A null source is a source of its own; null and empty texts are not taken.
+    Repeated rows get their copies together.
+    """
+    keyed = _keyed(docs)
+    mixed = mix_sources(keyed, id_col=KEY).groupBy(KEY).agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    taken = _first_of_key(keyed.join(mixed, KEY))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; a null or blank text has none."""
     ids = F.when(F.col("token_ids") != "", F.split("token_ids", " ")).otherwise(F.expr("cast(array() as array<string>)"))
     return encode_and_decode(docs).select("doc_id", ids.cast("array<int>").alias("token_ids"))
 
