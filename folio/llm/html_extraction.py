@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,7 +35,8 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 RAW = frozenset("script style textarea title noscript template iframe svg math xmp".split())
-FURNITURE = frozenset("head nav footer aside form button select dialog menu option".split())
+FURNITURE = frozenset("head nav footer aside button select dialog menu option".split())
+HEAD_PARTS = frozenset("head title base link meta script style noscript template".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disclaimer|disqus|footer|masthead|menu|modal"
     r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe"
@@ -54,19 +55,45 @@ CLOSES = {
 }
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+class Place:
+    """A tag path: its last label and the path before it. Equal paths are one object."""
+
+    __slots__ = ("label", "before", "depth", "longer")
+
+    def __init__(self, label: str = "", before: Place | None = None):
+        self.label, self.before = label, before
+        self.depth = before.depth + 1 if before else 0
+        self.longer: dict[str, Place] = {}
+
+    def then(self, label: str) -> Place:
+        if label not in self.longer:
+            self.longer[label] = Place(label, self)
+        return self.longer[label]
+
+
+def text_blocks(page: str) -> Iterator[tuple[Place, str, int]]:
     """Blocks of text outside furniture tags, in page order: tag path, text, letters inside links."""
-    stack: list[tuple[str, bool, str]] = []  # open elements, whether they are inside furniture, and their tag in paths
+    root = Place()
+    stack: list[tuple[str, bool, Place]] = []  # open elements, whether they are inside furniture, and their path
+    open_tags: Counter[str] = Counter()
     words: list[str] = []
-    linked, path, at = 0, (), 0
+    linked, path, at = 0, None, 0
+
+    def pop() -> str:
+        tag = stack.pop()[0]
+        open_tags[tag] -= 1
+        return tag
+
     while at < len(page):
         token = TOKEN.match(page, at)
         at = token.end()
         tag = (token["tag"] or "").lower()
+        # The end of a page's head may be left out: anything that can't stand in it ends it.
+        if stack and stack[-1][0] == "head" and (tag and tag not in HEAD_PARTS or (token["text"] or "").strip()):
+            pop()
         if token["text"]:
             if not (stack and stack[-1][1]):
-                if not path:
-                    path = tuple(label for t, _, label in stack if t not in INLINE)
+                path = path or (stack[-1][2] if stack else root)
                 words.append(token["text"])
                 linked += len(token["text"]) if any(t == "a" for t, *_ in stack[-3:]) else 0
             continue
@@ -77,10 +104,10 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag not in INLINE:
             if text := " ".join(html.unescape("".join(words)).split()):
                 yield path, text, linked
-            words, linked, path = [], 0, ()
+            words, linked, path = [], 0, None
         if token["close"]:
-            if any(t == tag for t, *_ in stack):
-                while stack.pop()[0] != tag:
+            if open_tags[tag]:
+                while pop() != tag:
                     pass
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -88,60 +115,65 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag not in VOID and not token["rest"].endswith("/"):
             if tag not in INLINE:
                 ends = CLOSES.get(tag, ())
-                while stack and (stack[-1][0] in ("p", *ends) or stack[-1][0] in INLINE and any(t == "p" for t, *_ in stack)):
-                    stack.pop()
+                while stack and (stack[-1][0] in ("p", *ends) or stack[-1][0] in INLINE and open_tags["p"]):
+                    pop()
             names = " ".join(filter(None, (x for m in CLASS_OR_ID.findall(token["rest"]) for x in m)))
-            page_header = tag == "header" and not any(t in CONTENT for t, *_ in stack)
+            page_header = tag == "header" and not any(open_tags[t] for t in CONTENT)
             named = names and tag not in CONTENT and tag not in ("html", "body") and FURNITURE_NAMES.search(names)
             hidden = tag in FURNITURE or page_header or bool(stack and stack[-1][1])
-            stack.append((tag, hidden, tag + NAMED + names if named else tag))
+            around = stack[-1][2] if stack else root
+            label = f"{tag}{NAMED}{names}" if named or tag == "form" else tag
+            stack.append((tag, hidden, around if tag in INLINE else around.then(label)))
+            open_tags[tag] += 1
     if text := " ".join(html.unescape("".join(words)).split()):
         yield path, text, linked
 
 
 def content_containers(
-    weights: dict[tuple[str, ...], float], bare: dict[tuple[str, ...], float], prose: set[tuple[str, ...]], least_share: float
-) -> set[tuple[str, ...]]:
+    weights: dict[Place, float], bare: dict[Place, float], prose: set[Place], least_share: float
+) -> set[Place]:
     """The containers that hold a page's content, given the weight of each one's own blocks.
 
     ``bare`` is the part of it that stands in no element of the container, and
     ``prose`` are the containers with paragraphs or headings of their own.
     """
-    own = defaultdict(float, weights)
+    own = dict(weights)
     for container in weights:
-        while container and container[:-1] not in own:
-            container = container[:-1]
+        while container.before and container.before not in own:
+            container = container.before
             own[container] = 0.0
-    outer_first = sorted(own, key=len)
+    outer_first = sorted(own, key=lambda container: container.depth)
+    root = outer_first[0]
 
-    def with_nested(of: dict[tuple[str, ...], float]) -> dict[tuple[str, ...], float]:
+    def with_nested(of: dict[Place, float]) -> dict[Place, float]:
         sums = dict(of)
         for container in reversed(outer_first):
-            if container:
-                sums[container[:-1]] += sums[container]
+            if container.before:
+                sums[container.before] += sums[container]
         return sums
 
     whole = with_nested(own)
-    half = whole[()] / 2
-    article = max((c for c in outer_first if c and c[-1] in CONTENT), key=whole.__getitem__, default=())
-    around_article = {article[:depth] for depth in range(len(article))}
+    half = whole[root] / 2
+    article = max((c for c in outer_first if c.label in CONTENT), key=whole.__getitem__, default=root)
+    around_article, around = set(), article.before
+    while around:
+        around_article.add(around)
+        around = around.before
     furniture = {
-        c
-        for c in outer_first
-        if c and NAMED in c[-1] and whole[c] - bare.get(c, 0.0) <= half and c not in around_article
+        c for c in outer_first if NAMED in c.label and whole[c] - bare.get(c, 0.0) <= half and c not in around_article
     }
-    share = {(): 1.0}
+    share = {root: 1.0}
     for container in outer_first[1:]:
-        share[container] = share[container[:-1]] * (NAMED_SHARE if container in furniture else 1.0)
+        share[container] = share[container.before] * (NAMED_SHARE if container in furniture else 1.0)
     own = {c: weight * share[c] for c, weight in own.items()}
     whole_text = with_nested(own)
     # An article of most of the page's text says itself where the content ends.
     apart = around_article if whole[article] > half else set()
     least = least_share * max(own.values())
-    content: set[tuple[str, ...]] = set()
+    content: set[Place] = set()
     for container in outer_first:
-        parts_count = container in prose and container not in apart or container[-1:] and container[-1] in CONTENT
-        inside = container and container not in furniture and container[:-1] in content
+        parts_count = container in prose and container not in apart or container.label in CONTENT
+        inside = container not in furniture and container.before in content
         if inside or (whole_text if parts_count else own)[container] >= least:
             content.add(container)
     return content
@@ -157,23 +189,23 @@ def main_text(page: str | None, least_share: float = 0.1) -> str:
     weight of an article or of a container with paragraphs or headings, so a
     title and an introduction stay with their sections.
 
-    An element named like furniture has a fiftieth of its weight and must reach the
-    threshold by itself. The name of a layout doesn't count: of an element around
+    A form, or an element named like furniture, has a fiftieth of its weight and must
+    reach the threshold by itself. The name of a layout doesn't count: of an element around
     the main article or around blocks with most of the page's text.
     """
     blocks = []
-    weights: dict[tuple[str, ...], float] = defaultdict(float)
-    bare: dict[tuple[str, ...], float] = defaultdict(float)
+    weights: dict[Place, float] = defaultdict(float)
+    bare: dict[Place, float] = defaultdict(float)
     prose = set()
     for path, text, linked in text_blocks(page or ""):
         weight = max(len(text) - 2 * linked, 0) + 10 * len(PUNCTUATION.findall(text))
-        container = path[:-1]
-        if path and NAMED in path[-1]:
+        container = path.before or path
+        if NAMED in path.label:
             container = path
             bare[container] += weight
         blocks.append((container, text))
         weights[container] += weight
-        if path and path[-1] in PROSE:
+        if path.label in PROSE:
             prose.add(container)
     content = content_containers(weights, bare, prose, least_share) if blocks else set()
     return "\n\n".join(text for container, text in blocks if container in content)

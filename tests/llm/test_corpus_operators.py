@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +178,27 @@ def test_layout_names_do_not_hide_the_main_text(start, end):
     assert html_extraction.main_text(page) == "\n\n".join(paragraphs)
 
 
+def test_pages_may_leave_out_end_tags_or_stand_in_a_form():
+    text = "The article, which has a sentence or two. And another, as long as this."
+    article = f"<article><h1>Title</h1><p>{text}</article>"
+    search = "<form action='/find'><label>Find pages, people and places.</label></form>"
+    for page in (
+        f"<html><head><title>t</title><meta charset='utf-8'><body>{article}",
+        f"<head><title>t</title>{article}",
+        f"<body>{search}{article}<form><p>Your comment, please.</p></form></body>",
+        f"<body><form method='post'><nav>Home</nav>{article}</form></body>",
+    ):
+        assert html_extraction.main_text(page) == f"Title\n\n{text}"
+
+
+def test_deeply_nested_and_long_pages():
+    started = time.process_time()
+    assert html_extraction.main_text("<div>" * 20_000 + "Deep, indeed." + "</div>" * 20_000) == "Deep, indeed."
+    assert html_extraction.main_text("<div>word, " * 20_000).count("word,") == 20_000
+    assert html_extraction.main_text(f"<p>{'word, ' * 200_000}</p>").count("word,") == 200_000
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("around", ["article", "main", "div"])
 @pytest.mark.parametrize("part, block", [("section", "p"), ("ul", "li"), ("blockquote", "p")])
 def test_title_and_introduction_stay_with_a_long_part(around, part, block):
