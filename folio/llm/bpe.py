@@ -20,7 +20,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import ahocorasick
@@ -142,11 +141,6 @@ class BpeTokenizer:
         ids = self.ids
         return [ids[t] for t in found]
 
-    def forget(self) -> None:
-        """Free what is remembered of words, as a worker process outlives its tasks."""
-        for remembered in (self.compatible, self.pieces, self.chunks):
-            remembered.clear()
-
     def decode(self, ids: list[int]) -> str:
         """Tokens joined by a space, as for a vocabulary that names no decoder."""
         tokens, offsets = self.tokens, self.offsets
@@ -182,18 +176,6 @@ class BpeTokenizer:
         return " ".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(specification: str) -> BpeTokenizer:
-    """The tokenizer of a specification, built once per worker process.
-
-    Its tables live as long as the process, so the garbage collector need not
-    visit them again.
-    """
-    tokenizer = BpeTokenizer(specification)
-    gc.freeze()
-    return tokenizer
-
-
 def read_specification(path: str | None = None) -> str:
     """Text of a tokenizer file; by default word_bpe_49k.json in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -214,13 +196,15 @@ def encode_and_decode(
     specification = docs.sparkSession.sparkContext.broadcast(read_specification(tokenizer_path))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(specification.value)
+        tokenizer = BpeTokenizer(specification.value)
         for frame in slices(frames):
             coded = [tokenizer.round_trip(text or "") for text in frame["text"]]
             yield pd.DataFrame(
                 {"id": frame["id"], "token_ids": [c[0] for c in coded], "decoded": [c[1] for c in coded]}
             )
-        tokenizer.forget()
+        # The process outlives the task, and its next task may need the memory.
+        del tokenizer
+        gc.collect()
 
     chosen = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     # Ids travel as text: pandas would turn whole numbers with nulls into fractions.

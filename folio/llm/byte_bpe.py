@@ -17,6 +17,7 @@ token files for training.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -44,7 +45,7 @@ SPACE_THEN_SPACE = regex.compile(rf" (?:{SPACE}|$)")
 CHARACTERS_AT_ONCE = 4_000_000
 BYTES_AT_ONCE = 1_000_000
 TOKENS_AT_ONCE = 1_000_000
-MAX_REMEMBERED_CHUNKS = 400_000
+MAX_REMEMBERED_WORDS = 600_000
 
 MERGE_WORDS = """
 WITH RECURSIVE state(spot, token, done) AS (
@@ -102,8 +103,7 @@ class ByteTokenizer:
         ]
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.whole = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
-        self.chunk_ids: dict[str, bytes] = {}
-        self.chunk_bytes: dict[str, bytes] = {}
+        self.words: dict[str, tuple[bytes, bytes]] = {}
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": "", "memory_limit": "1GB"})
         # Bytes are kept as text of the characters U+0000 to U+00FF, which aggregates in order.
         vocabulary = pa.table({"token": [*ranks.values()], "symbols": [token.decode("latin-1") for token in ranks]})
@@ -162,24 +162,30 @@ class ByteTokenizer:
     def round_trip(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Packed ids of whole texts, and the bytes decoded from them.
 
-        Every different chunk is encoded and decoded once and then remembered. If
+        Every different word is encoded and decoded once and then remembered. If
         too many are, the older half is forgotten.
         """
-        if len(self.chunk_ids) > MAX_REMEMBERED_CHUNKS:
-            kept = len(self.chunk_ids) // 2
-            self.chunk_ids = dict(islice(self.chunk_ids.items(), kept, None))
-            self.chunk_bytes = dict(islice(self.chunk_bytes.items(), kept, None))
+        known = self.words
+        if len(known) > MAX_REMEMBERED_WORDS:
+            known = self.words = dict(islice(known.items(), len(known) // 2, None))
         cut = [_chunks(text) for text in texts]
-        new = list(set().union(*cut).difference(self.chunk_ids))
+        unknown = set().union(*cut).difference(known)
         # Most chunks are a single word of letters.
-        words_of = [[chunk] if chunk[1:].isalpha() and chunk[0] == " " else WORDS.findall(chunk) for chunk in new]
-        ids = self.encode_words(set().union(*words_of))
-        packed = [b"".join([ids[word] for word in words]) for words in words_of]
-        self.chunk_ids.update(zip(new, packed))
+        several = {chunk: WORDS.findall(chunk) for chunk in unknown if not chunk[1:].isalpha() or chunk[0] != " "}
+        new = list(unknown.difference(several).union(*several.values()).difference(known))
+        ids = self.encode_words(new)
+        packed = [ids[word] for word in new]
         for part in _portions(packed, 4 * TOKENS_AT_ONCE):
-            self.chunk_bytes.update(zip(new[part], self.decode(packed[part])))
-        ids_of, bytes_of = self.chunk_ids.__getitem__, self.chunk_bytes.__getitem__
-        return [(b"".join(map(ids_of, chunks)), b"".join(map(bytes_of, chunks))) for chunks in cut]
+            known.update(zip(new[part], zip(packed[part], self.decode(packed[part]))))
+        joined = {}
+        for chunk, words in several.items():
+            coded = [known[word] for word in words]
+            joined[chunk] = b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])
+        found = []
+        for chunks in cut:
+            coded = [known.get(chunk) or joined[chunk] for chunk in chunks]
+            found.append((b"".join([c[0] for c in coded]), b"".join([c[1] for c in coded])))
+        return found
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that packed ids stand for; ids outside the vocabulary stand for none."""
@@ -206,8 +212,14 @@ def _chunks(text: str) -> list[str]:
 
 @lru_cache(maxsize=1)
 def load_tokenizer(ranks_text: str) -> ByteTokenizer:
-    """The tokenizer of a rank file's text, built once per worker process."""
-    return ByteTokenizer(ranks_text)
+    """The tokenizer of a rank file's text, built once per worker process.
+
+    Its tables live as long as the process, so the garbage collector need not
+    visit them again.
+    """
+    tokenizer = ByteTokenizer(ranks_text)
+    gc.freeze()
+    return tokenizer
 
 
 def read_ranks(path: str | None = None) -> str:

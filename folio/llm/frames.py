@@ -20,13 +20,21 @@ ROWS_PER_SLICE = 256
 MAX_REMEMBERED_WORDS = 250_000
 
 
+def few_rows_at_once(spark: SparkSession, rows: int = 1000) -> None:
+    """Lower a session's number of rows per Arrow batch to ``rows``, as whole texts are large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars.
 
     Also sees to it that the session has a shared folder, where the operators
-    cut long lineages.
+    cut long lineages, and sends few texts to Python at once.
     """
     ensure_shared_dir(spark)
+    few_rows_at_once(spark)
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
