@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.columns import CRITERIA, TOOLS, criterion_column, overall_column
-from folio.operators import models, quality, statistics, tools
+from folio.operators import adjusted_scores, models, quality, statistics, tools, worklist
 from folio.operators.keys import page_key
 from folio.plans import results
 from folio.plans.expected_sql import (
@@ -21,6 +21,7 @@ from folio.plans.expected_sql import (
     PAGES_SQL,
     PAGE_COLUMNS,
     PAGE_RESULTS_SQL,
+    TOOL_VALUES_SQL,
     keyed_pages_sql,
     nan_null_sql,
 )
@@ -413,6 +414,30 @@ def tool_strength_ranking(spark: SparkSession, tables: str) -> DataFrame:
     return statistics.tool_strength_ranking(_pages(spark, tables))
 
 
+def adjusted_tool_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean overall page score of each tool as if all had been judged on every file."""
+    t = Tables(spark, tables)
+    return adjusted_scores.adjusted_tool_scores(results.filtered_pages(t.page_scores()), t.metadata())
+
+
+JUDGING_WORKLIST_SQL = f"""
+WITH pages AS (SELECT trim(pdf_id, ' ') AS pdf_id, page_num, {', '.join(f'{nan_null_sql(overall_column(t))} AS {t}' for t in TOOLS)}
+               FROM page_scores WHERE pdf_id IS NOT NULL AND page_num >= 1),
+     due AS (SELECT pdf_id, unnest(range(1, max(page_num)::BIGINT + 1)) AS page FROM pages GROUP BY pdf_id),
+     judged AS ({' UNION '.join(f"SELECT pdf_id, page_num AS page, '{t}' AS tool FROM pages WHERE {t} IS NOT NULL" for t in TOOLS)}),
+     missing AS (SELECT d.pdf_id, tl.tool, d.page, d.page - row_number() OVER (PARTITION BY d.pdf_id, tl.tool ORDER BY d.page) AS run
+                 FROM due d CROSS JOIN {TOOL_VALUES_SQL} ANTI JOIN judged j
+                 ON j.pdf_id = d.pdf_id AND j.page = d.page AND j.tool = tl.tool)
+SELECT pdf_id, tool, min(page)::INTEGER AS first_page, max(page)::INTEGER AS last_page, count(*)::BIGINT AS pages
+FROM missing GROUP BY pdf_id, tool, run
+"""
+
+
+def judging_worklist(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of pages still to be judged, per document and tool."""
+    return worklist.judging_worklist(Tables(spark, tables).page_scores())
+
+
 def document_score_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """K-means families of result documents by their tools' mean overall scores."""
     return models.document_score_clusters(_docs(spark, tables))

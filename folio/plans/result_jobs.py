@@ -28,7 +28,7 @@ from folio.operators.joins import enrich_pages as _enrich_pages
 from folio.operators.joins import pages_of_documents as _pages_of_documents
 from folio.operators.keys import metadata_key as _metadata_key
 from folio.operators.keys import page_key as _page_key
-from folio.plans import export, results
+from folio.plans import browsing, export, results
 from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     DOCUMENT_TABLE_SQL,
@@ -322,6 +322,26 @@ def page_columns(spark: SparkSession, tables: str) -> DataFrame:
     return projections.page_columns(_pages(spark, tables))
 
 
+BROWSING_ORDER = ["filename", "discipline", "page_num", "title", "abstract", *OVERALL]
+
+BROWSE_PAGE_RESULTS_SQL = f"""
+SELECT position, 1 + position // 25 AS result_page, * EXCLUDE (position)
+FROM (SELECT *, row_number() OVER (ORDER BY {', '.join(f'{c} ASC NULLS LAST' for c in BROWSING_ORDER)}) - 1 AS position
+      FROM ({PAGE_COLUMNS_SQL}) p)
+"""
+
+
+def browse_page_results(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Store the page results in browsing order and return them with their positions.
+
+    :func:`folio.plans.browsing.read_result_page` serves a single result page from
+    ``out_dir``, by default a new folder under ``spark.checkpoint.dir``.
+    """
+    out_dir = out_dir or os.path.join(shared_dir(spark), "browsing", uuid.uuid4().hex)
+    browsing.write_in_order(page_columns(spark, tables), BROWSING_ORDER, out_dir)
+    return browsing.read_in_order(spark, out_dir)
+
+
 def _overall_fill_sql(t: str) -> str:
     parts = " + ".join(criterion_column(c, t) for c in CRITERIA)
     return f"coalesce({overall_column(t)}, ({parts}) / 5.0::DOUBLE) AS {overall_column(t)}"

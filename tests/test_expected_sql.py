@@ -73,6 +73,8 @@ PAIRS = [
     (C.attach_pdf, C.ATTACH_PDF_SQL),
     (C.inspect_documents, C.INSPECT_DOCUMENTS_SQL),
     (C.export_markdown_corpus, C.EXPORT_MARKDOWN_CORPUS_SQL),
+    (A.judging_worklist, A.JUDGING_WORKLIST_SQL),
+    (R.browse_page_results, R.BROWSE_PAGE_RESULTS_SQL),
     (C.inspect_pages, C.INSPECT_PAGES_SQL),
     (C.tool_text_overlap, C.TOOL_TEXT_OVERLAP_SQL),
     (C.best_text_corpus, C.BEST_TEXT_CORPUS_SQL),
