@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.llm.bpe import encode_and_decode
-from folio.llm.frames import documents
+from folio.llm.frames import documents, few_rows_at_once
 from folio.llm.language_id import UNKNOWN, identify_languages, train_language_field
 from folio.llm.ngram_jaccard import link_near_duplicates
 from folio.llm.source_mixing import mix_sources
@@ -30,6 +30,7 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts are dropped with them. Where no document tells its language, none can
     be learned and the names stay null.
     """
+    few_rows_at_once(spark)
     found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), train_language_field(docs))
     known = F.col("lang_pred") != UNKNOWN
     return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
