@@ -22,6 +22,7 @@ from folio.llm.suffix_dedup import remove_repeated_passages
 from folio.session import ensure_shared_dir
 
 KEY = "_row_key"
+BITMAP_CELLS = 1 << 20
 
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,17 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents without a word, null texts too, have no duplicates and stay.
     """
     keyed = _keyed(docs)
-    groups = link_near_duplicates(keyed, id_col=KEY)
-    chosen = groups.where(F.col(KEY) == F.col("component_id")).select(KEY)
-    return _first_of_key(keyed.join(chosen, KEY, "left_semi")).select(docs.columns)
+    first = F.max(F.col(KEY) == F.col("component_id")).alias("first")
+    groups = link_near_duplicates(keyed, id_col=KEY).groupBy(KEY).agg(first, F.count("*").alias("rows")).checkpoint()
+    # Most documents stay and need no shuffle: a bitmap of fixed size tells which may not.
+    cell, bit = F.pmod(F.col(KEY), F.lit(BITMAP_CELLS)), F.pmod(F.shiftright(KEY, 32), F.lit(64)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marks = groups.where("NOT first OR rows > 1").groupBy(cell.alias("_cell")).agg(F.bit_or(mark).alias("_marks"))
+    marked = keyed.withColumn("_cell", cell).join(F.broadcast(marks), "_cell", "left")
+    doubtful = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
+    chosen = groups.where("first").select(KEY)
+    decided = _first_of_key(marked.where(doubtful).join(chosen, KEY, "left_semi"))
+    return marked.where(~doubtful).select(docs.columns).unionAll(decided.select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
