@@ -15,7 +15,10 @@ from folio.llm.frames import SPACE_RUN, documents, words_of
 
 NOT_SYMBOLS = r"[^#*$%&|<>]+"
 NOT_SEPARATORS = r"[^|»›·•]+"
-SENTENCE_MARK = r"[.!?,:;…。！？]"
+SENTENCE_MARK = r"[.!?,:;…。、，！？：；।॥؟،؛۔።፣՝։]"
+
+# Scripts whose prose separates sentences by spaces or marks of its own.
+UNPUNCTUATED_SCRIPT = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 # Phrases of page furniture that survive text extraction.
 BOILERPLATE = (
@@ -34,7 +37,7 @@ def _line_fails(
     return (
         (symbols > length * F.lit(max_symbol_share))
         | (line.rlike("[|»›·•]") & (separators >= 3) & (separators * 25 >= length))
-        | ((length >= min_unpunctuated_chars) & ~line.rlike(SENTENCE_MARK))
+        | ((length >= min_unpunctuated_chars) & ~line.rlike(SENTENCE_MARK) & ~line.rlike(UNPUNCTUATED_SCRIPT))
         | ((length <= max_boilerplate_chars) & line.rlike(BOILERPLATE))
     )
 

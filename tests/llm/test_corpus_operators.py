@@ -112,6 +112,16 @@ def test_symbol_lines_are_removed_and_prose_is_kept(spark):
     assert {r["doc_id"]: r["kept"] for r in quality_rules.clean_lines(docs).collect()} == {1: True, 2: False}
 
 
+def test_long_lines_of_prose_are_kept_in_every_script(spark):
+    # Made-up prose: Hindi ends sentences with a danda, Thai with a space.
+    hindi = "\n".join(f"यह पुस्तक संख्या {i} के बारे में एक लंबा वाक्य है जिसे हमने परीक्षा के लिए यहाँ पर ध्यान से लिखा है।" for i in range(9))
+    thai = "\n".join(f"หนังสือเล่มที่ {i} นี้เขียนขึ้นเพื่อ การทดสอบ และมีประโยคยาว ที่ไม่มี เครื่องหมายวรรคตอน เหมือนภาษาอื่น ๆ ในโลก" for i in range(9))
+    bare = "\n".join(" ".join(f"word{i}x{j}" for i in range(20)) for j in range(9))
+    docs = spark.createDataFrame([(1, hindi), (2, thai), (3, bare)], "doc_id bigint, text string")
+    rows = {r["doc_id"]: (r["lost_share"], r["cleaned_text"]) for r in quality_rules.clean_lines(docs).collect()}
+    assert rows == {1: (0.0, hindi), 2: (0.0, thai), 3: (1.0, "")}
+
+
 def test_tokens_equal_the_tokenizers_library(spark, texts):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
