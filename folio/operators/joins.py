@@ -17,6 +17,9 @@ from folio.operators.keys import metadata_key, page_key
 
 _M = "__meta_"
 
+# Repeated metadata keys are sent to every task up to this size, and shuffled beyond it.
+MAX_BROADCAST_BYTES = 64 << 20
+
 
 def _suffix_clashes(pages: DataFrame, meta: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
     """Give columns present on both sides (other than the keys) ``_x`` / ``_y``."""
@@ -51,6 +54,33 @@ def enrich_pages(pages: DataFrame, meta: DataFrame) -> DataFrame:
     return joined.select(*[pages[c] for c in pages.columns], *[right[c] for c in meta_cols])
 
 
+def repeat_pages(pages: DataFrame, meta: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Each page row as often as :func:`enrich_pages` returns it, without the columns of metadata.
+
+    Only keys that metadata holds twice or more change anything. They are measured
+    first, with one aggregate of metadata: without any, the pages stay as they are;
+    if few, pages meet them without a shuffle.
+    """
+    pages = page_key(pages)
+    keys = metadata_key(meta).where(F.col("filename").isNotNull())
+    repeated = (
+        keys.groupBy(F.col("filename").alias(_M + "filename"), F.col("discipline").alias(_M + "discipline"))
+        .count()
+        .where(F.col("count") > 1)
+    )
+    row_bytes = F.octet_length(_M + "filename") + F.coalesce(F.octet_length(_M + "discipline"), F.lit(0)) + 64
+    size = repeated.agg(F.sum(row_bytes * F.col("count"))).first()[0]
+    if size is None:
+        return pages
+    right = repeated.select(
+        _M + "filename", _M + "discipline", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count"))).alias("copy")
+    ).drop("copy")
+    if size <= max_broadcast_bytes:
+        right = F.broadcast(right)
+    same = (pages["filename"] == right[_M + "filename"]) & pages["discipline"].eqNullSafe(right[_M + "discipline"])
+    return pages.join(right, same, "left").select(*[pages[c] for c in pages.columns])
+
+
 def pages_of_documents(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """Pages whose filename belongs to some document, on filename alone.
 

@@ -33,7 +33,7 @@ SCORES_SQL = [criterion_column(c, t) for t in TOOLS for c in CRITERIA] + [overal
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
-    return results.page_results(t.page_scores(), t.metadata())
+    return results.result_pages(t.page_scores(), t.metadata())
 
 
 def _docs(spark: SparkSession, tables: str) -> DataFrame:

@@ -69,6 +69,11 @@ def _pages(spark: SparkSession, tables: str) -> DataFrame:
     return results.page_results(t.page_scores(), t.metadata())
 
 
+def _score_pages(spark: SparkSession, tables: str) -> DataFrame:
+    t = Tables(spark, tables)
+    return results.result_pages(t.page_scores(), t.metadata())
+
+
 # -- result tables -----------------------------------------------------------
 
 def document_results(spark: SparkSession, tables: str) -> DataFrame:
@@ -257,7 +262,7 @@ PAGE_SUMMARY_SQL = (
 
 def page_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Headline numbers of the page results: count, page-weighted mean pymupdf score, files."""
-    return agg.page_summary(_pages(spark, tables), "overall_score_pymupdf")
+    return agg.page_summary(_score_pages(spark, tables), "overall_score_pymupdf")
 
 
 SCORE_HISTOGRAM_SQL = " UNION ALL ".join(
@@ -270,7 +275,7 @@ SCORE_HISTOGRAM_SQL = " UNION ALL ".join(
 
 def score_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Page counts per 0.05-wide bin of each tool's overall score."""
-    return agg.score_histogram(_pages(spark, tables), OVERALL, 20)
+    return agg.score_histogram(_score_pages(spark, tables), OVERALL, 20)
 
 
 SCORE_BY_DISCIPLINE_SQL = (
@@ -281,7 +286,7 @@ SCORE_BY_DISCIPLINE_SQL = (
 
 def score_by_discipline(spark: SparkSession, tables: str) -> DataFrame:
     """Mean pymupdf overall score and scored pages per discipline over the page results."""
-    return agg.score_by_discipline(_pages(spark, tables), "overall_score_pymupdf")
+    return agg.score_by_discipline(_score_pages(spark, tables), "overall_score_pymupdf")
 
 
 SCORE_BY_PAGE_NUMBER_SQL = (
@@ -293,7 +298,7 @@ SCORE_BY_PAGE_NUMBER_SQL = (
 
 def score_by_page_number(spark: SparkSession, tables: str, min_count: int = 5) -> DataFrame:
     """Mean pymupdf overall score per page number with at least five scored pages."""
-    return agg.score_by_page_number(_pages(spark, tables), "overall_score_pymupdf", min_count)
+    return agg.score_by_page_number(_score_pages(spark, tables), "overall_score_pymupdf", min_count)
 
 
 # -- projections and paging --------------------------------------------------
@@ -428,7 +433,7 @@ PAGE_SCORE_SERIES_SQL = " UNION ALL ".join(
 
 def page_score_series(spark: SparkSession, tables: str) -> DataFrame:
     """Every score of every result page as a long table, for score-by-page series."""
-    return reshape.page_score_series(_pages(spark, tables))
+    return reshape.page_score_series(_score_pages(spark, tables))
 
 
 

@@ -20,7 +20,7 @@ from folio.operators.filters import (
     filter_score_range,
     search_filename,
 )
-from folio.operators.joins import enrich_pages
+from folio.operators.joins import enrich_pages, repeat_pages
 from folio.operators.keys import page_key
 
 
@@ -87,6 +87,15 @@ def page_results(
     return enrich_pages(filtered_pages(pages, discipline, page_lo, page_hi, min_overall, min_words, pattern), meta)
 
 
+def result_pages(pages: DataFrame, meta: DataFrame) -> DataFrame:
+    """The rows of :func:`page_results` with its page columns only, for reports on scores.
+
+    Metadata adds no page and takes none away, but repeats a page that several of its
+    rows match.
+    """
+    return repeat_pages(filtered_pages(pages), meta)
+
+
 def filtered_pages(
     pages: DataFrame,
     discipline: str | None = None,

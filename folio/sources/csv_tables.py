@@ -72,20 +72,30 @@ def infer_schema(raw: DataFrame, null_tokens=PANDAS_NULL_TOKENS, text_columns=TE
     return StructType(fields)
 
 
-def _text_columns(files: DataFrame) -> DataFrame:
+def _text_columns(files: DataFrame, declared=()) -> DataFrame:
     """Every record's fields as text, found by name in each file's own header.
 
-    Has a column for each name in some header; a nameless one is ``_c0``.
+    Has a column for each name in some header; a nameless one is ``_c0``. Names that
+    differ only in case are one column, named as in ``declared`` or else as first
+    found. Where one header has several of them, the declared spelling counts.
     """
     files = files.select("path", "modification_time", "content")
     found = files.select("content").mapInPandas(header_names, "position int, name string")
     names = [r["name"] for r in found.groupBy("name").agg(F.min("position").alias("at")).orderBy("at", "name").collect()]
-    lookups = {f"field_{i}": [name] for i, name in enumerate(names)}
+    spellings = {}
+    for name in [*[d for d in declared if d in names], *names]:
+        same = spellings.setdefault((name or "_c0").lower(), [])
+        if name not in same:
+            same.append(name)
+    titles = {d.lower(): d for d in declared}
+    lookups = {f"field_{i}": same for i, same in enumerate(spellings.values())}
     fixed = "path string, modification_time timestamp, line_no int, raw string, field_count int, header_count int, has_filename boolean"
     records = files.mapInPandas(
         lambda batches: split_files(batches, lookups), ", ".join([fixed, *[f"{field} string" for field in lookups]])
     )
-    return records.select(*[F.col(field).alias(name or "_c0") for field, (name,) in lookups.items()])
+    return records.select(
+        *[F.col(f"field_{i}").alias(titles.get(key, same[0] or "_c0")) for i, (key, same) in enumerate(spellings.items())]
+    )
 
 
 def _typed(text: Column, dtype: DataType) -> Column:
@@ -104,12 +114,13 @@ def page_scores_from_csv(
     """Headed CSV page-score files (path, modification_time, content) as typed rows, one per record.
 
     Files may order their columns differently or lack some, which are then
-    null. Null tokens and empty fields are null in every column. Columns that
-    ``schema`` doesn't declare follow as text, or are dropped without ``extra``.
+    null; the case of a name doesn't matter. Null tokens and empty fields are
+    null in every column. Columns that ``schema`` doesn't declare follow as text,
+    or are dropped without ``extra``.
     With ``schema=None`` the types are inferred from all rows by
     :func:`infer_schema`.
     """
-    raw = _text_columns(files)
+    raw = _text_columns(files, schema.names if schema is not None else ())
     if schema is None:
         schema = infer_schema(raw, null_tokens)
     declared = {f.name: f.dataType for f in schema.fields}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from folio.functions.csv_records import csv_records
 from folio.plans import export, result_jobs
 from folio.plans.tables import Tables
-from folio.sources.csv_tables import scan_page_scores_csv
+from folio.sources.csv_tables import page_scores_from_csv, scan_page_scores_csv
 from oracle import data_dir
 
 # Made-up score rows for the test, with quoted commas, a quoted line break,
@@ -103,3 +103,12 @@ def test_each_csv_file_is_read_by_its_own_header(spark):
             f.write(text)
     rows = scan_page_scores_csv(spark, folder).select("pdf_id", "page_num", "overall_score_pymupdf", "overall_score_marker", "note")
     assert sorted(map(tuple, rows.collect())) == [("a", 3, 0.1, 0.2, None), ("b", None, 0.3, 0.4, None), ("c", None, None, 0.6, None)]
+
+
+def test_csv_headers_may_differ_in_case(spark):
+    # Made-up files for the test; one header holds a name in two spellings.
+    texts = ["PDF_ID,Discipline,Note\na,Law,x\n", "discipline,pdf_id,NOTE\nArt,b,y\n", "Discipline,pdf_id,discipline\nno,c,yes\n"]
+    files = spark.createDataFrame([(str(i), dt.datetime(2025, 1, 1), t) for i, t in enumerate(texts)], "path string, modification_time timestamp, content string")
+    rows = page_scores_from_csv(files).select("pdf_id", "discipline", "note").collect()
+    assert sorted(map(tuple, rows), key=str) == [("a", "Law", "x"), ("b", "Art", "y"), ("c", "yes", None)]
+    assert page_scores_from_csv(files, schema=None).count() == 3

@@ -1,8 +1,12 @@
 """Physical plans: filters reach the scans, scans read only needed columns, no row-at-a-time Python,
 no cartesian products, and per-group top-k is cut down before the shuffle."""
 
+import os
+
 import pytest
 
+from folio.operators.joins import enrich_pages, repeat_pages
+from folio.operators.keys import metadata_key
 from folio.plans import analysis_jobs as A
 from folio.plans import corpus_jobs as C
 from folio.plans import result_jobs as R
@@ -78,8 +82,6 @@ def test_hot_document_partition_is_split_in_the_enrichment_join(spark):
     splits that document's partition across tasks. Splits follow map-task
     boundaries, so the pages are first spread over several map tasks, as a
     large table's scan would be."""
-    from folio.operators.joins import enrich_pages
-
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -107,3 +109,48 @@ def test_score_reports_read_the_pages_once(spark):
     for job in (R.score_bounds, R.document_summary, R.pagination_info, R.tool_comparison):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation [") == 1
+
+
+SCORE_REPORTS = [
+    R.page_summary,
+    R.score_histogram,
+    R.score_by_discipline,
+    R.score_by_page_number,
+    A.tool_leaderboard,
+    A.tool_discipline_matrix,
+    A.pairwise_tool_wins,
+    A.worst_pages_per_tool,
+]
+
+
+@pytest.mark.parametrize("job", SCORE_REPORTS, ids=[j.__name__ for j in SCORE_REPORTS])
+def test_score_reports_never_shuffle_page_rows(spark, job):
+    """Between the scan of the pages and the first reduction of their rows lies no exchange of them."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = planned(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))).split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for at, line in enumerate(plan):
+        if "FileScan" in line and "page_scores" in line:
+            above = [i for i, other in enumerate(plan[:at]) if " Exchange " in other or "- Exchange" in other]
+            reduced = [i for i, other in enumerate(plan[:at]) if "partial_" in other or "WindowGroupLimit" in other or "HashAggregate" in other]
+            assert not above or max(reduced) > max(above)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_pages_repeat_as_often_as_metadata_matches(spark, max_bytes):
+    pages = spark.createDataFrame(
+        [("a", "Law", 1), ("a", "Law", 1), ("b", None, 2), ("c", "Art", 3), (None, "Art", 4)], "filename string, discipline string, page_num int"
+    )
+    ids = [("a", "Law"), ("a", "Law"), ("a", "Law"), ("b", None), ("b", None), ("c", "Art"), (None, "Art"), (None, "Art")]
+    meta = spark.createDataFrame(ids, "id_gotriple string, discipline string")
+    keyed = metadata_key(meta).where("filename is not null")
+    names = {r["id_gotriple"]: r["filename"] for r in keyed.collect()}
+    pages = pages.replace(names, subset=["filename"])
+    expected = enrich_pages(pages, meta).select(pages.columns)
+    found = repeat_pages(pages, meta, max_broadcast_bytes=max_bytes)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert found.count() == 3 * 2 + 2 + 1 + 1
+    assert repeat_pages(pages, meta.distinct()).count() == 5
