@@ -7,13 +7,17 @@ result is exact.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.columns import CRITERIA, TOOLS, criterion_column, overall_column
-from folio.operators import adjusted_scores, models, quality, statistics, tools, worklist
+from folio.operators import adjusted_scores, cube, models, quality, statistics, tools, worklist
 from folio.operators.keys import page_key
-from folio.plans import results
+from folio.plans import judged_documents, results
 from folio.plans.expected_sql import (
     DOCUMENT_RESULTS_SQL,
     DOUBLE_COLUMNS,
@@ -22,10 +26,13 @@ from folio.plans.expected_sql import (
     PAGE_COLUMNS,
     PAGE_RESULTS_SQL,
     TOOL_VALUES_SQL,
+    key_sql,
     keyed_pages_sql,
     nan_null_sql,
+    utc_sql,
 )
 from folio.plans.tables import Tables
+from folio.session import shared_dir
 
 KEY_SQL = ["pdf_id", "discipline", "page_num"]
 SCORES_SQL = [criterion_column(c, t) for t in TOOLS for c in CRITERIA] + [overall_column(t) for t in TOOLS]
@@ -446,3 +453,48 @@ def document_score_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def predict_page_score(spark: SparkSession, tables: str) -> DataFrame:
     """Held-out accuracy of a per-tool linear model of the overall page score."""
     return models.predict_page_score(page_key(Tables(spark, tables).page_scores()))
+
+
+def score_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean page scores by discipline, language and publication decade, with all subtotals."""
+    t = Tables(spark, tables)
+    return cube.score_cube(results.filtered_pages(t.page_scores()), t.metadata())
+
+
+SCORE_CUBE_SQL = f"""
+SELECT {', '.join(f'grouping({c}) = 0 AS by_{c}' for c in cube.GROUPED)}, {', '.join(cube.GROUPED)},
+  count(*)::BIGINT AS pages, {', '.join(f'avg({overall_column(t)}) AS mean_{t}' for t in TOOLS)}
+FROM (SELECT *, (floor(year / 10) * 10)::INTEGER AS decade FROM ({PAGE_RESULTS_SQL}) p) d
+GROUP BY CUBE ({', '.join(cube.GROUPED)})
+"""
+
+
+def documents_judged_to_date(
+    spark: SparkSession, tables: str, state_root: str | None = None, since: str | None = None
+) -> DataFrame:
+    """Distinct documents judged per discipline, on each day and up to it.
+
+    Summaries of days live under ``state_root``, by default a new folder under
+    ``spark.checkpoint.dir``. Only rows scored from the day ``since`` (UTC) on are read
+    and added to them; without it, all rows.
+    """
+    root = state_root or os.path.join(shared_dir(spark), "documents_judged_to_date", uuid.uuid4().hex)
+    pages = Tables(spark, tables).page_scores()
+    if since:
+        start = dt.datetime.fromisoformat(since).replace(tzinfo=dt.timezone.utc)
+        pages = pages.where(F.col("scored_at") >= F.timestamp_seconds(F.lit(int(start.timestamp()))))
+    judged_documents.add_judged_days(page_key(pages), root)
+    return judged_documents.read_judged_days(spark, root)
+
+
+# Exact numbers; the job's are estimates.
+DOCUMENTS_JUDGED_TO_DATE_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT discipline, {utc_sql('scored_at')}::DATE AS day, filename FROM (
+    SELECT discipline, scored_at, {key_sql('pdf_id')} AS filename FROM page_scores) p
+  WHERE discipline IS NOT NULL AND scored_at IS NOT NULL)
+SELECT d.discipline, d.day, count(DISTINCT s.filename) FILTER (WHERE s.day = d.day)::DOUBLE AS files_on_day,
+  count(DISTINCT s.filename)::DOUBLE AS files_to_date
+FROM (SELECT DISTINCT discipline, day FROM seen) d JOIN seen s ON s.discipline = d.discipline AND s.day <= d.day
+GROUP BY d.discipline, d.day
+"""

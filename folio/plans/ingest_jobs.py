@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from folio.operators import ingest
+from folio.plans.score_release import write_release
 from folio.plans.tables import Tables, stream_path
 from folio.session import shared_dir
 from folio.sources import csv_tables, score_files
@@ -81,3 +82,14 @@ def refresh_document_results(spark: SparkSession, tables: str, state_root: str |
     files = score_file_stream(spark, stream_path(spark, tables, "score_batches"))
     start_document_refresh(files, Tables(spark, tables).page_scores(), root)
     return read_documents(spark, root)
+
+
+def publish_score_release(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Release the scores of the judge's headed CSV files and account for every record, per file.
+
+    The release goes to ``out_dir``, which must not hold one yet; by default to a new
+    folder under ``spark.checkpoint.dir``.
+    """
+    root = out_dir or os.path.join(shared_dir(spark), "publish_score_release", uuid.uuid4().hex)
+    t = Tables(spark, tables)
+    return write_release(t.page_scores_csv(), t.metadata(), root)

@@ -72,12 +72,13 @@ def infer_schema(raw: DataFrame, null_tokens=PANDAS_NULL_TOKENS, text_columns=TE
     return StructType(fields)
 
 
-def _text_columns(files: DataFrame, declared=()) -> DataFrame:
+def _text_columns(files: DataFrame, declared=(), path_column: str | None = None) -> DataFrame:
     """Every record's fields as text, found by name in each file's own header.
 
     Has a column for each name in some header; a nameless one is ``_c0``. Names that
     differ only in case are one column, named as in ``declared`` or else as first
     found. Where one header has several of them, the declared spelling counts.
+    ``path_column`` holds the file's path, in place of any field of that name.
     """
     files = files.select("path", "modification_time", "content")
     found = files.select("content").mapInPandas(header_names, "position int, name string")
@@ -87,6 +88,8 @@ def _text_columns(files: DataFrame, declared=()) -> DataFrame:
         same = spellings.setdefault((name or "_c0").lower(), [])
         if name not in same:
             same.append(name)
+    if path_column:
+        spellings.pop(path_column.lower(), None)
     titles = {d.lower(): d for d in declared}
     lookups = {f"field_{i}": same for i, same in enumerate(spellings.values())}
     fixed = "path string, modification_time timestamp, line_no int, raw string, field_count int, header_count int, has_filename boolean"
@@ -94,6 +97,7 @@ def _text_columns(files: DataFrame, declared=()) -> DataFrame:
         lambda batches: split_files(batches, lookups), ", ".join([fixed, *[f"{field} string" for field in lookups]])
     )
     return records.select(
+        *([F.col("path").alias(path_column)] if path_column else []),
         *[F.col(f"field_{i}").alias(titles.get(key, same[0] or "_c0")) for i, (key, same) in enumerate(spellings.items())]
     )
 
@@ -109,7 +113,11 @@ def _typed(text: Column, dtype: DataType) -> Column:
 
 
 def page_scores_from_csv(
-    files: DataFrame, schema: StructType | None = PAGE_SCORES_SCHEMA, null_tokens=PANDAS_NULL_TOKENS, extra: bool = True
+    files: DataFrame,
+    schema: StructType | None = PAGE_SCORES_SCHEMA,
+    null_tokens=PANDAS_NULL_TOKENS,
+    extra: bool = True,
+    path_column: str | None = None,
 ) -> DataFrame:
     """Headed CSV page-score files (path, modification_time, content) as typed rows, one per record.
 
@@ -118,13 +126,14 @@ def page_scores_from_csv(
     null in every column. Columns that ``schema`` doesn't declare follow as text,
     or are dropped without ``extra``.
     With ``schema=None`` the types are inferred from all rows by
-    :func:`infer_schema`.
+    :func:`infer_schema`. ``path_column`` names a column for each record's file.
     """
-    raw = _text_columns(files, schema.names if schema is not None else ())
+    raw = _text_columns(files, schema.names if schema is not None else (), path_column)
+    paths = [F.col(f"`{path_column}`")] if path_column else []
     if schema is None:
-        schema = infer_schema(raw, null_tokens)
+        schema = infer_schema(raw.drop(*paths), null_tokens)
     declared = {f.name: f.dataType for f in schema.fields}
-    types = declared | ({c: StringType() for c in raw.columns if c not in declared} if extra else {})
+    types = declared | ({c: StringType() for c in raw.columns if c not in declared and c != path_column} if extra else {})
 
     def column(name: str, dtype: DataType) -> Column:
         if name not in raw.columns:
@@ -132,7 +141,7 @@ def page_scores_from_csv(
         text = F.col(f"`{name}`")
         return _typed(F.when(~text.isin(*null_tokens, ""), text), dtype).alias(name)
 
-    return raw.select(*[column(name, dtype) for name, dtype in types.items()])
+    return raw.select(*paths, *[column(name, dtype) for name, dtype in types.items()])
 
 
 def scan_page_scores_csv(

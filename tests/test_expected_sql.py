@@ -53,6 +53,7 @@ PAIRS = [
     (A.rescore_stability, A.RESCORE_STABILITY_SQL),
     (A.discipline_variants, A.DISCIPLINE_VARIANTS_SQL),
     (A.tool_leaderboard, A.TOOL_LEADERBOARD_SQL),
+    (A.score_cube, A.SCORE_CUBE_SQL),
     (A.tool_discipline_matrix, A.TOOL_DISCIPLINE_MATRIX_SQL),
     (A.discipline_tool_ranking, A.DISCIPLINE_TOOL_RANKING_SQL),
     (A.pairwise_tool_wins, A.PAIRWISE_TOOL_WINS_SQL),
