@@ -498,3 +498,8 @@ SELECT d.discipline, d.day, count(DISTINCT s.filename) FILTER (WHERE s.day = d.d
 FROM (SELECT DISTINCT discipline, day FROM seen) d JOIN seen s ON s.discipline = d.discipline AND s.day <= d.day
 GROUP BY d.discipline, d.day
 """
+
+
+def predict_unjudged_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Probable overall scores of pages that the judge hasn't scored, to tell which need it."""
+    return models.predict_unjudged_pages(page_key(Tables(spark, tables).page_scores()))

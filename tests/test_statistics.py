@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,33 @@ def test_page_model_beats_the_mean_when_there_is_signal(spark):
     assert r["train_pages"] + r["test_pages"] == 2000
 
 
+def test_unjudged_pages_get_the_least_squares_prediction(spark):
+    rng = random.Random(5)
+    rows = []
+    for page in range(1, 301):
+        words, perplexity = rng.choice([0, rng.randint(1, 900)]), rng.uniform(2, 90)
+        rows.append(("x", "Law", page, rng.uniform(0.2, 0.8) if page > 40 else None, words, perplexity))
+    open_pages = {r[2]: r for r in rows[:40]}
+    # Page 1 was judged in another row; page 2 is repeated with fewer words; page 3 has no perplexity.
+    rows += [("x", "Law", 1, 0.5, None, None), ("x", "Law", 2, None, -1, 3.0), (None, "Law", 9, None, 5, 5.0)]
+    rows[2] = ("x", "Law", 3, None, 10, float("nan"))
+    pages = spark.createDataFrame(
+        rows, "filename string, discipline string, page_num int, overall_score_marker double, word_count_marker bigint, perplexity_marker double"
+    )
+    found = {r["page_num"]: r for r in models.predict_unjudged_pages(pages).collect()}
+
+    def features(row):
+        return [1.0, math.log1p(row[4]), math.log(row[5]), float(row[4] == 0)]
+
+    judged = [r for r in rows if r[3] is not None and r[4] is not None]
+    weights = np.linalg.lstsq(np.array([features(r) for r in judged]), np.array([r[3] for r in judged]), rcond=None)[0]
+    assert {n: r["predicted_score"] for n, r in found.items()} == {
+        n: pytest.approx(min(1, max(0, float(np.dot(features(r), weights)))), abs=1e-6) for n, r in open_pages.items() if n not in (1, 3)
+    }
+    unscored = models.predict_unjudged_pages(pages.where("overall_score_marker IS NULL"))
+    assert unscored.isEmpty() and unscored.columns == ["filename", "discipline", "page_num", "tool", "words", "perplexity", "predicted_score"]
+
+
 def test_clusters_cover_every_document(spark):
     docs = analysis_jobs._docs(spark, data_dir("sf0.01"))
     clusters = models.document_score_clusters(docs, k=3)
