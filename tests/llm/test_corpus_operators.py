@@ -8,6 +8,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,18 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
         assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), root[row["doc_id"]])
 
 
+def test_outlines_tell_large_sets_apart(spark):
+    draw = random.Random(8)
+    base = [draw.getrandbits(64) for _ in range(4200)]
+    other = base[:100] + [draw.getrandbits(64) for _ in range(4000)]
+    sets = {1: base, 2: base[:4000] + [5, 6], 3: other, 4: base[:1050], 5: base[:1000]}  # outlines of 2 and 5 are half as long
+    rows = [(i, len(s), ngram_jaccard._outline(np.unique(np.array(s, np.uint64)))) for i, s in sets.items()]
+    summaries = spark.createDataFrame(rows, "signature bigint, n bigint, outline array<bigint>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 2), (4, 5)], "a bigint, b bigint")
+    kept = ngram_jaccard._similar_outlines(pairs, summaries, 75)
+    assert sorted(map(tuple, kept.collect())) == [(1, 2), (4, 5)]
+
+
 def test_quality_counts_equal_plain_counting(docs, texts):
     for row in quality_rules.clean_lines(docs).collect():
         text = texts[row["doc_id"]] or ""
