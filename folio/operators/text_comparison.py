@@ -2,60 +2,60 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.columns import TOOLS, clean, overall_column
-from folio.functions.text import WHITESPACE, words
+from folio.functions.text import WHITESPACE
 from folio.operators.corpus import usable_markdown
 
 DOCUMENT = ["filename", "discipline"]
 PAIRS = [(a, b) for i, a in enumerate(TOOLS) for b in TOOLS[i + 1 :]]
 
 
+def _by_document(texts: DataFrame, tools) -> DataFrame:
+    """One row per document with its usable texts, each shuffled once: ``texts``, a list of (tool, content)."""
+    listed = usable_markdown(texts).where(F.col("tool").isin(list(tools))).select(*DOCUMENT, "tool", "content")
+    return listed.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("tool", "content")).alias("texts"))
+
+
 def text_overlap(texts: DataFrame, pairs=PAIRS) -> DataFrame:
     """How many words two tools' texts of a document share, repeats counted.
 
-    Words are counted per document before texts are compared, and a document's
-    words spread over all tasks, so that neither a very long text nor a very
-    common word burdens a single one. ``overlap`` is 1 for texts of the same words
+    Words are counted one document at a time, so a task's memory follows its longest
+    document and not its number of words. ``overlap`` is 1 for texts of the same words
     and null if neither text has any. Pairs of which one text is missing give no
     row.
     """
-    tools = list(dict.fromkeys(tool for pair in pairs for tool in pair))
-    listed = usable_markdown(texts).where(F.col("tool").isin(tools))
-    # The empty word stands for the text itself, which may hold no other.
-    exploded = listed.select(*DOCUMENT, "tool", F.explode(F.concat(F.array(F.lit("")), words("content"))).alias("word"))
-    counted = exploded.groupBy(*DOCUMENT, "word").agg(*[F.count_if(F.col("tool") == t).alias(t) for t in tools])
-    is_word = F.col("word") != ""
-
-    def total(value: Column) -> Column:
-        return F.sum(F.when(is_word, value).otherwise(0))
-
-    summed = counted.groupBy(*DOCUMENT).agg(
-        *[F.max(~is_word & (F.col(t) > 0)).alias(f"has_{t}") for t in tools],
-        *[total(F.col(t)).alias(f"words_{t}") for t in tools],
-        *[total(F.least(a, b)).alias(f"common_{a}_{b}") for a, b in pairs],
-    )
-    rows = [
-        F.when(
-            F.col(f"has_{a}") & F.col(f"has_{b}"),
-            F.struct(
-                F.lit(a).alias("tool_a"),
-                F.lit(b).alias("tool_b"),
-                F.col(f"words_{a}").alias("words_a"),
-                F.col(f"words_{b}").alias("words_b"),
-                F.col(f"common_{a}_{b}").alias("common_words"),
-            ),
-        )
-        for a, b in pairs
-    ]
+    pairs = list(pairs)
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for *document, found in frame.itertuples(index=False):
+                counts: dict[str, Counter] = {}
+                for text in found:
+                    counts.setdefault(text["tool"], Counter()).update(text["content"].split())
+                totals = {tool: sum(words.values()) for tool, words in counts.items()}
+                for a, b in pairs:
+                    if a in counts and b in counts:
+                        few, many = sorted((counts[a], counts[b]), key=len)
+                        common = sum(min(n, many[word]) for word, n in few.items() if word in many)
+                        rows.append((*document, a, b, totals[a], totals[b], common))
+            yield pd.DataFrame(rows, columns=names)
+
+    names = [*DOCUMENT, "tool_a", "tool_b", "words_a", "words_b", "common_words"]
     both = F.col("words_a") + F.col("words_b")
     return (
-        summed.select(*DOCUMENT, F.inline(F.array_compact(F.array(*rows))))
+        _by_document(texts, dict.fromkeys(tool for pair in pairs for tool in pair))
+        .mapInPandas(
+            compare,
+            "filename string, discipline string, tool_a string, tool_b string, words_a bigint, words_b bigint, common_words bigint",
+        )
         .withColumn("overlap", F.when(both > 0, 2 * F.col("common_words") / both))
     )
 

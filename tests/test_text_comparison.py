@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folio.__main__ import jobs, parameters
+from folio.functions.text import WHITESPACE
 from folio.operators import text_comparison
 from folio.plans import result_jobs
 from oracle import data_dir
@@ -58,6 +59,19 @@ def test_lost_passages_of_each_pair(spark):
     ]
 
 
+def test_texts_split_at_the_white_space_that_word_counts_know():
+    assert {chr(c) for c in range(0x110000) if not chr(c).split()} == set(WHITESPACE)
+
+
+def test_words_are_compared_without_a_row_for_each(spark):
+    rows = [(tool, "Law", f"f{i}", f"{tool} said {i}") for i in range(4) for tool in ("pymupdf", "marker")]
+    texts = spark.createDataFrame(rows, TEXTS)
+    overlap = text_comparison.text_overlap(texts)
+    assert {(r["words_a"], r["common_words"]) for r in overlap.collect()} == {(3, 2)}
+    # Words don't become rows of their own: memory follows the texts.
+    assert "Generate" not in overlap._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_overlap_of_long_blank_and_missing_texts(spark):
     rows = [
         ("pymupdf", "Law", "a", "the the cat. " * 50_000),
