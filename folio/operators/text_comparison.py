@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.columns import TOOLS, clean, overall_column
-from folio.functions.text import WHITESPACE
 from folio.operators.corpus import usable_markdown
 
 DOCUMENT = ["filename", "discipline"]
@@ -60,21 +60,34 @@ def text_overlap(texts: DataFrame, pairs=PAIRS) -> DataFrame:
     )
 
 
+def _numbered_sequences(texts: list[list[str]], matching: int) -> tuple[list[np.ndarray], int]:
+    """For each text, a number for every sequence of ``matching`` words, the same for equal ones, and how many there are."""
+    numbers: dict[tuple[str, ...], int] = {}
+    found = [
+        np.array([numbers.setdefault(sequence, len(numbers)) for sequence in zip(*[text[i:] for i in range(matching)])], np.int64)
+        for text in texts
+    ]
+    return found, len(numbers)
+
+
+def _runs_outside(size: int, known: np.ndarray, matching: int, least: int) -> list[tuple[int, int]]:
+    """Runs of at least ``least`` of ``size`` words that no known sequence covers; ``known`` is by first word."""
+    starts = np.flatnonzero(known)
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + matching, -1)
+    lost = np.concatenate([[False], np.cumsum(change[:size]) == 0, [False]])
+    edges = np.flatnonzero(lost[1:] != lost[:-1])
+    return [(first, last - first) for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()) if last - first >= least]
+
+
 def lost_runs(text: list[str], other: list[str], matching: int, least: int) -> list[tuple[int, int]]:
     """Runs of at least ``least`` words of ``text`` outside every sequence of ``matching`` words that ``other`` has too.
 
     Returns the place of each run's first word, from 0, and the run's length.
     """
-    known = set(zip(*[other[i:] for i in range(matching)]))
-    runs, kept_until = [], 0
-    for i, sequence in enumerate(zip(*[text[i:] for i in range(matching)])):
-        if sequence in known:
-            if i - kept_until >= least:
-                runs.append((kept_until, i - kept_until))
-            kept_until = i + matching
-    if len(text) - kept_until >= least:
-        runs.append((kept_until, len(text) - kept_until))
-    return runs
+    (own, others), _ = _numbered_sequences([text, other], matching)
+    return _runs_outside(len(text), np.isin(own, others), matching, least)
 
 
 def lost_passages(texts: DataFrame, matching: int = 5, least: int = 10, tools=TOOLS) -> DataFrame:
@@ -82,39 +95,28 @@ def lost_passages(texts: DataFrame, matching: int = 5, least: int = 10, tools=TO
 
     A word counts as kept if it lies in ``matching`` consecutive words that the
     other text has somewhere, too; every unbroken run of at least ``least`` other
-    words is a lost passage. ``first_word`` counts from 1. Texts meet as rows that
-    are shuffled by document once; a task compares one pair of texts at a time.
+    words is a lost passage. ``first_word`` counts from 1. A document's texts meet in
+    one row, where each is split and its sequences numbered once for all pairs.
     """
-    listed = usable_markdown(texts).where(F.col("tool").isin(list(tools))).select(*DOCUMENT, "tool", "content")
-    found = listed.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("tool", "content")).alias("texts"))  # one per tool
-    pair = F.explode(
-        F.flatten(
-            F.transform(
-                "texts",
-                lambda a: F.transform(
-                    F.filter("texts", lambda b: b["tool"] != a["tool"]),
-                    lambda b: F.struct(
-                        a["tool"].alias("tool"), b["tool"].alias("other_tool"), a["content"].alias("content"), b["content"].alias("other")
-                    ),
-                ),
-            )
-        )
-    )
-    # Equal texts lose nothing unless they are too short to match.
-    pairs = found.select(*DOCUMENT, pair.alias("pair")).select(*DOCUMENT, "pair.*")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spaces = str.maketrans(dict.fromkeys(WHITESPACE, " "))
         for frame in frames:
             rows = []
-            for *keys, content, other in frame.itertuples(index=False):
-                own = content.translate(spaces).split()
-                for first, size in lost_runs(own, other.translate(spaces).split(), matching, least):
-                    rows.append((*keys, first + 1, size, " ".join(own[first : first + size])))
+            for *document, found in frame.itertuples(index=False):
+                split = [text["content"].split() for text in found]
+                numbered, count = _numbered_sequences(split, matching)
+                for b, other in enumerate(found):
+                    has = np.zeros(count, bool)
+                    has[numbered[b]] = True
+                    for a, text in enumerate(found):
+                        if text["tool"] != other["tool"]:
+                            for first, size in _runs_outside(len(split[a]), has[numbered[a]], matching, least):
+                                passage = " ".join(split[a][first : first + size])
+                                rows.append((*document, text["tool"], other["tool"], first + 1, size, passage))
             yield pd.DataFrame(rows, columns=names)
 
     names = [*DOCUMENT, "tool", "other_tool", "first_word", "words", "passage"]
-    return pairs.mapInPandas(
+    return _by_document(texts, tools).mapInPandas(
         compare,
         "filename string, discipline string, tool string, other_tool string, first_word bigint, words bigint, passage string",
     )

@@ -67,9 +67,11 @@ def test_words_are_compared_without_a_row_for_each(spark):
     rows = [(tool, "Law", f"f{i}", f"{tool} said {i}") for i in range(4) for tool in ("pymupdf", "marker")]
     texts = spark.createDataFrame(rows, TEXTS)
     overlap = text_comparison.text_overlap(texts)
-    assert {(r["words_a"], r["common_words"]) for r in overlap.collect()} == {(3, 2)}
-    # Words don't become rows of their own: memory follows the texts.
-    assert "Generate" not in overlap._jdf.queryExecution().optimizedPlan().toString()
+    lost = text_comparison.lost_passages(texts, least=1)
+    assert {(r["words_a"], r["common_words"]) for r in overlap.collect()} == {(3, 2)} and lost.count() == 8
+    # Neither words nor pairs of texts become rows of their own: memory and traffic follow the texts.
+    for found in (overlap, lost):
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_overlap_of_long_blank_and_missing_texts(spark):
