@@ -22,6 +22,9 @@ from folio.operators.projections import display_names
 DOCUMENTS_PREFIX = "filtered_results"
 PAGES_PREFIX = "filtered_page_results"
 
+# Fields may hold line breaks, so a reader can't split a part file: one task reads it whole.
+ROWS_PER_FILE = 20_000
+
 
 def csv_ready(df: DataFrame) -> DataFrame:
     """Nested columns as JSON text, then display names."""
@@ -37,13 +40,17 @@ def export_name(prefix: str, now: dt.datetime | None = None) -> str:
     return f"{prefix}_{now.strftime('%Y%m%d_%H%M%S')}.csv"
 
 
-def export_csv(df: DataFrame, out_dir: str, prefix: str, now: dt.datetime | None = None) -> str:
-    """Write ``df`` as headed CSV under ``out_dir``; returns the folder written."""
+def export_csv(df: DataFrame, out_dir: str, prefix: str, now: dt.datetime | None = None, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write ``df`` as headed CSV under ``out_dir``; returns the folder written.
+
+    A part file holds at most ``rows_per_file`` rows.
+    """
     path = os.path.join(out_dir, export_name(prefix, now))
     (
         csv_ready(df)
         .write.mode("errorifexists")
         .option("header", "true")
+        .option("maxRecordsPerFile", rows_per_file)
         .option("escape", '"')
         .option("quoteAll", "false")
         .option("emptyValue", "")

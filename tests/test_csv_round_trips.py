@@ -112,3 +112,12 @@ def test_csv_headers_may_differ_in_case(spark):
     rows = page_scores_from_csv(files).select("pdf_id", "discipline", "note").collect()
     assert sorted(map(tuple, rows), key=str) == [("a", "Law", "x"), ("b", "Art", "y"), ("c", "yes", None)]
     assert page_scores_from_csv(files, schema=None).count() == 3
+
+
+def test_large_exports_are_written_in_several_files(spark, scratch_dir):
+    rows = spark.range(50_000).selectExpr("id", "concat('line\n', id) AS note").coalesce(1)
+    path = export.export_pages_csv(rows, scratch_dir)
+    back = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [10_000, 20_000, 20_000]
+    assert back.where("Note = concat('line\n', Id)").select("Id").distinct().count() == 50_000
