@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm.frames import documents, slices
+from folio.llm.frames import documents, drop_finished_shuffles, slices
 from folio.llm.shingles import BASE, _powers, mix
 from folio.llm.suffix_sort import common_prefix, deep_shallow_order
 
@@ -239,6 +239,7 @@ def remove_repeated_passages(
     A null text counts as empty, and texts under ``length`` bytes stay whole. All
     occurrences go, the first too; repeated rows so lose long texts entirely.
     """
+    drop_finished_shuffles(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     names = [id_col, *(c for c in keep if c not in (id_col, text_col))]
     keyed = docs.select(F.struct(*names).alias("own"), F.xxhash64(text).alias("key"), text.alias("text"))

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import itertools
 import os
+import pathlib
 import random
 import re
 import time
@@ -96,6 +97,19 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
         assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), root[row["doc_id"]])
 
 
+def shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {str(path) for folder in folders for path in pathlib.Path(folder).rglob("shuffle_*.data")}
+
+
+@pytest.mark.parametrize("operator", [ngram_jaccard.link_near_duplicates, suffix_dedup.remove_repeated_passages])
+def test_steps_leave_no_shuffle_files(spark, docs, operator):
+    spark.conf.unset("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    before = shuffle_files(spark)
+    operator(docs).write.format("noop").mode("overwrite").save()
+    assert not shuffle_files(spark) - before
+
+
 def test_outlines_tell_large_sets_apart(spark):
     draw = random.Random(8)
     base = [draw.getrandbits(64) for _ in range(4200)]
