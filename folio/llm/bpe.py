@@ -34,6 +34,9 @@ WORD_END = "\ue000"  # a private-use character, one symbol in every key
 SPACES = regex.compile(r"\p{White_Space}+")
 CONTROL_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
+# Encoded words hold two texts each, so a tokenizer remembers fewer than other operators.
+REMEMBERED = 50_000
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -74,7 +77,7 @@ class BpeTokenizer:
         self.automaton.make_automaton()
         # The next shorter token that a token starts with, or -1.
         self.shorter = [next((keys[k[:n]] for n in range(len(k) - 1, 0, -1) if k[:n] in keys), -1) for k in map(key, order)]
-        self.compatible = Remembered(self._compatible)
+        self.compatible = Remembered(self._compatible, REMEMBERED)
 
         # The offset table: token i is tokens[offsets[i]:offsets[i + 1]].
         special = {t["id"]: t["content"] for t in spec["added_tokens"]}
@@ -86,8 +89,8 @@ class BpeTokenizer:
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {content: i for i, content in special.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pieces = Remembered(self._encode_piece)
-        self.chunks = Remembered(self._encode_chunk)
+        self.pieces = Remembered(self._encode_piece, REMEMBERED)
+        self.chunks = Remembered(self._encode_chunk, REMEMBERED)
 
     def _compatible(self, pair: tuple[int, int]) -> bool:
         """Whether two adjacent tokens stay apart when all merges are applied in order.

@@ -354,3 +354,10 @@ def test_edit_digest_matches_text(spark, tables):
     text, following, half = docs[-1]["text"] or "", docs[0]["text"] or "", len(docs[-1]["text"] or "") // 2
     edited = text[: len(text) - half] + following[:half]
     assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_tokenizer_remembers_a_bounded_number_of_words():
+    tokenizer = bpe.BpeTokenizer(bpe.read_specification())
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnop", repeat=4), 60_000)]
+    tokenizer.round_trip(" ".join(words))
+    assert all(len(kept) <= 50_000 for kept in (tokenizer.pieces, tokenizer.chunks, tokenizer.compatible))
