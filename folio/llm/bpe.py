@@ -1,7 +1,7 @@
 """Byte-pair encoding by backtracking over longest token matches.
 
-An Aho-Corasick automaton finds every vocabulary token inside a word in one
-pass. The encoder takes the longest match at each position, keeps it only if it
+An Aho-Corasick automaton finds the longest vocabulary tokens inside a word, one
+after another. The encoder takes the longest match at each position, keeps it only if it
 may stand beside the token before it, and otherwise falls back to the next
 shorter match. Two tokens may stand together if no merge would have crossed
 their border, which a table remembers per pair. A sequence whose neighbours are
@@ -19,6 +19,7 @@ import gc
 import json
 import os
 import unicodedata
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -36,6 +37,31 @@ CONTROL_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 # Encoded words hold two texts each, so a tokenizer remembers fewer than other operators.
 REMEMBERED = 50_000
+NO_MATCH = (-1, -1)
+
+
+class Recent(Remembered):
+    """Results by key, of which those asked for lately stay when others are forgotten.
+
+    When the limit is reached, all results move to ``older``, in place of those there.
+    They come back when they are asked for again.
+    """
+
+    def __init__(self, compute, limit: int, older: dict):
+        super().__init__(compute, limit)
+        self.older = older
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.limit:
+            self.older.clear()
+            self.older.update(self)
+            self.clear()
+        self[key] = value
+        return value
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -51,7 +77,7 @@ class BpeTokenizer:
         spec = json.loads(specification)
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self.symbols = byte_symbols()
+        self.symbols = "".join(byte_symbols())
 
         def key(token: str) -> str:
             ends = bool(suffix) and token.endswith(suffix) and len(token) > len(suffix)
@@ -69,15 +95,15 @@ class BpeTokenizer:
         self.left = list(range(first)) + [number[left] for left, _ in merges]
         self.right = list(range(first)) + [number[right] for _, right in merges]
         self.merge = {(number[a], number[b]): first + i for i, (a, b) in enumerate(merges)}
-        # Matches carry their length less one, to find where they start.
+        # Every symbol is matched, with -1 if it is no token, so that no match skips one.
         self.automaton = ahocorasick.Automaton()
         keys = {key(token): i for i, token in enumerate(order)}
-        for text, i in keys.items():
-            self.automaton.add_word(text, (len(text) - 1, i))
+        for text, i in (dict.fromkeys(self.symbols, -1) | keys).items():
+            self.automaton.add_word(text, i)
         self.automaton.make_automaton()
         # The next shorter token that a token starts with, or -1.
         self.shorter = [next((keys[k[:n]] for n in range(len(k) - 1, 0, -1) if k[:n] in keys), -1) for k in map(key, order)]
-        self.compatible = Remembered(self._compatible, REMEMBERED)
+        self.compatible = Recent(self._longest_compatible, REMEMBERED // 2, {})
 
         # The offset table: token i is tokens[offsets[i]:offsets[i + 1]].
         special = {t["id"]: t["content"] for t in spec["added_tokens"]}
@@ -89,8 +115,9 @@ class BpeTokenizer:
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {content: i for i, content in special.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pieces = Remembered(self._encode_piece, REMEMBERED)
-        self.chunks = Remembered(self._encode_chunk, REMEMBERED)
+        # Pieces are chunks too, so both are remembered together: first the latest, then older ones.
+        self.pieces = {}
+        self.chunks = Recent(self._encode_chunk, REMEMBERED, self.pieces)
 
     def _compatible(self, pair: tuple[int, int]) -> bool:
         """Whether two adjacent tokens stay apart when all merges are applied in order.
@@ -118,29 +145,40 @@ class BpeTokenizer:
                 else:
                     b = inner
 
+    def _longest_compatible(self, pair: tuple[int, int]) -> int:
+        """The longest token that the second token starts with and that may follow the first, or -1."""
+        last, token = pair
+        while token >= 0 and not self._compatible((last, token)):
+            token = self.shorter[token]
+        return token
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word given as byte symbols followed by the word end."""
         size = len(word)
-        longest = [-1] * (size + 1)
-        for end, (reach, token) in self.automaton.iter(word):
-            longest[end - reach] = token  # matches come by their end, so the longest is last
         # A byte symbol before the word end belongs with it, so no token may stop there.
         dead = {size - 1}
-        at, found, token = 0, [], longest[0]
-        lengths, shorter, compatible = self.lengths, self.shorter, self.compatible
+        lengths, shorter, compatible, longest = self.lengths, self.shorter, self.compatible, self.automaton.iter_long
+        at, found, last, given_up = 0, [], -1, -1
+        matches = longest(word)
         while at < size:
+            token = first = next(matches, NO_MATCH)[1] if given_up < 0 else shorter[given_up]
             while token >= 0:
+                if last >= 0:
+                    token = compatible[last, token]
                 end = at + lengths[token]
-                if end not in dead and (not found or compatible[found[-1], token]):
+                if token < 0 or end not in dead:
                     break
                 token = shorter[token]
             if token >= 0:
                 found.append(token)
-                at, token = end, longest[end]
+                if token != first or given_up >= 0:
+                    matches = longest(word, end)
+                at, last, given_up = end, token, -1
             else:
                 dead.add(at)
-                token = found.pop()
-                at -= lengths[token]
+                given_up = found.pop()
+                at -= lengths[given_up]
+                last = found[-1] if found else -1
         ids = self.ids
         return [ids[t] for t in found]
 
@@ -149,20 +187,16 @@ class BpeTokenizer:
         tokens, offsets = self.tokens, self.offsets
         return " ".join([tokens[offsets[i] : offsets[i + 1]] for i in ids])
 
-    def _encode_piece(self, piece: str) -> tuple[str, str]:
-        """Ids (as text) and decoded text of a run of letters, a digit or a run of marks."""
-        symbols = piece if piece.isascii() and piece.isprintable() else "".join([self.symbols[b] for b in piece.encode()])
-        ids = self.encode_word(symbols + WORD_END)
-        return " ".join(map(str, ids)), self.decode(ids)
-
     def _encode_chunk(self, chunk: str) -> tuple[str, str]:
-        """Ids (as text) and decoded text of a run without white space."""
-        if not chunk.isascii():
-            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")  # no final sigma
-        chunk = chunk.lower()
-        if chunk.isalpha():
-            return self.pieces[chunk]
-        parts = [self.pieces[piece] for piece in self.split.findall(chunk)]
+        """Ids (as text) and decoded text of a lower-case run without white space.
+
+        A chunk has one or more pieces: runs of letters, digits or runs of marks.
+        """
+        pieces = [chunk] if chunk.isalpha() else self.split.findall(chunk)
+        if len(pieces) == 1:
+            ids = self.encode_word(charmap_decode(pieces[0].encode(), "strict", self.symbols)[0] + WORD_END)
+            return " ".join(map(str, ids)), self.decode(ids)
+        parts = [self.chunks[piece] for piece in pieces]
         return " ".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
 
     def round_trip(self, text: str) -> tuple[str, str]:
@@ -172,10 +206,12 @@ class BpeTokenizer:
             if i % 2:
                 token = self.special[segment]
                 parts.append((str(token), self.decode([token])))
-            elif any(c in segment for c in CONTROL_SEPARATORS):
-                parts += map(self.chunks.__getitem__, filter(None, SPACES.split(segment)))
-            else:
-                parts += map(self.chunks.__getitem__, segment.split())
+                continue
+            if not segment.isascii():
+                segment = unicodedata.normalize("NFC", segment).replace("Σ", "σ")  # no final sigma
+            segment = segment.lower()
+            separated = any(c in segment for c in CONTROL_SEPARATORS)
+            parts += map(self.chunks.__getitem__, filter(None, SPACES.split(segment)) if separated else segment.split())
         return " ".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
 
 

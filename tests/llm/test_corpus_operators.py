@@ -361,3 +361,18 @@ def test_tokenizer_remembers_a_bounded_number_of_words():
     words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnop", repeat=4), 60_000)]
     tokenizer.round_trip(" ".join(words))
     assert all(len(kept) <= 50_000 for kept in (tokenizer.pieces, tokenizer.chunks, tokenizer.compatible))
+
+
+def test_tokenizer_encodes_a_frequent_word_once():
+    tokenizer = bpe.BpeTokenizer(bpe.read_specification())
+    encoded, encode_word = collections.Counter(), tokenizer.encode_word
+
+    def counted(word):
+        encoded[word] += 1
+        return encode_word(word)
+
+    tokenizer.encode_word = counted
+    rare = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnopqr", repeat=4), 104_000)]
+    for start in range(0, len(rare), 1000):
+        tokenizer.round_trip("frequent " + " ".join(rare[start : start + 1000]))
+    assert encoded["frequent" + bpe.WORD_END] == 1
